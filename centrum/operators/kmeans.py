@@ -93,16 +93,32 @@ class FitResult:
         return self.generations[-1] if label_final else self.generations[-2]
 
 
+def _step_with_changes(points: DataFrame, cur: Centres, prev: Centres,
+                       distance: DistanceLike, features: str) -> tuple[Centres, int]:
+    """A step that also counts points whose label under ``cur`` differs from
+    their label under ``prev``, in the same scan and aggregate."""
+    feats = F.col(features)
+    pair = F.struct(nearest(feats, cur.literal(), distance)["cluster_id"].alias("cluster_id"),
+                    nearest(feats, prev.literal(), distance)["cluster_id"].alias("_prev"))
+    assigned = (points.select(features, F.inline(F.array(pair)))
+                .filter(F.col("cluster_id").isNotNull())
+                .withColumn("_chg", (~F.col("cluster_id").eqNullSafe(F.col("_prev"))).cast("int")))
+    sums = [F.sum(F.get(feats, j)).alias(f"_s{j}") for j in range(cur.dim)]
+    rows = (assigned.groupBy("cluster_id")
+            .agg(F.count(F.lit(1)).alias("num_points"), F.sum("_chg").alias("_changed"), *sums)
+            .collect())
+    rows = sorted(rows, key=lambda r: r.cluster_id)
+    nxt = Centres(tuple(r.cluster_id for r in rows), tuple(r.num_points for r in rows),
+                  tuple(tuple(r[f"_s{j}"] / r.num_points for j in range(cur.dim)) for r in rows))
+    return nxt, sum(int(r._changed or 0) for r in rows)
+
+
 def kmeans_fit(points: DataFrame, seeds: Centres, iterations: int,
                distance: DistanceLike = None, features: str = "features",
                until_stable: bool = False) -> FitResult:
-    """Run exactly ``iterations`` steps from ``seeds`` (or stop early, when
-    ``until_stable``, after the first step whose assignment equals the previous
-    step's).  The caller persists ``points``.
-
-    With ``until_stable`` each pass also assigns against the previous generation
-    and counts the points whose label differs, in the same scan and aggregate.
-    """
+    """Run exactly ``iterations`` steps from ``seeds``; with ``until_stable``,
+    stop after the first step whose assignment equals the previous step's
+    (``iterations`` is then the cap).  The caller persists ``points``."""
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     if len(seeds) == 0:
@@ -111,36 +127,16 @@ def kmeans_fit(points: DataFrame, seeds: Centres, iterations: int,
     changes: list[int | None] = [None]
     pts = points.select(features)
     for i in range(iterations):
-        cur = gens[-1]
         if until_stable and i > 0:
-            prev = gens[-2]
-            best = nearest(F.col(features), cur.literal(), distance)
-            before = nearest(F.col(features), prev.literal(), distance)
-            assigned = (pts.select(features, F.explode(F.array_compact(F.array(
-                F.struct(best["cluster_id"].alias("c"),
-                         before["cluster_id"].alias("p"))))).alias("_b"))
-                        .filter(F.col("_b.c").isNotNull())
-                        .select(features, F.col("_b.c").alias("cluster_id"),
-                                (~F.col("_b.c").eqNullSafe(F.col("_b.p"))).cast("int")
-                                .alias("_chg")))
-            sums = [F.sum(F.get(F.col(features), j)).alias(f"_s{j}") for j in range(cur.dim)]
-            rows = (assigned.groupBy("cluster_id")
-                    .agg(F.count(F.lit(1)).alias("num_points"), F.sum("_chg").alias("chg"),
-                         *sums).collect())
-            nxt = Centres(*zip(*[(r.cluster_id, r.num_points,
-                                  tuple(r[f"_s{j}"] / r.num_points for j in range(cur.dim)))
-                                 for r in sorted(rows, key=lambda r: r.cluster_id)])) \
-                if rows else Centres((), (), ())
-            changed = sum(int(r.chg or 0) for r in rows)
-            gens.append(nxt)
-            changes.append(changed)
-            if changed == 0:
-                break
+            nxt, changed = _step_with_changes(pts, gens[-1], gens[-2], distance, features)
         else:
-            gens.append(kmeans_step(pts, cur, distance, features))
-            changes.append(None)
-        if len(gens[-1]) == 0:
+            nxt, changed = kmeans_step(pts, gens[-1], distance, features), None
+        if len(nxt) == 0:
             raise ValueError("no point could be assigned to any centre")
+        gens.append(nxt)
+        changes.append(changed)
+        if changed == 0:
+            break
     return FitResult(gens, changes)
 
 
@@ -197,35 +193,64 @@ def seed_by_hash(candidates: DataFrame, k: int, seed: int, features: str = "feat
                    tuple(tuple(float(x) for x in r.v) for r in top))
 
 
+def assign_many(points: DataFrame, models: dict[int, Centres], features: str = "features",
+                distance: DistanceLike = None) -> DataFrame:
+    """Assign every point under several models in one scan: one output row per
+    (point, model) where the point is assignable, with columns ``model``,
+    ``cluster_id`` and ``distance`` added to ``points``' columns."""
+    per_model = [F.struct(F.lit(m).alias("model"),
+                          nearest(F.col(features), c.literal(), distance).alias("best"))
+                 for m, c in models.items()]
+    return (points.select("*", F.inline(F.array(*per_model)))
+            .filter(F.col("best").isNotNull())
+            .select(*points.columns, "model", F.col("best.cluster_id").alias("cluster_id"),
+                    F.col("best.distance").alias("distance")))
+
+
 def fit_many(points: DataFrame, models: dict[int, Centres], iterations: int,
              features: str = "features", distance: DistanceLike = None
              ) -> dict[int, FitResult]:
     """Fit several models over the same points, advancing all of them in one
-    scan per step: each point is assigned under every model still running and
-    one aggregate groups by ``(model, cluster_id)``.  Used by the elbow sweep."""
+    scan per step: each point is assigned under every model and one aggregate
+    groups by ``(model, cluster_id)``.  Used by sweeps over k and restarts."""
     gens = {m: [c] for m, c in models.items()}
     pts = points.select(features)
     for _ in range(iterations):
-        per_model = [F.struct(F.lit(m).alias("model"),
-                              nearest(F.col(features), g[-1].literal(), distance)
-                              ["cluster_id"].alias("cluster_id"))
-                     for m, g in gens.items()]
-        assigned = (pts.select(features, F.explode(F.array(*per_model)).alias("_a"))
-                    .filter(F.col("_a.cluster_id").isNotNull())
-                    .select(features, F.col("_a.model").alias("model"),
-                            F.col("_a.cluster_id").alias("cluster_id")))
+        assigned = assign_many(pts, {m: g[-1] for m, g in gens.items()}, features, distance)
         dim = max(g[-1].dim for g in gens.values())
         rows = cluster_sums(assigned, dim, keys=("model", "cluster_id"), features=features
                             ).collect()
         for m in gens:
-            mine = [r for r in rows if r.model == m]
             d = gens[m][-1].dim
-            gens[m].append(Centres(tuple(r.cluster_id for r in sorted(mine, key=lambda r: r.cluster_id)),
-                                   tuple(r.num_points for r in sorted(mine, key=lambda r: r.cluster_id)),
-                                   tuple(tuple(r.center[:d]) for r in sorted(mine, key=lambda r: r.cluster_id))))
+            mine = sorted((r for r in rows if r.model == m), key=lambda r: r.cluster_id)
+            if not mine:
+                raise ValueError(f"model {m}: no point could be assigned")
+            gens[m].append(Centres(tuple(r.cluster_id for r in mine),
+                                   tuple(r.num_points for r in mine),
+                                   tuple(tuple(r.center[:d]) for r in mine)))
     return {m: FitResult(g, [None] * len(g)) for m, g in gens.items()}
 
 
+def sse_many(points: DataFrame, labellers: dict[int, Centres], means: dict[int, Centres],
+             features: str = "features") -> DataFrame:
+    """Per (model, cluster): members and the sum of squared distances from the
+    points each model's ``labellers`` generation assigns to that cluster's
+    centre in ``means`` (usually the next generation: the members' own mean).
+    All models in one scan."""
+    entries = []
+    for m, cen in means.items():
+        for i, c in zip(cen.ids, cen.centers):
+            entries += [F.lit(int(m) * (1 << 20) + int(i)).cast("bigint"),
+                        F.array(*[F.lit(float(v)) for v in c])]
+    mean_map = F.create_map(*entries)
+    assigned = assign_many(points.select(features), labellers, features)
+    key = F.col("model").cast("bigint") * F.lit(1 << 20) + F.col("cluster_id")
+    return (assigned
+            .withColumn("_sq", squared_euclidean(F.col(features), F.try_element_at(mean_map, key)))
+            .groupBy("model", "cluster_id")
+            .agg(F.count(F.lit(1)).alias("members"), F.sum("_sq").alias("sse")))
+
+
 def sse_of_labelling(points: DataFrame, label_with: Centres, means: Centres,
                      features: str = "features", keys: Sequence[str] = ()) -> DataFrame:
     """Per cluster: members and the sum of squared distances of the points
@@ -238,11 +263,11 @@ def sse_of_labelling(points: DataFrame, label_with: Centres, means: Centres,
                             features=features, distance_col=None)
     return (labelled
             .withColumn("_sq", squared_euclidean(F.col(features),
-                                                 F.element_at(mean_map, F.col("cluster_id"))))
+                                                 F.try_element_at(mean_map, F.col("cluster_id"))))
             .groupBy(*keys, "cluster_id")
             .agg(F.count(F.lit(1)).alias("members"), F.sum("_sq").alias("sse")))
 
 
-__all__ = ["Centres", "FitResult", "centres_literal", "cluster_sums", "fit_many",
+__all__ = ["Centres", "FitResult", "assign_many", "centres_literal", "cluster_sums", "fit_many",
            "history_frame", "kmeans_fit", "kmeans_step", "most_frequent_length",
-           "persisted", "seed_by_hash", "sse_of_labelling", "valid_vector"]
+           "persisted", "seed_by_hash", "sse_many", "sse_of_labelling", "valid_vector"]
