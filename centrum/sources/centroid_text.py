@@ -174,6 +174,38 @@ def load_generation(spark: SparkSession, centroid_lines: DataFrame, model_id: in
     return collect_centres(rows, what)
 
 
+def load_generations(spark: SparkSession, centroid_lines: DataFrame,
+                     wanted: dict[int, int]) -> dict[int, Centres]:
+    """The centres of one saved generation for each of many models, in one job.
+
+    ``wanted`` maps model_id to generation.  Models whose generation has no
+    centres, a line that does not parse, repeated ids or mixed dimensions are
+    left out of the result.  The total collected is bounded by the centre
+    limits.
+    """
+    if not wanted:
+        return {}
+    pairs = spark.createDataFrame([(int(m), int(g)) for m, g in wanted.items()],
+                                  "model_id bigint, generation int")
+    rows = (centre_rows(centroid_lines.join(F.broadcast(pairs), ["model_id", "generation"]))
+            .select("model_id", "parsed", "cluster_id", "num_points", "center")
+            .limit(MAX_CENTRES + 1).collect())
+    if len(rows) > MAX_CENTRES:
+        raise ValueError(f"more than {MAX_CENTRES} centres requested at once")
+    by_model: dict[int, list] = {}
+    for r in rows:
+        by_model.setdefault(r.model_id, []).append(r)
+    out = {}
+    for m, mine in by_model.items():
+        if not all(r.parsed for r in mine):
+            continue
+        ids = [r.cluster_id for r in mine]
+        if len(set(ids)) != len(ids) or len({len(r.center) for r in mine}) != 1:
+            continue
+        out[m] = centres_from_rows(mine)
+    return out
+
+
 def last_complete(centroid_lines: DataFrame, model_id: int) -> int | None:
     row = (centroid_lines.filter((F.col("model_id") == F.lit(model_id))
                                  & (F.col("file_name") == SUCCESS_MARKER))
