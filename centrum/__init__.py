@@ -20,4 +20,12 @@ Layout:
   the summary feed.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Ship the library's code with every Python function Spark sends to its
+# workers (UDFs, grouped-map functions), so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
