@@ -138,6 +138,7 @@ def vector_divide(v: VectorLike, s: Column | float) -> Column:
             inf = math.copysign(INF, s)
             return F.transform(v, lambda x: x * F.lit(inf))
         return F.transform(v, lambda x: x / F.lit(s))
-    # atan2(+0, -1) = pi and atan2(-0, -1) = -pi tell the zero's sign apart.
-    signed_inf = F.when(F.atan2(s, F.lit(-1.0)) > 0, F.lit(INF)).otherwise(F.lit(-INF))
+    # The text form keeps the sign of a zero ("-0.0"), which comparisons ignore.
+    signed_inf = (F.when(s.cast("string").startswith("-"), F.lit(-INF))
+                  .otherwise(F.lit(INF)))
     return F.transform(v, lambda x: F.when(s == 0, x * signed_inf).otherwise(x / s))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,6 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may keep its state in a fresh local folder.
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="centrum-"))
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints")
