@@ -30,9 +30,53 @@ NULL_ELEMENT = "null_element"
 NO_FINITE_DISTANCE = "no_finite_distance"
 
 
-def nearest(features: Column, centres: Column, distance: DistanceLike = None) -> Column:
+# The built-in distances as SQL lambda bodies over elements x (point) and y
+# (centre); a null element or unequal lengths make the sum null.
+_SQL_TERMS = {
+    "euclidean": ("(x - y) * (x - y)", "sqrt({s})"),
+    "manhattan": ("abs(x - y)", "{s}"),
+}
+
+
+def _nearest_sql(features_sql: str, centres_sql: str, name: str) -> Column:
+    term, finish = _SQL_TERMS[name]
+    total = f"aggregate(zip_with({features_sql}, c.center, (x, y) -> {term}), 0D, (a, v) -> a + v)"
+    dist = f"IF(size({features_sql}) = size(c.center), {finish.format(s=total)}, NULL)"
+    return F.expr(
+        f"array_min(filter(transform({centres_sql}, c -> named_struct("
+        f"'distance', {dist}, 'cluster_id', c.cluster_id)), "
+        f"s -> coalesce(s.distance < double('Infinity') AND s.distance > double('-Infinity'), "
+        f"false)))")
+
+
+def _sql_name(col: Column | str) -> str | None:
+    if isinstance(col, str):
+        return f"`{col}`"
+    return None
+
+
+def nearest(features: Column | str, centres: Column | str, distance: DistanceLike = None
+            ) -> Column:
     """``struct<distance double, cluster_id int>`` of the nearest centre at a
-    finite distance, lowest id on equal distances; null when there is none."""
+    finite distance, lowest id on equal distances; null when there is none.
+
+    ``features`` and ``centres`` are columns or column names; centres may also
+    be an object with a ``sql()`` method giving constant SQL text.  Built-in
+    Euclidean and Manhattan distances over names or constants are built as
+    one SQL expression; other distances are composed from Column functions.
+    """
+    key = None if callable(distance) else ("euclidean" if distance is None
+                                           else distance.strip().lower())
+    f_sql = _sql_name(features)
+    is_const = not isinstance(centres, (Column, str))
+    c_sql = centres.sql() if is_const else _sql_name(centres)
+    if key in _SQL_TERMS and f_sql is not None and c_sql is not None:
+        return _nearest_sql(f_sql, c_sql, key)
+    features = F.col(features) if isinstance(features, str) else features
+    if is_const:
+        centres = centres.literal()
+    elif isinstance(centres, str):
+        centres = F.col(centres)
     dist = distance_function(distance)
     candidates = F.transform(centres, lambda c: F.struct(
         dist(features, c["center"]).alias("distance"), c["cluster_id"].alias("cluster_id")))
@@ -49,7 +93,7 @@ def reject_reason(features: Column, dim: Column | int, best: Column) -> Column:
             .when(best.isNull(), F.lit(NO_FINITE_DISTANCE)))
 
 
-def label_points(points: DataFrame, centres: Column, features: str = "features",
+def label_points(points: DataFrame, centres, features: str = "features",
                  distance: DistanceLike = None, id_col: str = "cluster_id",
                  distance_col: str | None = "distance") -> DataFrame:
     """Keep the assignable points and append their nearest cluster id (and
@@ -59,7 +103,7 @@ def label_points(points: DataFrame, centres: Column, features: str = "features",
     zero-or-one element array instead of being filtered on, which would make the
     optimiser evaluate it twice.
     """
-    best = nearest(F.col(features), centres, distance)
+    best = nearest(features, centres, distance)
     out = points.select("*", F.explode(F.array_compact(F.array(best))).alias("_best"))
     cols = [c for c in points.columns] + [F.col("_best.cluster_id").alias(id_col)]
     if distance_col:
@@ -67,11 +111,11 @@ def label_points(points: DataFrame, centres: Column, features: str = "features",
     return out.select(*cols)
 
 
-def classify_points(points: DataFrame, centres: Column, dim: Column | int,
+def classify_points(points: DataFrame, centres, dim: Column | int,
                     features: str = "features", distance: DistanceLike = None) -> DataFrame:
     """Every point with ``cluster_id`` and ``distance`` (null when unassignable)
     and ``reason``; one pass that feeds both labelled and rejected outputs."""
-    best = nearest(F.col(features), centres, distance)
+    best = nearest(features, centres, distance)
     tmp = points.withColumn("_best", best)
     return (tmp.withColumn("reason", reject_reason(F.col(features), dim, F.col("_best")))
             .withColumn("cluster_id", F.col("_best.cluster_id"))

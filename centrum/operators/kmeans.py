@@ -17,6 +17,7 @@ is the seeds.
 from __future__ import annotations
 
 import contextlib
+import functools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -51,10 +52,19 @@ def cluster_sums(assigned: DataFrame, dim: int, keys: Sequence[str] = ("cluster_
     ``F.get`` reads past the end as null, so vectors shorter than ``dim`` (other
     models in a shared pass) leave those sums null.
     """
-    sums = [F.sum(F.get(F.col(features), j)).alias(f"_s{j}") for j in range(dim)]
+    sums, center = _sum_columns(features, dim)
     agg = assigned.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_points"), *sums)
-    center = F.array(*[F.col(f"_s{j}") / F.col("num_points") for j in range(dim)])
-    return agg.select(*keys, "num_points", center.alias("center"))
+    return agg.select(*keys, "num_points", center)
+
+
+@functools.lru_cache(maxsize=64)
+def _sum_columns(features: str, dim: int):
+    """Per-coordinate sum aggregates and the mean array built from them; cached,
+    since columns are plain expressions reusable by every step."""
+    sums = [F.expr(f"sum(get(`{features}`, {j})) AS _s{j}") for j in range(dim)]
+    center = F.expr("array(" + ", ".join(f"_s{j} / num_points" for j in range(dim))
+                    + ") AS center")
+    return sums, center
 
 
 def _centres_from(rows) -> Centres:
@@ -67,7 +77,7 @@ def _centres_from(rows) -> Centres:
 def kmeans_step(points: DataFrame, centres: Centres, distance: DistanceLike = None,
                 features: str = "features") -> Centres:
     """One Lloyd step from ``centres``; returns the next generation."""
-    assigned = label_points(points.select(features), centres.literal(), features=features,
+    assigned = label_points(points.select(features), centres, features=features,
                             distance=distance, distance_col=None)
     return _centres_from(cluster_sums(assigned, centres.dim, features=features).collect())
 
@@ -98,8 +108,8 @@ def _step_with_changes(points: DataFrame, cur: Centres, prev: Centres,
     """A step that also counts points whose label under ``cur`` differs from
     their label under ``prev``, in the same scan and aggregate."""
     feats = F.col(features)
-    pair = F.struct(nearest(feats, cur.literal(), distance)["cluster_id"].alias("cluster_id"),
-                    nearest(feats, prev.literal(), distance)["cluster_id"].alias("_prev"))
+    pair = F.struct(nearest(features, cur, distance)["cluster_id"].alias("cluster_id"),
+                    nearest(features, prev, distance)["cluster_id"].alias("_prev"))
     assigned = (points.select(features, F.inline(F.array(pair)))
                 .filter(F.col("cluster_id").isNotNull())
                 .withColumn("_chg", (~F.col("cluster_id").eqNullSafe(F.col("_prev"))).cast("int")))
@@ -199,7 +209,7 @@ def assign_many(points: DataFrame, models: dict[int, Centres], features: str = "
     (point, model) where the point is assignable, with columns ``model``,
     ``cluster_id`` and ``distance`` added to ``points``' columns."""
     per_model = [F.struct(F.lit(m).alias("model"),
-                          nearest(F.col(features), c.literal(), distance).alias("best"))
+                          nearest(features, c, distance).alias("best"))
                  for m, c in models.items()]
     return (points.select("*", F.inline(F.array(*per_model)))
             .filter(F.col("best").isNotNull())
@@ -259,7 +269,7 @@ def sse_of_labelling(points: DataFrame, label_with: Centres, means: Centres,
     mean_map = F.create_map(*[x for i, c in zip(means.ids, means.centers)
                               for x in (F.lit(int(i)),
                                         F.array(*[F.lit(float(v)) for v in c]))])
-    labelled = label_points(points.select(features, *keys), label_with.literal(),
+    labelled = label_points(points.select(features, *keys), label_with,
                             features=features, distance_col=None)
     return (labelled
             .withColumn("_sq", squared_euclidean(F.col(features),

@@ -14,7 +14,7 @@ from centrum.plans.common import model_scope
 def _labelled(spark, tables_dir, model_id, generation, offset=0, columns=("point_id", "features")):
     scope = model_scope(spark, tables_dir, model_id, generation, offset_from_last=offset,
                         columns=columns)
-    return scope, label_points(scope.points, scope.centres.literal())
+    return scope, label_points(scope.points, scope.centres)
 
 
 def cluster_sizes(spark: SparkSession, tables_dir: str, model_id: int | None = None,

@@ -36,7 +36,7 @@ def kmeans_single_step(spark: SparkSession, tables_dir: str, model_id: int | Non
     """One k-means step from a saved generation (saved counts ignored): each
     cluster that receives points, with its count and the mean of its points."""
     scope = model_scope(spark, tables_dir, model_id, generation)
-    assigned = label_points(scope.points, scope.centres.literal(), distance_col=None)
+    assigned = label_points(scope.points, scope.centres, distance_col=None)
     return cluster_sums(assigned, scope.centres.dim)
 
 
@@ -92,7 +92,7 @@ def kmeans_table_run(spark: SparkSession, tables_dir: str, model_id: int | None
     with persisted(scope.points) as pts:
         result = kmeans_fit(pts, scope.centres, req.iterations)
         labelling = result.labelling_generation(req.label_final)
-        classified = classify_points(pts, labelling.literal(), labelling.dim)
+        classified = classify_points(pts, labelling, labelling.dim)
         labels = (classified.filter(F.col("reason").isNull())
                   .select("point_id", "cluster_id"))
         if output_path:

@@ -21,7 +21,7 @@ def nearest_centroid_distance(spark: SparkSession, tables_dir: str, model_id: in
     """Every assignable point of the model's data set with its nearest centre in
     the generation (by default the last, ``iterations``) and the distance."""
     scope = model_scope(spark, tables_dir, model_id, generation)
-    return label_points(scope.points, scope.centres.literal()).select(
+    return label_points(scope.points, scope.centres).select(
         "point_id", "cluster_id", "distance")
 
 
@@ -32,7 +32,7 @@ def reject_unassignable_points(spark: SparkSession, tables_dir: str,
     applies: null_vector, wrong_dimension, null_element or no_finite_distance.
     With ``output_path`` the rejects are also written as a side table."""
     scope = model_scope(spark, tables_dir, model_id, generation)
-    rejects = (classify_points(scope.points, scope.centres.literal(), scope.centres.dim)
+    rejects = (classify_points(scope.points, scope.centres, scope.centres.dim)
                .filter(F.col("reason").isNotNull()).select("point_id", "reason"))
     if output_path:
         rejects.write.mode("errorifexists").parquet(output_path)
@@ -42,7 +42,7 @@ def reject_unassignable_points(spark: SparkSession, tables_dir: str,
 
 def _assign_with(spark, tables_dir, model_id, generation, distance) -> DataFrame:
     scope = model_scope(spark, tables_dir, model_id, generation)
-    return label_points(scope.points, scope.centres.literal(), distance=distance).select(
+    return label_points(scope.points, scope.centres, distance=distance).select(
         "point_id", "cluster_id", "distance")
 
 
@@ -66,7 +66,7 @@ def attach_assigned_centre(spark: SparkSession, tables_dir: str,
     scope = model_scope(spark, tables_dir, model_id, offset_from_last=1)
     lines = read_table(spark, tables_dir, "centroid_lines")
     final = load_generation(spark, lines, scope.request.model_id, scope.generation + 1)
-    labelled = label_points(scope.points, scope.centres.literal(), distance_col=None)
+    labelled = label_points(scope.points, scope.centres, distance_col=None)
     return attach_centre(labelled.select("point_id", "cluster_id"),
                          centres_frame(spark, final)).select(
         "point_id", "cluster_id", "num_points", "center")
@@ -100,8 +100,8 @@ def label_generation_changes(spark: SparkSession, tables_dir: str,
     # inline() computes both arg-mins once per row; a filter on its output
     # columns stays above the generator instead of re-evaluating them.
     pairs = scope.points.select(F.inline(F.array(F.struct(
-        nearest(feats, scope.centres.literal())["cluster_id"].alias("cluster_prev"),
-        nearest(feats, final.literal())["cluster_id"].alias("cluster_final")))))
+        nearest("features", scope.centres)["cluster_id"].alias("cluster_prev"),
+        nearest("features", final)["cluster_id"].alias("cluster_final")))))
     return (pairs.filter(F.col("cluster_prev").isNotNull() & F.col("cluster_final").isNotNull())
             .groupBy("cluster_prev", "cluster_final").agg(F.count(F.lit(1)).alias("points"))
             .withColumn("changed", F.col("cluster_prev") != F.col("cluster_final")))

@@ -110,7 +110,12 @@ class Centres:
 
     def literal(self) -> Column:
         """The centres as one constant ``array<struct<cluster_id, center>>``."""
-        return centres_literal(self.ids, self.centers)
+        return F.expr(self.sql())
+
+    def sql(self) -> str:
+        """The same constant as SQL text: one expression the JVM parses in one
+        call, however many centres there are."""
+        return centres_sql(self.ids, self.centers)
 
     def counts_map(self) -> dict[int, int]:
         return dict(zip(self.ids, self.counts))
@@ -119,14 +124,31 @@ class Centres:
         return dict(zip(self.ids, self.centers))
 
 
+def _json_double(v: float) -> str:
+    v = float(v)
+    if v != v:
+        return "NaN"
+    if v in (float("inf"), float("-inf")):
+        return "Infinity" if v > 0 else "-Infinity"
+    return repr(v)
+
+
+_CENTRES_TYPE = "array<struct<cluster_id:int,center:array<double>>>"
+
+
+def centres_sql(ids, centers) -> str:
+    """Centres as one constant SQL expression: a JSON string read with
+    ``from_json``, which the optimiser folds into a single literal, so plans stay
+    small however many centres there are.  Doubles print in round-trip form."""
+    doc = ",".join(
+        '{"cluster_id":%d,"center":[%s]}' % (int(i), ",".join(_json_double(x) for x in c))
+        for i, c in zip(ids, centers))
+    return f"from_json('[{doc}]', '{_CENTRES_TYPE}')"
+
+
 def centres_literal(ids, centers) -> Column:
-    structs = [F.struct(F.lit(int(i)).cast("int").alias("cluster_id"),
-                        F.array(*[F.lit(float(v)) for v in c]).cast("array<double>")
-                        .alias("center"))
-               for i, c in zip(ids, centers)]
-    if not structs:
-        return F.array().cast("array<struct<cluster_id:int,center:array<double>>>")
-    return F.array(*structs)
+    """Centres as a constant ``array<struct<cluster_id int, center array<double>>>``."""
+    return F.expr(centres_sql(ids, centers))
 
 
 def centres_from_rows(rows) -> Centres:

@@ -326,7 +326,7 @@ def streaming_kmeans_decay(spark: SparkSession, tables_dir: str, model_id: int |
     def distributed_hour(events: DataFrame, h) -> None:
         c: Centres = cur["centres"]
         lab = label_points(events.filter(F.col("hour") == F.lit(h)).select("features"),
-                           c.literal(), distance_col=None)
+                           c, distance_col=None)
         got = {r.cluster_id: r for r in lab.groupBy("cluster_id").agg(
             F.count(F.lit(1)).alias("m"),
             *[F.sum(F.get(F.col("features"), j)).alias(f"s{j}") for j in range(c.dim)]
