@@ -17,7 +17,6 @@ is the seeds.
 from __future__ import annotations
 
 import contextlib
-import functools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from centrum.operators.aggregates import divide_array, vector_sums
 from centrum.operators.assign import DistanceLike, label_points, nearest
 from centrum.sources.centroid_text import Centres, centres_literal
 from centrum.functions.vectors import all_finite, has_null_element, squared_euclidean
@@ -43,28 +43,17 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def cluster_sums(assigned: DataFrame, dim: int, keys: Sequence[str] = ("cluster_id",),
+def cluster_sums(assigned: DataFrame, keys: Sequence[str] = ("cluster_id",),
                  features: str = "features") -> DataFrame:
     """Per group: ``num_points`` and ``center``, the element-wise mean.
 
-    One aggregate per coordinate keeps the work in Spark's code-generated hash
-    aggregation and lets the partial sums combine before the shuffle.
-    ``F.get`` reads past the end as null, so vectors shorter than ``dim`` (other
-    models in a shared pass) leave those sums null.
+    The sums are computed per (group, coordinate) with partial aggregation
+    before the shuffle (see ``vector_sums``), so each task sends at most
+    k times d small rows, and models of different dimensions can share a pass.
     """
-    sums, center = _sum_columns(features, dim)
-    agg = assigned.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_points"), *sums)
-    return agg.select(*keys, "num_points", center)
-
-
-@functools.lru_cache(maxsize=64)
-def _sum_columns(features: str, dim: int):
-    """Per-coordinate sum aggregates and the mean array built from them; cached,
-    since columns are plain expressions reusable by every step."""
-    sums = [F.expr(f"sum(get(`{features}`, {j})) AS _s{j}") for j in range(dim)]
-    center = F.expr("array(" + ", ".join(f"_s{j} / num_points" for j in range(dim))
-                    + ") AS center")
-    return sums, center
+    s = vector_sums(assigned, keys, features, rows_as="num_points")
+    return s.select(*keys, "num_points",
+                    divide_array(F.col("sums"), F.col("num_points")).alias("center"))
 
 
 def _centres_from(rows) -> Centres:
@@ -79,7 +68,7 @@ def kmeans_step(points: DataFrame, centres: Centres, distance: DistanceLike = No
     """One Lloyd step from ``centres``; returns the next generation."""
     assigned = label_points(points.select(features), centres, features=features,
                             distance=distance, distance_col=None)
-    return _centres_from(cluster_sums(assigned, centres.dim, features=features).collect())
+    return _centres_from(cluster_sums(assigned, features=features).collect())
 
 
 @dataclass
@@ -107,20 +96,17 @@ def _step_with_changes(points: DataFrame, cur: Centres, prev: Centres,
                        distance: DistanceLike, features: str) -> tuple[Centres, int]:
     """A step that also counts points whose label under ``cur`` differs from
     their label under ``prev``, in the same scan and aggregate."""
-    feats = F.col(features)
     pair = F.struct(nearest(features, cur, distance)["cluster_id"].alias("cluster_id"),
                     nearest(features, prev, distance)["cluster_id"].alias("_prev"))
     assigned = (points.select(features, F.inline(F.array(pair)))
-                .filter(F.col("cluster_id").isNotNull())
-                .withColumn("_chg", (~F.col("cluster_id").eqNullSafe(F.col("_prev"))).cast("int")))
-    sums = [F.sum(F.get(feats, j)).alias(f"_s{j}") for j in range(cur.dim)]
-    rows = (assigned.groupBy("cluster_id")
-            .agg(F.count(F.lit(1)).alias("num_points"), F.sum("_chg").alias("_changed"), *sums)
-            .collect())
+                .filter(F.col("cluster_id").isNotNull()))
+    changed = (~F.col("cluster_id").eqNullSafe(F.col("_prev"))).cast("bigint")
+    rows = vector_sums(assigned, ["cluster_id"], features, rows_as="num_points",
+                       totals={"changed": changed}).collect()
     rows = sorted(rows, key=lambda r: r.cluster_id)
     nxt = Centres(tuple(r.cluster_id for r in rows), tuple(r.num_points for r in rows),
-                  tuple(tuple(r[f"_s{j}"] / r.num_points for j in range(cur.dim)) for r in rows))
-    return nxt, sum(int(r._changed or 0) for r in rows)
+                  tuple(tuple(v / r.num_points for v in r.sums) for r in rows))
+    return nxt, sum(int(r.changed or 0) for r in rows)
 
 
 def kmeans_fit(points: DataFrame, seeds: Centres, iterations: int,
@@ -227,17 +213,14 @@ def fit_many(points: DataFrame, models: dict[int, Centres], iterations: int,
     pts = points.select(features)
     for _ in range(iterations):
         assigned = assign_many(pts, {m: g[-1] for m, g in gens.items()}, features, distance)
-        dim = max(g[-1].dim for g in gens.values())
-        rows = cluster_sums(assigned, dim, keys=("model", "cluster_id"), features=features
-                            ).collect()
+        rows = cluster_sums(assigned, keys=("model", "cluster_id"), features=features).collect()
         for m in gens:
-            d = gens[m][-1].dim
             mine = sorted((r for r in rows if r.model == m), key=lambda r: r.cluster_id)
             if not mine:
                 raise ValueError(f"model {m}: no point could be assigned")
             gens[m].append(Centres(tuple(r.cluster_id for r in mine),
                                    tuple(r.num_points for r in mine),
-                                   tuple(tuple(r.center[:d]) for r in mine)))
+                                   tuple(tuple(r.center) for r in mine)))
     return {m: FitResult(g, [None] * len(g)) for m, g in gens.items()}
 
 

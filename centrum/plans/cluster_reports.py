@@ -35,23 +35,19 @@ def cluster_distance_stats(spark: SparkSession, tables_dir: str, model_id: int |
         F.max(d).alias("max_distance"), F.sqrt(F.avg(d * d)).alias("rms_distance"))
 
 
-def _per_dimension(lab: DataFrame, dim: int, aggs) -> DataFrame:
-    """One aggregate per (cluster, coordinate) in a single grouping, then one
-    row per coordinate; the points are never exploded."""
-    cols = []
-    for j in range(dim):
-        x = F.get(F.col("features"), j)
-        cols.append(F.struct(F.lit(j).alias("dim"), *[f(x).alias(n) for n, f in aggs]))
-    agg = lab.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("members"),
-                                        F.array(*cols).alias("_dims"))
-    return agg.select("cluster_id", "members", F.inline("_dims"))
+def _per_dimension(lab: DataFrame, aggs) -> DataFrame:
+    """Aggregates per (cluster, coordinate): the vectors are exploded with their
+    index and grouped, with partial aggregation before the shuffle."""
+    exploded = lab.select("cluster_id", F.posexplode("features").alias("dim", "x"))
+    return exploded.groupBy("cluster_id", "dim").agg(
+        F.count(F.lit(1)).alias("members"), *[f(F.col("x")).alias(n) for n, f in aggs])
 
 
 def cluster_bounding_box(spark: SparkSession, tables_dir: str, model_id: int | None = None,
                          generation: int | None = None) -> DataFrame:
     """Smallest and largest member value of each cluster in every dimension."""
-    scope, lab = _labelled(spark, tables_dir, model_id, generation)
-    return _per_dimension(lab, scope.centres.dim, [("lo", F.min), ("hi", F.max)]).select(
+    _, lab = _labelled(spark, tables_dir, model_id, generation)
+    return _per_dimension(lab, [("lo", F.min), ("hi", F.max)]).select(
         "cluster_id", "dim", "lo", "hi")
 
 
@@ -59,9 +55,8 @@ def cluster_dimension_variance(spark: SparkSession, tables_dir: str,
                                model_id: int | None = None,
                                generation: int | None = None) -> DataFrame:
     """Mean and population variance of each cluster in every dimension."""
-    scope, lab = _labelled(spark, tables_dir, model_id, generation)
-    return _per_dimension(lab, scope.centres.dim,
-                          [("mean", F.avg), ("variance", F.var_pop)]).select(
+    _, lab = _labelled(spark, tables_dir, model_id, generation)
+    return _per_dimension(lab, [("mean", F.avg), ("variance", F.var_pop)]).select(
         "cluster_id", "dim", "members", "mean", "variance")
 
 

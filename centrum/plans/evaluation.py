@@ -237,7 +237,7 @@ def minibatch_kmeans_fit(spark: SparkSession, tables_dir: str, model_id: int | N
                             F.col("point_id")).cast("double") / F.lit(2.0 ** 64) + F.lit(0.5))
             batch = pts.filter(u < F.lit(batch_fraction))
             assigned = label_points(batch.select("features"), cur, distance_col=None)
-            sums = {r.cluster_id: r for r in cluster_sums(assigned, cur.dim).collect()}
+            sums = {r.cluster_id: r for r in cluster_sums(assigned).collect()}
             ids, counts, centers = [], [], []
             for i, v, c in zip(cur.ids, cur.counts, cur.centers):
                 if i in sums:

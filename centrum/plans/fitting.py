@@ -37,7 +37,7 @@ def kmeans_single_step(spark: SparkSession, tables_dir: str, model_id: int | Non
     cluster that receives points, with its count and the mean of its points."""
     scope = model_scope(spark, tables_dir, model_id, generation)
     assigned = label_points(scope.points, scope.centres, distance_col=None)
-    return cluster_sums(assigned, scope.centres.dim)
+    return cluster_sums(assigned)
 
 
 def _fit_from_saved_seeds(spark, tables_dir, model_id, until_stable=False, cap=None):
@@ -154,15 +154,9 @@ def kmeans_multi_model_step(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.sum(F.size("centres") * F.col("dim")).alias("v")).first()
     if (size.v or 0) > MAX_CENTRE_VALUES:
         raise ValueError("model table too large to broadcast")
-    max_dim = int(table.agg(F.max("dim")).first()[0] or 0)
     pts = (read_table(spark, tables_dir, "point_vectors")
            .select("point_id", "dataset", "features").dropDuplicates(["point_id"]))
     joined = pts.join(F.broadcast(table), "dataset")
-    assigned = label_points(joined, F.col("centres"), distance_col=None)
-    out = cluster_sums(assigned.select("model_id", "cluster_id", "features"), max_dim,
-                       keys=("model_id", "cluster_id"))
-    dims = table.select("model_id", "dim")
-    return (out.join(F.broadcast(dims), "model_id")
-            .select("model_id", "cluster_id", "num_points",
-                    F.slice("center", 1, F.col("dim")).alias("center")))
-
+    assigned = label_points(joined, "centres", distance_col=None)
+    return cluster_sums(assigned.select("model_id", "cluster_id", "features"),
+                        keys=("model_id", "cluster_id"))

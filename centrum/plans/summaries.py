@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.functions.textform import centre_line
+from centrum.operators.aggregates import divide_array, vector_sums
 from centrum.operators.assign import label_points
 from centrum.plans.common import unique_events
 from centrum.sources.centroid_text import (
@@ -24,20 +25,6 @@ from centrum.sources.centroid_text import (
 from centrum.sources.tables import read_table
 
 
-def _max_length(df: DataFrame, col: str = "center") -> int:
-    return int(df.agg(F.max(F.size(col))).first()[0] or 0)
-
-
-def _weighted_sums(n: Column, vec: Column, dim: int, when: Column) -> list[Column]:
-    """sum(n * vec[j]) over rows where ``when`` holds, one column per coordinate."""
-    return [F.sum(F.when(when, n * F.get(vec, j))).alias(f"_w{j}") for j in range(dim)]
-
-
-def _mean_from_sums(n: str, dim: int, length: Column) -> Column:
-    arr = F.array(*[F.col(f"_w{j}") / F.col(n) for j in range(dim)])
-    return F.slice(arr, 1, length)
-
-
 def clean_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per summary_id (repeats are copies), real clusters only (id >= 1)."""
     return (read_table(spark, tables_dir, "cluster_summaries")
@@ -46,8 +33,7 @@ def clean_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_summaries(summaries: DataFrame, keys: tuple[str, ...] = ("model_id", "cluster_id"),
-                    day_key: str | None = None, dim: int | None = None,
-                    with_shards: bool = False) -> DataFrame:
+                    day_key: str | None = None, with_shards: bool = False) -> DataFrame:
     """Merge ``(num_points, center)`` rows per ``keys`` (and ``day_key``).
 
     A row counts if ``num_points > 0``, its centre is non-null and its length is
@@ -56,29 +42,30 @@ def merge_summaries(summaries: DataFrame, keys: tuple[str, ...] = ("model_id", "
     ``rows_merged`` and, when ``with_shards``, ``shards`` (distinct shards
     among counting rows; a distinct count costs an extra expansion, so it is
     only computed on request).
+
+    Per (group, length) the job counts centres and sums ``n * c`` element by
+    element; the length to keep is chosen afterwards on that small result.
     """
-    dim = _max_length(summaries) if dim is None else dim
-    length = F.size("center")
-    cand = (F.col("num_points") > 0) & F.col("center").isNotNull()
-    n = F.col("num_points")
     group = list(keys) + ([day_key] if day_key else [])
+    cand = (F.col("num_points") > 0) & F.col("center").isNotNull()
+    with_len = summaries.filter(F.col("center").isNotNull()).withColumn("len", F.size("center"))
     shards = ([F.count_distinct(F.when(cand, F.col("shard"))).alias("shards")]
               if with_shards else [])
-    per_len = (summaries.filter(F.col("center").isNotNull())
-               .groupBy(*group, length.alias("len"))
-               .agg(F.count(F.lit(1)).alias("freq"),
-                    F.sum(F.when(cand, n)).alias("n"),
-                    F.count(F.when(cand, F.lit(1))).alias("rows_merged"), *shards,
-                    *_weighted_sums(n.cast("double"), F.col("center"), dim, cand)))
-    freq = per_len.groupBy(*keys, "len").agg(F.sum("freq").alias("f")) if day_key else \
-        per_len.select(*keys, "len", F.col("freq").alias("f"))
+    per_len = with_len.groupBy(*group, "len").agg(
+        F.count(F.lit(1)).alias("freq"), F.sum(F.when(cand, F.col("num_points"))).alias("n"),
+        F.count(F.when(cand, F.lit(1))).alias("rows_merged"), *shards)
+    sums = vector_sums(with_len.filter(cand), [*group, "len"], "center",
+                       weight=F.col("num_points"), rows_as="_rows")
+    freq = (per_len.groupBy(*keys, "len").agg(F.sum("freq").alias("f")) if day_key
+            else per_len.select(*keys, "len", F.col("freq").alias("f")))
     mode = (freq.groupBy(*keys)
             .agg(F.max_by("len", F.struct(F.col("f"), -F.col("len"))).alias("len")))
     chosen = per_len.join(mode, [*keys, "len"]).filter(F.col("rows_merged") > 0)
-    return chosen.select(*group, F.col("n").cast("bigint").alias("num_points"),
-                         _mean_from_sums("n", dim, F.col("len")).alias("center"),
-                         F.col("rows_merged").cast("bigint"),
-                         *([F.col("shards").cast("bigint")] if with_shards else []))
+    return (chosen.join(sums, [*group, "len"])
+            .select(*group, F.col("n").cast("bigint").alias("num_points"),
+                    divide_array(F.col("sums"), F.col("n")).alias("center"),
+                    F.col("rows_merged").cast("bigint"),
+                    *([F.col("shards").cast("bigint")] if with_shards else [])))
 
 
 def merge_cluster_summaries(spark: SparkSession, tables_dir: str,
@@ -193,17 +180,17 @@ def model_centre_table(base: DataFrame) -> DataFrame:
     return table
 
 
-def fold_into_base(base: DataFrame, additions: DataFrame, dim: int) -> DataFrame:
-    """Combine base clusters (n, c) with additions (m, sums ``_w{j}``):
-    ``n + m`` and ``(n c + s) / (n + m)``; clusters without additions keep n, c."""
-    j = base.join(additions, ["model_id", "cluster_id"], "left")
+def fold_into_base(base: DataFrame, additions: DataFrame) -> DataFrame:
+    """Combine base clusters (n, c) with additions (``m`` points with
+    element-wise sums ``sums``): ``n + m`` and ``(n c + s) / (n + m)``;
+    clusters without additions keep n and c."""
+    j = (base.join(additions, ["model_id", "cluster_id"], "left")
+         .withColumnRenamed("num_points", "_n").withColumnRenamed("center", "_c"))
     m = F.coalesce(F.col("m"), F.lit(0))
-    total = F.col("num_points") + m
-    new_c = F.slice(F.array(*[
-        (F.col("num_points") * F.get(F.col("center"), i) + F.col(f"_w{i}")) / total
-        for i in range(dim)]), 1, F.col("dim"))
+    total = F.col("_n") + m
+    new_c = F.zip_with("_c", "sums", lambda c, s: (F.col("_n") * c + s) / total)
     return j.select("model_id", "cluster_id", total.cast("bigint").alias("num_points"),
-                    F.when(F.col("m").isNull() | (m == 0), F.col("center"))
+                    F.when(F.col("m").isNull() | (m == 0), F.col("_c"))
                     .otherwise(new_c).alias("center"))
 
 
@@ -214,16 +201,14 @@ def apply_summaries_to_models(spark: SparkSession, tables_dir: str,
     result is written as the next generation's text under
     ``<output_path>/model_id=<m>/``, leaving the base generation unchanged."""
     base = base_models(spark, tables_dir)
-    dim = _max_length(base)
     keys = base.select("model_id", "cluster_id", "dim")
     s = (clean_summaries(spark, tables_dir)
          .join(F.broadcast(keys), ["model_id", "cluster_id"])
          .filter((F.col("num_points") > 0) & F.col("center").isNotNull()
                  & (F.size("center") == F.col("dim"))))
-    n = F.col("num_points").cast("double")
-    adds = s.groupBy("model_id", "cluster_id").agg(
-        F.sum("num_points").alias("m"), *_weighted_sums(n, F.col("center"), dim, F.lit(True)))
-    out = fold_into_base(base, adds, dim)
+    adds = vector_sums(s, ["model_id", "cluster_id"], "center", weight=F.col("num_points"),
+                       rows_as="_rows", totals={"m": F.col("num_points")})
+    out = fold_into_base(base, adds)
     if output_path:
         _write_next_generation(out, base, output_path)
     return out
@@ -250,16 +235,13 @@ def observe_points_running_mean(spark: SparkSession, tables_dir: str,
     a time.  With ``output_path`` the result is written as the next generation.
     """
     base = base_models(spark, tables_dir)
-    dim = _max_length(base)
     table = model_centre_table(base)
     events = unique_events(read_table(spark, tables_dir, "point_stream")).select(
         "model_id", "features")
     joined = events.join(F.broadcast(table), "model_id")
-    labelled = label_points(joined, F.col("centres"), distance_col=None)
-    adds = labelled.groupBy("model_id", "cluster_id").agg(
-        F.count(F.lit(1)).alias("m"),
-        *_weighted_sums(F.lit(1.0), F.col("features"), dim, F.lit(True)))
-    out = fold_into_base(base, adds, dim)
+    labelled = label_points(joined, "centres", distance_col=None)
+    adds = vector_sums(labelled, ["model_id", "cluster_id"], "features", rows_as="m")
+    out = fold_into_base(base, adds)
     if output_path:
         _write_next_generation(out, base, output_path)
     return out

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centrum.operators.aggregates import vector_sums
 from centrum.operators.assign import label_points, nearest
 from centrum.operators.kmeans import persisted
 from centrum.plans.common import resolve_model
@@ -218,26 +219,22 @@ def stream_observe_points(spark: SparkSession, tables_dir: str,
     state = new_state_dir(spark, "stream_observe_points", state_dir)
     base = base_models(spark, tables_dir)
     base = spark.createDataFrame(base.collect(), base.schema)
-    dim = int(base.agg(F.max("dim")).first()[0] or 0)
     table = model_centre_table(base)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = first_arrivals(batch, batch_id, state, "event_id", "arrival_time", spark)
         lab = label_points(new.select("model_id", "features").join(F.broadcast(table),
                                                                    "model_id"),
-                           F.col("centres"), distance_col=None)
-        part = lab.groupBy("model_id", "cluster_id").agg(
-            F.count(F.lit(1)).alias("m"),
-            *[F.sum(F.get(F.col("features"), j)).alias(f"_w{j}") for j in range(dim)])
-        write_batch(part, state, "partials", batch_id)
+                           "centres", distance_col=None)
+        write_batch(vector_sums(lab, ["model_id", "cluster_id"], "features", rows_as="m"),
+                    state, "partials", batch_id)
 
     run_stream(spark, _events_stream(spark, tables_dir), handle, state)
-    schema = "model_id bigint, cluster_id int, m bigint, " + ", ".join(
-        f"_w{j} double" for j in range(dim))
-    parts = read_output(spark, state, "partials", schema)
-    adds = parts.groupBy("model_id", "cluster_id").agg(
-        F.sum("m").alias("m"), *[F.sum(f"_w{j}").alias(f"_w{j}") for j in range(dim)])
-    return fold_into_base(base, adds, dim)
+    parts = read_output(spark, state, "partials",
+                        "model_id bigint, cluster_id int, m bigint, sums array<double>")
+    adds = vector_sums(parts, ["model_id", "cluster_id"], "sums", rows_as="_parts",
+                       totals={"m": F.col("m")})
+    return fold_into_base(base, adds)
 
 
 SUMMARY_COLUMNS = ["summary_id", "model_id", "cluster_id", "shard", "summary_date",
@@ -327,13 +324,11 @@ def streaming_kmeans_decay(spark: SparkSession, tables_dir: str, model_id: int |
         c: Centres = cur["centres"]
         lab = label_points(events.filter(F.col("hour") == F.lit(h)).select("features"),
                            c, distance_col=None)
-        got = {r.cluster_id: r for r in lab.groupBy("cluster_id").agg(
-            F.count(F.lit(1)).alias("m"),
-            *[F.sum(F.get(F.col("features"), j)).alias(f"s{j}") for j in range(c.dim)]
-        ).collect()}
+        got = {r.cluster_id: r for r in
+               vector_sums(lab, ["cluster_id"], "features", rows_as="m").collect()}
         counts = np.array([got[i].m if i in got else 0 for i in c.ids], dtype=float)
-        sums = np.array([[got[i][f"s{j}"] for j in range(c.dim)] if i in got
-                         else [0.0] * c.dim for i in c.ids], dtype=float)
+        sums = np.array([list(got[i].sums) if i in got else [0.0] * c.dim for i in c.ids],
+                        dtype=float)
         new_c, new_w = apply_hour(np.array(c.centers), np.array(cur["weights"]), decay,
                                   counts, sums)
         cur["centres"] = Centres(c.ids, c.counts, tuple(tuple(v) for v in new_c.tolist()))

@@ -122,7 +122,7 @@ def test_seed_by_hash_is_repeatable_and_distinct(spark):
 
 def test_cluster_sums_of_splits(spark):
     p = pts(spark, [[1.0, 2.0], [3.0, 4.0]]).withColumn("cluster_id", F.lit(1))
-    row = cluster_sums(p, 2).first()
+    row = cluster_sums(p).first()
     assert row.num_points == 2 and row.center == [2.0, 3.0]
 
 

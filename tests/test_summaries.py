@@ -43,9 +43,8 @@ def test_running_mean_and_first_observation(spark):
                                   (1, 3, 5, [0.0, 0.0], 2)],
                                  "model_id bigint, cluster_id int, num_points bigint, "
                                  "center array<double>, dim int")
-    adds = spark.createDataFrame([(1, 1, 1, 10.0, 2.0), (1, 2, 1, 10.0, 2.0)],
-                                 "model_id bigint, cluster_id int, m bigint, _w0 double, "
-                                 "_w1 double")
+    adds = spark.createDataFrame([(1, 1, 1, [10.0, 2.0]), (1, 2, 1, [10.0, 2.0])],
+                                 "model_id bigint, cluster_id int, m bigint, sums array<double>")
     out = {r.cluster_id: (r.num_points, r.center)
-           for r in fold_into_base(base, adds, 2).collect()}
+           for r in fold_into_base(base, adds).collect()}
     assert out == {1: (3, [4.0, 2.0]), 2: (1, [10.0, 2.0]), 3: (5, [0.0, 0.0])}
