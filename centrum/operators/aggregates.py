@@ -43,3 +43,35 @@ def vector_sums(df: DataFrame, keys: Sequence[str], vector: str,
 def divide_array(arr: Column, by: Column) -> Column:
     """Each element of ``arr`` divided by ``by`` (a positive count)."""
     return F.transform(arr, lambda x: x / by)
+
+
+def collect_vector_sums(df: DataFrame, keys: Sequence[str], vector: str,
+                        totals: dict[str, Column] | None = None) -> dict[tuple, dict]:
+    """Like ``vector_sums``, but the per-(group, coordinate) sums are collected
+    and assembled on the driver: one shuffle fewer, for callers that need the
+    result there anyway (each k-means step).  Only groups times coordinates
+    rows are fetched, so the size is bounded by the model, not the data.
+
+    Returns ``{group key tuple: {"n": rows, "sums": [...], <total>: value}}``.
+    """
+    totals = totals or {}
+    exploded = df.select(*keys, *[c.alias(f"_t_{n}") for n, c in totals.items()],
+                         F.posexplode(vector).alias("_j", "_x"))
+    first = F.col("_j") == 0
+    rows = (exploded.groupBy(*keys, "_j")
+            .agg(F.sum("_x").alias("_s"), F.count(F.lit(1)).alias("_n"),
+                 *[F.sum(F.when(first, F.col(f"_t_{n}"))).alias(f"_t_{n}") for n in totals])
+            .collect())
+    out: dict[tuple, dict] = {}
+    for r in rows:
+        key = tuple(r[k] for k in keys)
+        g = out.setdefault(key, {"n": 0, "parts": {}})
+        g["parts"][r["_j"]] = r["_s"]
+        if r["_j"] == 0:
+            g["n"] = r["_n"]
+            for n in totals:
+                g[n] = r[f"_t_{n}"]
+    for g in out.values():
+        parts = g.pop("parts")
+        g["sums"] = [parts[j] for j in range(len(parts))]
+    return out

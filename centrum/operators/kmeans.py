@@ -24,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centrum.operators.aggregates import divide_array, vector_sums
+from centrum.operators.aggregates import collect_vector_sums, divide_array, vector_sums
 from centrum.operators.assign import DistanceLike, label_points, nearest
 from centrum.sources.centroid_text import Centres, centres_literal
 from centrum.functions.vectors import all_finite, has_null_element, squared_euclidean
@@ -56,11 +56,11 @@ def cluster_sums(assigned: DataFrame, keys: Sequence[str] = ("cluster_id",),
                     divide_array(F.col("sums"), F.col("num_points")).alias("center"))
 
 
-def _centres_from(rows) -> Centres:
-    rows = sorted(rows, key=lambda r: r["cluster_id"])
-    return Centres(tuple(int(r["cluster_id"]) for r in rows),
-                   tuple(int(r["num_points"]) for r in rows),
-                   tuple(tuple(float(v) for v in r["center"]) for r in rows))
+def _means(groups: dict[tuple, dict]) -> Centres:
+    """Centres from collected per-cluster counts and sums, in id order."""
+    keys = sorted(groups)
+    return Centres(tuple(k[-1] for k in keys), tuple(groups[k]["n"] for k in keys),
+                   tuple(tuple(v / groups[k]["n"] for v in groups[k]["sums"]) for k in keys))
 
 
 def kmeans_step(points: DataFrame, centres: Centres, distance: DistanceLike = None,
@@ -68,7 +68,7 @@ def kmeans_step(points: DataFrame, centres: Centres, distance: DistanceLike = No
     """One Lloyd step from ``centres``; returns the next generation."""
     assigned = label_points(points.select(features), centres, features=features,
                             distance=distance, distance_col=None)
-    return _centres_from(cluster_sums(assigned, features=features).collect())
+    return _means(collect_vector_sums(assigned, ["cluster_id"], features))
 
 
 @dataclass
@@ -101,12 +101,8 @@ def _step_with_changes(points: DataFrame, cur: Centres, prev: Centres,
     assigned = (points.select(features, F.inline(F.array(pair)))
                 .filter(F.col("cluster_id").isNotNull()))
     changed = (~F.col("cluster_id").eqNullSafe(F.col("_prev"))).cast("bigint")
-    rows = vector_sums(assigned, ["cluster_id"], features, rows_as="num_points",
-                       totals={"changed": changed}).collect()
-    rows = sorted(rows, key=lambda r: r.cluster_id)
-    nxt = Centres(tuple(r.cluster_id for r in rows), tuple(r.num_points for r in rows),
-                  tuple(tuple(v / r.num_points for v in r.sums) for r in rows))
-    return nxt, sum(int(r.changed or 0) for r in rows)
+    groups = collect_vector_sums(assigned, ["cluster_id"], features, totals={"changed": changed})
+    return _means(groups), sum(int(g["changed"] or 0) for g in groups.values())
 
 
 def kmeans_fit(points: DataFrame, seeds: Centres, iterations: int,
@@ -213,14 +209,12 @@ def fit_many(points: DataFrame, models: dict[int, Centres], iterations: int,
     pts = points.select(features)
     for _ in range(iterations):
         assigned = assign_many(pts, {m: g[-1] for m, g in gens.items()}, features, distance)
-        rows = cluster_sums(assigned, keys=("model", "cluster_id"), features=features).collect()
+        groups = collect_vector_sums(assigned, ["model", "cluster_id"], features)
         for m in gens:
-            mine = sorted((r for r in rows if r.model == m), key=lambda r: r.cluster_id)
+            mine = {k: g for k, g in groups.items() if k[0] == m}
             if not mine:
                 raise ValueError(f"model {m}: no point could be assigned")
-            gens[m].append(Centres(tuple(r.cluster_id for r in mine),
-                                   tuple(r.num_points for r in mine),
-                                   tuple(tuple(r.center) for r in mine)))
+            gens[m].append(_means(mine))
     return {m: FitResult(g, [None] * len(g)) for m, g in gens.items()}
 
 
