@@ -137,12 +137,14 @@ def label_points(points: DataFrame, centres, features: str = "features",
     """Keep the assignable points and append their nearest cluster id (and
     distance).  Other columns pass through unchanged.
 
-    The arg-min is computed once per row: the result is exploded from a
-    zero-or-one element array instead of being filtered on, which would make the
-    optimiser evaluate it twice.
+    The arg-min is computed once per row: it is produced by a generator (a
+    one-element explode) and filtered afterwards; a filter on the generated
+    column stays above the generator, where a filter on a plain projection
+    would be pushed below it with the arg-min copied into its condition.
     """
     best = nearest(features, centres, distance)
-    out = points.select("*", F.explode(F.array_compact(F.array(best))).alias("_best"))
+    out = (points.select("*", F.explode(F.array(best)).alias("_best"))
+           .filter(F.col("_best").isNotNull()))
     cols = [c for c in points.columns] + [F.col("_best.cluster_id").alias(id_col)]
     if distance_col:
         cols.append(F.col("_best.distance").alias(distance_col))

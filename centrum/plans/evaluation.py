@@ -158,7 +158,7 @@ def saved_models_sse(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = (label_points(joined, F.col("centres"))
               .groupBy("model_id").agg(F.count(F.lit(1)).alias("points"),
                                        F.sum(F.col("distance") * F.col("distance")).alias("sse")))
-    return (table.join(scored, "model_id", "left")
+    return (table.join(F.broadcast(scored), "model_id", "left")
             .select("model_id", "dataset", "k", F.size("centres").alias("clusters"),
                     F.coalesce("points", F.lit(0)).cast("bigint").alias("points"),
                     F.coalesce("sse", F.lit(0.0)).alias("sse"),
