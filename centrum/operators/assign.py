@@ -49,40 +49,6 @@ def _nearest_sql(features_sql: str, centres_sql: str, name: str) -> Column:
         f"false)))")
 
 
-# Largest constant model (centres times coordinates) whose distances are
-# unrolled into plain arithmetic; beyond it the generated code would grow too
-# large and the higher-order form is used.
-UNROLL_LIMIT = 256
-
-
-def _num(v: float) -> str:
-    v = float(v)
-    if v != v or v in (float("inf"), float("-inf")):
-        name = "NaN" if v != v else ("Infinity" if v > 0 else "-Infinity")
-        return f"double('{name}')"
-    return f"{v!r}D"
-
-
-def _nearest_unrolled(features_sql: str, centres, name: str) -> Column:
-    """The arg-min over a small constant model as straight-line arithmetic:
-    each distance sums its terms left to right, non-finite distances become
-    null, and ``least`` of the ``(distance, cluster_id)`` structs skips nulls,
-    so ties go to the lowest id.  It compiles into Spark's generated code."""
-    d = centres.dim
-    xs = [f"get({features_sql}, {j})" for j in range(d)]
-    cands = []
-    for i, c in zip(centres.ids, centres.centers):
-        if name == "euclidean":
-            terms = [f"({x} - {_num(v)}) * ({x} - {_num(v)})" for x, v in zip(xs, c)]
-            dist = f"sqrt({' + '.join(terms)})"
-        else:
-            dist = " + ".join(f"abs({x} - {_num(v)})" for x, v in zip(xs, c))
-        cands.append(f"IF(({dist}) < double('Infinity'), "
-                     f"named_struct('distance', {dist}, 'cluster_id', {int(i)}), NULL)")
-    body = cands[0] if len(cands) == 1 else f"least({', '.join(cands)})"
-    return F.expr(f"IF(size({features_sql}) = {d}, {body}, NULL)")
-
-
 def _sql_name(col: Column | str) -> str | None:
     if isinstance(col, str):
         return f"`{col}`"
@@ -95,19 +61,16 @@ def nearest(features: Column | str, centres: Column | str, distance: DistanceLik
     finite distance, lowest id on equal distances; null when there is none.
 
     ``features`` and ``centres`` are columns or column names; centres may also
-    be a constant model (``Centres``).  Built-in Euclidean and Manhattan
-    distances to a small constant model are unrolled into arithmetic that Spark
-    compiles; otherwise they are one SQL expression with higher-order
-    functions; other distances are composed from Column functions.
+    be a constant model (``Centres``, folded into one literal).  Built-in
+    Euclidean and Manhattan distances are built as one SQL expression of
+    higher-order functions, which keeps plans small and fast to evaluate; other
+    distances are composed from Column functions.
     """
     key = None if callable(distance) else ("euclidean" if distance is None
                                            else distance.strip().lower())
     f_sql = _sql_name(features)
     is_const = not isinstance(centres, (Column, str))
     c_sql = centres.sql() if is_const else _sql_name(centres)
-    if (key in _SQL_TERMS and f_sql is not None and is_const and len(centres) > 0
-            and len(centres) * centres.dim <= UNROLL_LIMIT):
-        return _nearest_unrolled(f_sql, centres, key)
     if key in _SQL_TERMS and f_sql is not None and c_sql is not None:
         return _nearest_sql(f_sql, c_sql, key)
     features = F.col(features) if isinstance(features, str) else features

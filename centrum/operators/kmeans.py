@@ -98,8 +98,9 @@ def _step_with_changes(points: DataFrame, cur: Centres, prev: Centres,
     their label under ``prev``, in the same scan and aggregate."""
     pair = F.struct(nearest(features, cur, distance)["cluster_id"].alias("cluster_id"),
                     nearest(features, prev, distance)["cluster_id"].alias("_prev"))
-    assigned = (points.select(features, F.inline(F.array(pair)))
-                .filter(F.col("cluster_id").isNotNull()))
+    assigned = (points.select(features, F.explode(F.array(pair)).alias("_p"))
+                .filter(F.col("_p.cluster_id").isNotNull())
+                .select(features, "_p.cluster_id", "_p._prev"))
     changed = (~F.col("cluster_id").eqNullSafe(F.col("_prev"))).cast("bigint")
     groups = collect_vector_sums(assigned, ["cluster_id"], features, totals={"changed": changed})
     return _means(groups), sum(int(g["changed"] or 0) for g in groups.values())
@@ -193,10 +194,12 @@ def assign_many(points: DataFrame, models: dict[int, Centres], features: str = "
     per_model = [F.struct(F.lit(m).alias("model"),
                           nearest(features, c, distance).alias("best"))
                  for m, c in models.items()]
-    return (points.select("*", F.inline(F.array(*per_model)))
-            .filter(F.col("best").isNotNull())
-            .select(*points.columns, "model", F.col("best.cluster_id").alias("cluster_id"),
-                    F.col("best.distance").alias("distance")))
+    # explode (unlike inline) keeps the per-model arithmetic in generated code.
+    return (points.select("*", F.explode(F.array(*per_model)).alias("_m"))
+            .filter(F.col("_m.best").isNotNull())
+            .select(*points.columns, F.col("_m.model").alias("model"),
+                    F.col("_m.best.cluster_id").alias("cluster_id"),
+                    F.col("_m.best.distance").alias("distance")))
 
 
 def fit_many(points: DataFrame, models: dict[int, Centres], iterations: int,

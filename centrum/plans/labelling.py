@@ -96,12 +96,12 @@ def label_generation_changes(spark: SparkSession, tables_dir: str,
     scope = model_scope(spark, tables_dir, model_id, offset_from_last=1)
     lines = read_table(spark, tables_dir, "centroid_lines")
     final = load_generation(spark, lines, scope.request.model_id, scope.generation + 1)
-    feats = F.col("features")
-    # inline() computes both arg-mins once per row; a filter on its output
-    # columns stays above the generator instead of re-evaluating them.
-    pairs = scope.points.select(F.inline(F.array(F.struct(
+    # A generator computes both arg-mins once per row; a filter on its output
+    # stays above it instead of re-evaluating them.
+    pairs = scope.points.select(F.explode(F.array(F.struct(
         nearest("features", scope.centres)["cluster_id"].alias("cluster_prev"),
-        nearest("features", final)["cluster_id"].alias("cluster_final")))))
+        nearest("features", final)["cluster_id"].alias("cluster_final")))).alias("_p")
+    ).select("_p.cluster_prev", "_p.cluster_final")
     return (pairs.filter(F.col("cluster_prev").isNotNull() & F.col("cluster_final").isNotNull())
             .groupBy("cluster_prev", "cluster_final").agg(F.count(F.lit(1)).alias("points"))
             .withColumn("changed", F.col("cluster_prev") != F.col("cluster_final")))

@@ -34,7 +34,6 @@ def test_a_step_shuffles_the_points_once(spark, small):
         assert body.count("Exchange hashpartitioning(cluster_id") == 2
         assert body.count("Exchange hashpartitioning(cluster_id#") >= 1
         assert "partial_sum" in body
-        assert "lambdafunction" not in body.split("Generate explode")[1].split("\n")[0]
     finally:
         cached.unpersist()
 
