@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centrum.operators.assign import label_points
+from centrum.operators.joins import small_table
 from centrum.plans.common import model_scope
 
 
@@ -69,7 +70,7 @@ def cluster_outliers(spark: SparkSession, tables_dir: str, model_id: int | None
     lab = lab.select("point_id", "cluster_id", "distance")
     rms = lab.groupBy("cluster_id").agg(
         F.sqrt(F.avg(F.col("distance") * F.col("distance"))).alias("rms"))
-    return (lab.join(F.broadcast(rms), "cluster_id")
+    return (lab.join(small_table(rms), "cluster_id")
             .filter((F.col("rms") > 0) & (F.col("distance") > F.lit(factor) * F.col("rms")))
             .select("point_id", "cluster_id", "distance",
                     (F.col("distance") / F.col("rms")).alias("ratio")))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centrum.operators.assign import label_points
+from centrum.operators.joins import small_table
 from centrum.operators.kmeans import (
     assign_many,
     cluster_sums,
@@ -21,6 +22,7 @@ from centrum.operators.kmeans import (
 from centrum.plans.common import model_scope, resolve_model
 from centrum.plans.fitting import seed_candidates
 from centrum.sources.centroid_text import (
+    MAX_CENTRE_VALUES,
     Centres,
     centre_rows,
     centres_frame,
@@ -137,7 +139,7 @@ def final_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = checks.filter(~F.col("repeated_id") & (F.col("dims") == 1)).select(
         "model_id", "generation", "dim")
     rows = (centre_rows(lines).filter("parsed")
-            .join(F.broadcast(valid), ["model_id", "generation"]))
+            .join(small_table(valid), ["model_id", "generation"]))
     centres = (rows.groupBy("model_id", "generation", "dim")
                .agg(F.array_sort(F.collect_list(F.struct("cluster_id", "center")))
                     .alias("centres")))
@@ -152,13 +154,17 @@ def saved_models_sse(spark: SparkSession, tables_dir: str) -> DataFrame:
     the centre limits) is broadcast and joined to the points on the data set.
     """
     table = final_model_table(spark, tables_dir)
+    size = table.agg(F.sum(F.size("centres") * F.col("dim"))).first()[0] or 0
+    if size > MAX_CENTRE_VALUES:
+        raise ValueError("the finished models' centres are too many to broadcast")
+    table = small_table(table)
     pts = (read_table(spark, tables_dir, "point_vectors")
            .select("point_id", "dataset", "features").dropDuplicates(["point_id"]))
-    joined = pts.join(F.broadcast(table.select("model_id", "dataset", "centres")), "dataset")
+    joined = pts.join(table.select("model_id", "dataset", "centres"), "dataset")
     scored = (label_points(joined, F.col("centres"))
               .groupBy("model_id").agg(F.count(F.lit(1)).alias("points"),
                                        F.sum(F.col("distance") * F.col("distance")).alias("sse")))
-    return (table.join(F.broadcast(scored), "model_id", "left")
+    return (table.join(small_table(scored), "model_id", "left")
             .select("model_id", "dataset", "k", F.size("centres").alias("clusters"),
                     F.coalesce("points", F.lit(0)).cast("bigint").alias("points"),
                     F.coalesce("sse", F.lit(0.0)).alias("sse"),

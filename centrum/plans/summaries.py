@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from centrum.functions.textform import centre_line
 from centrum.operators.aggregates import divide_array, vector_sums
 from centrum.operators.assign import label_points
+from centrum.operators.joins import small_table
 from centrum.plans.common import unique_events
 from centrum.sources.centroid_text import (
     MAX_CENTRE_VALUES,
@@ -131,8 +132,8 @@ def validate_cluster_summaries(spark: SparkSession, tables_dir: str) -> DataFram
     models = read_table(spark, tables_dir, "cluster_models").select("model_id", "k")
     dims = _generation0_dims(spark, tables_dir)
     j = (per_id.select("copies", "r.*")
-         .join(F.broadcast(models), "model_id", "left")
-         .join(F.broadcast(dims), "model_id", "left"))
+         .join(small_table(models), "model_id", "left")
+         .join(small_table(dims), "model_id", "left"))
     c = F.col("center")
 
     def count_if(cond: Column) -> Column:
@@ -165,7 +166,7 @@ def base_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     ok = (generation_checks(lines).join(last, ["model_id", "generation"])
           .filter(~F.col("repeated_id") & (F.col("dims") == 1))
           .select("model_id", "generation", "dim"))
-    return (centre_rows(lines).filter("parsed").join(F.broadcast(ok), ["model_id", "generation"])
+    return (centre_rows(lines).filter("parsed").join(small_table(ok), ["model_id", "generation"])
             .select("model_id", "generation", "cluster_id", "num_points", "center", "dim"))
 
 
@@ -203,7 +204,7 @@ def apply_summaries_to_models(spark: SparkSession, tables_dir: str,
     base = base_models(spark, tables_dir)
     keys = base.select("model_id", "cluster_id", "dim")
     s = (clean_summaries(spark, tables_dir)
-         .join(F.broadcast(keys), ["model_id", "cluster_id"])
+         .join(small_table(keys), ["model_id", "cluster_id"])
          .filter((F.col("num_points") > 0) & F.col("center").isNotNull()
                  & (F.size("center") == F.col("dim"))))
     adds = vector_sums(s, ["model_id", "cluster_id"], "center", weight=F.col("num_points"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from centrum.operators.aggregates import vector_sums
 from centrum.operators.assign import label_points, nearest
+from centrum.operators.joins import small_table
 from centrum.operators.kmeans import persisted
 from centrum.plans.common import resolve_model
 from centrum.plans.summaries import base_models, fold_into_base, model_centre_table
@@ -74,7 +75,7 @@ def latest_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
           .filter(~F.col("repeated_id") & (F.col("dims") == 1))
           .select("model_id", "generation", "dim"))
     centres = (centre_rows(lines).filter("parsed")
-               .join(F.broadcast(ok), ["model_id", "generation"])
+               .join(small_table(ok), ["model_id", "generation"])
                .groupBy("model_id", "dim")
                .agg(F.array_sort(F.collect_list(F.struct("cluster_id", "center")))
                     .alias("centres")))
