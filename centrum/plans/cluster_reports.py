@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from centrum.functions.timeparts import utc_date
 from centrum.operators.assign import label_points
 from centrum.operators.joins import small_table
 from centrum.plans.common import model_scope
@@ -107,7 +108,7 @@ def cluster_share_by_day(spark: SparkSession, tables_dir: str, model_id: int | N
     the day; a missing observation time is a day of its own."""
     _, lab = _labelled(spark, tables_dir, model_id, generation,
                        columns=("point_id", "features", "observed_at"))
-    counts = (lab.groupBy(F.to_date("observed_at").alias("day"), "cluster_id")
+    counts = (lab.groupBy(utc_date("observed_at").alias("day"), "cluster_id")
               .agg(F.count(F.lit(1)).alias("points")))
     total = F.sum("points").over(Window.partitionBy("day"))
     return counts.withColumn("share", F.col("points") / total)

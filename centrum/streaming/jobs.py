@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centrum.functions.timeparts import utc_date, utc_hour_start
 from centrum.operators.aggregates import vector_sums
 from centrum.operators.assign import label_points, nearest
 from centrum.operators.joins import small_table
@@ -161,7 +162,7 @@ def stream_late_rows_report(spark: SparkSession, tables_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = first_arrivals(batch, batch_id, state, "event_id", "arrival_time", spark)
         lag = _lag_seconds(F.col("arrival_time"), F.col("event_time"))
-        part = (new.groupBy("producer", F.to_date("event_time").alias("day"))
+        part = (new.groupBy("producer", utc_date("event_time").alias("day"))
                 .agg(F.count(F.lit(1)).alias("events"),
                      F.sum((lag > 7200).cast("bigint")).alias("late_events"),
                      F.sum((lag > 86400).cast("bigint")).alias("very_late_events"),
@@ -199,7 +200,7 @@ def stream_windowed_cluster_counts(spark: SparkSession, tables_dir: str,
                         state, "dropped_late", batch_id)
             lab = label_events(ev.filter(~F.col("_late")).drop("_late"), table)
             part = (lab.filter(F.col("reason").isNull())
-                    .groupBy("model_id", F.date_trunc("hour", "event_time").alias("window_start"),
+                    .groupBy("model_id", utc_hour_start("event_time").alias("window_start"),
                              "cluster_id")
                     .agg(F.count(F.lit(1)).alias("events")))
             write_batch(part, state, "partials", batch_id)
@@ -376,7 +377,7 @@ def streaming_kmeans_decay(spark: SparkSession, tables_dir: str, model_id: int |
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = first_arrivals(batch, batch_id, state, "event_id", "arrival_time", spark)
-        hourly = new.select(F.date_trunc("hour", "arrival_time").alias("hour"), "model_id",
+        hourly = new.select(utc_hour_start("arrival_time").alias("hour"), "model_id",
                             "features")
         pending = read_output(spark, state, "pending", pending_schema)
         pending = pending.filter(F.col("batch_of") == batch_id - 1).drop("batch_of") \
