@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from centrum.operators.assign import label_points
 from centrum.operators.joins import small_table
+from centrum.operators.multi import label_by_key
 from centrum.operators.kmeans import (
     assign_many,
     cluster_sums,
@@ -158,10 +159,11 @@ def saved_models_sse(spark: SparkSession, tables_dir: str) -> DataFrame:
     if size > MAX_CENTRE_VALUES:
         raise ValueError("the finished models' centres are too many to broadcast")
     table = small_table(table)
+    by_dataset = small_table(table.groupBy("dataset").agg(F.collect_list(F.struct(
+        "model_id", F.lit("euclidean").alias("distance"), "centres")).alias("models")))
     pts = (read_table(spark, tables_dir, "point_vectors")
            .select("point_id", "dataset", "features").dropDuplicates(["point_id"]))
-    joined = pts.join(table.select("model_id", "dataset", "centres"), "dataset")
-    scored = (label_points(joined, F.col("centres"))
+    scored = (label_by_key(pts, by_dataset, "dataset")
               .groupBy("model_id").agg(F.count(F.lit(1)).alias("points"),
                                        F.sum(F.col("distance") * F.col("distance")).alias("sse")))
     return (table.join(small_table(scored), "model_id", "left")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.operators.assign import classify_points, label_points
+from centrum.operators.joins import small_table
 from centrum.operators.kmeans import (
     cluster_sums,
     history_frame,
@@ -16,6 +17,7 @@ from centrum.operators.kmeans import (
     seed_by_hash,
     valid_vector,
 )
+from centrum.operators.multi import label_by_key
 from centrum.plans.common import model_scope
 from centrum.sources.centroid_text import (
     MAX_CENTRE_VALUES,
@@ -135,10 +137,10 @@ def seed_centroids_hash_sample(spark: SparkSession, tables_dir: str,
 def kmeans_multi_model_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Advance every finished model by one step in a single pass over the points.
 
-    Each finished model with a valid generation 0 becomes one row holding its
-    centres; points meet the models of their data set through a broadcast join
-    (the model table is small and its size is checked), and one aggregate groups
-    by (model_id, cluster_id).  A point may serve several models.
+    Each finished model with a valid generation 0 becomes one entry of a small
+    table keyed by data set (its size is checked, then it is broadcast); every
+    point meets all models of its data set inside its row, and one aggregate
+    groups by (model_id, cluster_id).  A point may serve several models.
     """
     lines = read_table(spark, tables_dir, "centroid_lines")
     models = read_table(spark, tables_dir, "cluster_models").filter(F.col("status") == "done")
@@ -148,15 +150,14 @@ def kmeans_multi_model_step(spark: SparkSession, tables_dir: str) -> DataFrame:
                      .groupBy("model_id", "dim")
                      .agg(F.array_sort(F.collect_list(F.struct("cluster_id", "center")))
                           .alias("centres")))
-    table = (models.select("model_id", "dataset")
-             .join(model_centres, "model_id"))
-    size = table.agg(F.count(F.lit(1)).alias("m"),
-                     F.sum(F.size("centres") * F.col("dim")).alias("v")).first()
-    if (size.v or 0) > MAX_CENTRE_VALUES:
+    table = models.select("model_id", "dataset").join(model_centres, "model_id")
+    size = table.agg(F.sum(F.size("centres") * F.col("dim"))).first()[0] or 0
+    if size > MAX_CENTRE_VALUES:
         raise ValueError("model table too large to broadcast")
+    by_dataset = small_table(table.groupBy("dataset").agg(F.collect_list(F.struct(
+        "model_id", F.lit("euclidean").alias("distance"), "centres")).alias("models")))
     pts = (read_table(spark, tables_dir, "point_vectors")
            .select("point_id", "dataset", "features").dropDuplicates(["point_id"]))
-    joined = pts.join(F.broadcast(table), "dataset")
-    assigned = label_points(joined, "centres", distance_col=None)
+    assigned = label_by_key(pts, by_dataset, "dataset")
     return cluster_sums(assigned.select("model_id", "cluster_id", "features"),
                         keys=("model_id", "cluster_id"))
