@@ -1,10 +1,11 @@
 """The one-call pipeline and the text-to-text job (inputs made up for the test)."""
 
 import os
+import subprocess
+import sys
 
 import pytest
 
-from centrum.__main__ import main
 from centrum.operators.pipeline import kmeans_pipeline, run_text_job
 from centrum.sources.centroid_text import Centres, read_centroid_dir
 
@@ -55,9 +56,14 @@ def test_strict_job_stops_on_a_bad_line(spark, scratch):
     assert [r.reason for r in result.rejected.collect()] == ["not_a_number"]
 
 
-def test_command_line(spark, scratch, capsys):
+def test_command_line(scratch):
     src = f"{scratch}/cli"
     write_points(src, "p.csv", ["0,0", "0,1", "9,9", "9,8"])
-    main(["2", "2", src, f"{scratch}/cli-out", "--seed", "3", "--master", "local[2]"])
-    assert "2 steps" in capsys.readouterr().out
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=root + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    done = subprocess.run(
+        [sys.executable, "-m", "centrum", "2", "2", src, f"{scratch}/cli-out", "--seed", "3",
+         "--master", "local[2]"], capture_output=True, text=True, env=env, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "2 steps" in done.stdout
     assert os.path.exists(f"{scratch}/cli-out/cluster-2/_SUCCESS")
