@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centrum.operators.kmeans import persisted
 from centrum.session import scratch_path
 
 
@@ -57,25 +58,34 @@ def read_output(spark: SparkSession, state_dir: str, output: str, schema: str) -
 
 
 def first_arrivals(batch: DataFrame, batch_id: int, state_dir: str, key: str,
-                   order: str, spark: SparkSession, output: str = "seen") -> DataFrame:
+                   order: str, spark: SparkSession, output: str = "seen",
+                   broadcast_rows: int = 1_000_000) -> DataFrame:
     """Rows of this batch whose key was never seen before, one per key: the row
     with the smallest ``order`` (copies share it).  Records them as seen.
 
-    Earlier batches' keys are looked up with an anti-join on the key; only
-    batches before this one count, so a replay gives the same answer.
+    The seen table only ever streams past a broadcast of this batch's keys
+    (when the batch holds at most ``broadcast_rows`` keys), so it is scanned,
+    key column only, but never shuffled; the few keys found are then removed
+    from the batch.  Only batches before this one count, so a replay gives the
+    same answer.
     """
     cols = batch.columns
     earliest = (batch.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order)).alias("_r"))
                 .select("_r.*"))
-    try:
-        seen = spark.read.parquet(f"{state_dir}/{output}").filter(
-            F.col("batch") < F.lit(batch_id)).select(key)
-        earliest = earliest.join(seen, key, "left_anti")
-    except Exception as exc:
-        if not ("PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
-                or "UNABLE_TO_INFER_SCHEMA" in str(exc)):
-            raise
-    write_batch(earliest, state_dir, output, batch_id)
+    with persisted(earliest) as fresh:
+        try:
+            seen = spark.read.parquet(f"{state_dir}/{output}").filter(
+                F.col("batch") < F.lit(batch_id)).select(key)
+            keys = fresh.select(key)
+            if fresh.count() <= broadcast_rows:
+                keys = F.broadcast(keys)
+            known = seen.join(keys, key, "left_semi")
+            fresh = fresh.join(known, key, "left_anti")
+        except Exception as exc:
+            if not ("PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
+                    or "UNABLE_TO_INFER_SCHEMA" in str(exc)):
+                raise
+        write_batch(fresh, state_dir, output, batch_id)
     return spark.read.parquet(batch_folder(state_dir, output, batch_id))
 
 

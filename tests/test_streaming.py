@@ -121,3 +121,29 @@ def test_decay_matches_brute_force(spark, small, scratch):
         assert math.isclose(got[i].weight, want_w[k], rel_tol=1e-9, abs_tol=1e-12)
         assert all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
                    for x, y in zip(got[i].center, want_c[k]))
+
+
+def test_dedupe_across_micro_batches(spark, small, scratch):
+    """The stream split into files in arrival order, one micro-batch each:
+    re-sent copies in later batches must not pass."""
+    import os
+    import time
+
+    events = read_table(spark, small, "point_stream").orderBy("arrival_time").toPandas()
+    folder = f"{scratch}/tables/point_stream.parquet"
+    os.makedirs(folder)
+    parts = 4
+    size = (len(events) + parts - 1) // parts
+    for i in range(parts):
+        chunk = events.iloc[i * size:(i + 1) * size]
+        path = f"{folder}/part-{i}.parquet"
+        spark.createDataFrame(chunk, read_table(spark, small, "point_stream").schema) \
+            .coalesce(1).write.parquet(path + ".dir")
+        src = [f for f in os.listdir(path + ".dir") if f.endswith(".parquet")][0]
+        os.rename(f"{path}.dir/{src}", path)
+        stamp = time.time() - 100 + i
+        os.utime(path, (stamp, stamp))
+    got = jobs.stream_dedupe_events(spark, f"{scratch}/tables", state_dir=f"{scratch}/state")
+    assert len(os.listdir(f"{scratch}/state/seen")) >= parts
+    want = unique_events(read_table(spark, small, "point_stream"))
+    assert_same(rows(got, ["event_id"]), rows(want, ["event_id"]))
