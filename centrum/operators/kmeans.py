@@ -21,7 +21,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from centrum.operators.aggregates import collect_vector_sums, divide_array, vector_sums
@@ -202,6 +202,40 @@ def assign_many(points: DataFrame, models: dict[int, Centres], features: str = "
                     F.col("_m.best.distance").alias("distance")))
 
 
+def seed_by_hash_many(candidates: DataFrame, params: DataFrame, features: str = "features",
+                      key: str = "point_id") -> dict[int, Centres]:
+    """``seed_by_hash`` for many models in one job.
+
+    ``candidates`` holds ``model_id, key, features`` (valid vectors of each
+    model); ``params`` holds ``model_id, k, salt`` (a small table, broadcast).
+    Each distinct vector of a model keeps its smallest hash of (salt, key,
+    vector) and the k smallest win; the rank filter lets Spark keep only that
+    many rows per model in each task before the shuffle.  Models with fewer
+    than k distinct vectors are left out of the result.
+    """
+    ks = {r.model_id: r.k for r in params.select("model_id", "k").collect()}
+    if not ks:
+        return {}
+    c = candidates.join(F.broadcast(params), "model_id")
+    h = F.xxhash64(F.col("salt").cast("bigint"), F.col(key), F.col(features))
+    per_vector = (c.groupBy("model_id", F.col(features).alias("v"))
+                  .agg(F.min(F.struct(h.alias("h"), F.col(key).alias("k"))).alias("m"),
+                       F.first("k").alias("_k")))
+    ranked = (per_vector
+              .withColumn("_r", F.row_number().over(Window.partitionBy("model_id").orderBy("m")))
+              .filter((F.col("_r") <= F.lit(max(ks.values()))) & (F.col("_r") <= F.col("_k"))))
+    picked: dict[int, list] = {}
+    for r in ranked.select("model_id", "_r", "v").collect():
+        picked.setdefault(r.model_id, []).append((r._r, tuple(float(x) for x in r.v)))
+    out = {}
+    for m, rows in picked.items():
+        if len(rows) == ks[m]:
+            rows.sort()
+            out[m] = Centres(tuple(range(1, ks[m] + 1)), (0,) * ks[m],
+                             tuple(v for _, v in rows))
+    return out
+
+
 def fit_many(points: DataFrame, models: dict[int, Centres], iterations: int,
              features: str = "features", distance: DistanceLike = None
              ) -> dict[int, FitResult]:
@@ -258,6 +292,6 @@ def sse_of_labelling(points: DataFrame, label_with: Centres, means: Centres,
             .agg(F.count(F.lit(1)).alias("members"), F.sum("_sq").alias("sse")))
 
 
-__all__ = ["Centres", "FitResult", "assign_many", "centres_literal", "cluster_sums", "fit_many",
+__all__ = ["Centres", "FitResult", "assign_many", "seed_by_hash_many", "centres_literal", "cluster_sums", "fit_many",
            "history_frame", "kmeans_fit", "kmeans_step", "most_frequent_length",
            "persisted", "seed_by_hash", "sse_many", "sse_of_labelling", "valid_vector"]

@@ -9,6 +9,7 @@ from centrum.operators.kmeans import (
     kmeans_step,
     persisted,
     seed_by_hash,
+    seed_by_hash_many,
 )
 from centrum.sources.centroid_text import Centres
 
@@ -131,3 +132,16 @@ def test_persisted_releases(spark):
     with persisted(p) as cached:
         assert cached.is_cached
     assert not p.is_cached
+
+
+def test_seeding_many_models_equals_one_at_a_time(spark):
+    rows = [[float(i % 11), float(i % 3)] for i in range(200)]
+    p = pts(spark, rows)
+    cands = p.select(F.lit(7).cast("bigint").alias("model_id"), "point_id", "features") \
+        .unionByName(p.select(F.lit(9).cast("bigint").alias("model_id"), "point_id", "features"))
+    params = spark.createDataFrame([(7, 4, 11), (9, 6, 5), (8, 2, 1)],
+                                   "model_id bigint, k int, salt bigint")
+    many = seed_by_hash_many(cands, params)
+    assert many[7] == seed_by_hash(p, 4, 11)
+    assert many[9] == seed_by_hash(p, 6, 5)
+    assert 8 not in many
