@@ -29,7 +29,7 @@ from centrum.sources.centroid_text import (
     centres_frame,
     generation_checks,
     last_complete_generation,
-    load_generation,
+    load_generations,
 )
 from centrum.sources.tables import dataset_points, read_table
 
@@ -116,8 +116,10 @@ def sse_by_generation(spark: SparkSession, tables_dir: str,
     req = resolve_model(spark, tables_dir, model_id)
     lines = read_table(spark, tables_dir, "centroid_lines").filter(
         F.col("model_id") == F.lit(req.model_id))
-    gens = [r.generation for r in _valid_generations(lines).select("generation").collect()]
-    models = {g: load_generation(spark, lines, req.model_id, g) for g in sorted(gens)}
+    gens = sorted(r.generation for r in _valid_generations(lines).select("generation").collect())
+    # One job loads every valid generation (keyed here by generation number).
+    keyed = lines.withColumn("model_id", F.col("generation").cast("bigint"))
+    models = load_generations(spark, keyed, {g: g for g in gens})
     pts = dataset_points(spark, tables_dir, req.dataset)
     scored = (assign_many(pts.select("features"), models)
               .groupBy("model").agg(F.count(F.lit(1)).alias("points"),
