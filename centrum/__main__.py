@@ -2,8 +2,8 @@
 
     python -m centrum K ITERATIONS INPUT OUTPUT [--seed S] [--label-with final]
 
-The four positional arguments are those of the original job: the number of
-clusters, the number of steps, the input folder and the output folder.  The
+The four positional arguments are the number of clusters, the number of
+steps, the input folder and the output folder.  The
 output folder receives ``cluster-0/`` .. ``cluster-<N>/`` and
 ``clusteredInstances/``.
 """

@@ -1,6 +1,6 @@
 """Parsing comma-separated point and centre lines as column expressions.
 
-The text format is the one the original MapReduce job reads: one point per line,
+The point text format: one point per line,
 coordinates separated by ``,`` with no header or quoting.  Its reader splits on
 ``,`` and drops trailing empty fields (``1,2,,`` is ``[1, 2]`` and ``,`` is
 ``[]``), trims each field of characters up to U+0020 and parses it as a Java

@@ -1,7 +1,7 @@
 """The whole clustering run in one call: seed, fit, label.
 
 ``kmeans_pipeline`` works on any DataFrame of vectors; ``run_text_job`` is the
-path-to-path form of the original command-line job: it reads a folder of
+path-to-path form of a run: it reads a folder of
 comma-separated point files, saves every generation of centres as
 ``cluster-<i>/`` text and the labelled lines as ``clusteredInstances/``.
 """
@@ -43,7 +43,7 @@ def kmeans_pipeline(points: DataFrame, k: int, iterations: int, seed: int,
 
     Starting centres are k distinct valid vectors of the most frequent length,
     picked repeatably from ``seed`` and each row's ``key``.  Labels come from
-    generation N-1 (``label_with='previous'``, what the original job writes) or
+    generation N-1 (``label_with='previous'``, what a text run writes) or
     N (``'final'``).  Rows keep all their columns and gain ``cluster_id`` and
     ``distance``; rows that cannot be assigned are returned with a reason.
     """
@@ -68,13 +68,13 @@ def kmeans_pipeline(points: DataFrame, k: int, iterations: int, seed: int,
 def run_text_job(spark: SparkSession, input_path: str, output_path: str, k: int,
                  iterations: int, seed: int = 0, label_with: str = "previous",
                  strict: bool = True) -> PipelineResult:
-    """The original job from text to text.
+    """A whole run from text to text.
 
     Reads every point file below ``input_path``; writes the seeds to
     ``cluster-0/``, generation i to ``cluster-<i>/`` (``id,count,c1,...,cd``),
     and each assignable line followed by ``,<cluster id>`` to
     ``clusteredInstances/``.  An existing output folder is refused.  With
-    ``strict`` a line that does not parse stops the job, as in the original;
+    ``strict`` a line that does not parse stops the job;
     otherwise such lines are left out and returned among the rejected rows.
     """
     lines = read_point_files(spark, input_path)

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL: laws, accuracy bounds and brute-force checks."""
+"""Jobs without DuckDB SQL: laws, accuracy bounds and brute-force checks."""
 
 import math
 
