@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrum.llm import bpe, language, quality
+from centrum.llm import bpe, decontamination, hmm, language, quality, repeats, similarity
 from centrum.sources.tables import read_table
 
 
@@ -47,3 +47,32 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"),
                          F.col("quality_score").alias("score"),
                          (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item."""
+    return decontamination.find_passages(read_table(spark, tables_dir, "documents"),
+                                         read_table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut from every document what documents of smaller ids already have; report how
+    much went and a digest of the rest."""
+    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies, and how many documents it is linked to."""
+    return similarity.similar(read_table(spark, tables_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a language model; a tenth of the documents is held out
+    of training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = remainder(F.col("doc_id"), 10) == 0
+    scored = hmm.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
