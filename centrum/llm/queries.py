@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrum.llm import bpe, decontamination, hmm, language, quality, repeats, similarity
+from centrum.llm import (
+    bpe,
+    decontamination,
+    hmm,
+    language,
+    neighbours,
+    quality,
+    repeats,
+    similarity,
+    toxicity,
+    warc,
+)
+from centrum.session import scratch_path
 from centrum.sources.tables import read_table
 
 
@@ -76,3 +88,53 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = hmm.score_texts(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity; a fifth of the labels is held out of training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = remainder(F.col("doc_id"), 5) == 0
+    labels = (read_table(spark, tables_dir, "labels").filter(~held_out)
+              .groupBy("doc_id").agg(F.max("toxic").alias("label")))
+    model = toxicity.train(docs.join(labels, "doc_id"), F.col("text"), F.col("label"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                   least_bytes: int = 0) -> DataFrame:
+    """Archive every page and read the archives back.
+
+    Pages with equal payloads of at least ``least_bytes`` are stored once, as a response of
+    the largest page id; the others revisit it.  ``folder`` must be new; by default it is
+    made in the checkpoint folder.
+    """
+    folder = folder or scratch_path(spark, "archives")
+    html = F.encode(F.coalesce("html", F.lit("")), "utf-8")
+    pages = (read_table(spark, tables_dir, "pages")
+             .select("page_id", "url", html.alias("payload"))
+             .withColumn("sha1", F.sha1("payload")).withColumn("size", F.octet_length("payload")))
+    stored = (pages.filter(F.col("size") >= least_bytes).groupBy("sha1", "size")
+              .agg(F.max("page_id").alias("stored")))
+    revisit = F.coalesce(F.col("stored") != F.col("page_id"), F.lit(False))
+    warc.write_archives(
+        pages.join(stored, ["sha1", "size"], "left").select(
+            F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"),
+            F.when(revisit, "revisit").otherwise("response").alias("record_type"),
+            F.col("url").alias("target_uri"),
+            F.when(revisit, F.concat(F.lit("urn:page:"), "stored")).alias("refers_to"),
+            F.col("sha1").alias("payload_digest"), F.col("size").cast("long").alias("payload_bytes"),
+            F.when(~revisit, F.col("payload")).alias("payload")), folder)
+
+    def page(column: str) -> Column:
+        return F.expr(f"try_cast(substring({column}, 10) as bigint)")
+
+    return warc.read_archives(spark, folder, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -3,15 +3,16 @@
 A byte goes when a run of ``length`` bytes covers it that also starts in a document with
 a smaller key.  To find such runs without comparing all documents:
 
+0. Whole copies of earlier texts go at once; nobody else needs their passages.
 1. In every run of ``length`` bytes the smallest hash of ``ANCHOR`` bytes is its anchor.
    Equal runs have equal anchors, and neighbouring runs mostly share one, so about one
    anchor per 16 bytes stands for all runs.
 2. Blocks of documents report their distinct anchors.  Anchors of a single document
    are dropped; this leaves the repetitive part of the corpus.
 3. The stretches of text that belong to the remaining anchors are shuffled by anchor.
-   Each task builds a run-length index of them (``runindex``) and streams the stretches
-   past it: matching statistics of at least ``length`` give the first document that has
-   each run.
+   Each task builds a run-length index of those that differ (``runindex``) and streams the
+   stretches past it: matching statistics of at least ``length`` give the first document
+   that has each run.
 4. The answers return to the blocks, which cut the texts.
 
 Keys are compared as whole numbers; a null key counts as larger than all others.
@@ -74,6 +75,12 @@ def stretches(data: np.ndarray, offsets: np.ndarray, hasher: Hasher, length: int
             hasher.ranges(sums, starts, ends))
 
 
+def _copies(table: pa.Table, notes: pa.Table) -> np.ndarray:
+    """Which documents of a block are whole copies of earlier ones."""
+    tags = notes.filter(notes.column("copy")).column(1).to_numpy()
+    return np.isin(table.column("tag").to_numpy(), tags)
+
+
 def _pieces(table: pa.Table, length: int) -> Iterator[tuple]:
     hasher = Hasher()
     for batch in slices(table.to_batches(), "text"):
@@ -81,10 +88,6 @@ def _pieces(table: pa.Table, length: int) -> Iterator[tuple]:
         yield batch, data, offsets, stretches(data, offsets, hasher, length)
 
 
-def _order(batch: pa.RecordBatch) -> np.ndarray:
-    return pc.fill_null(batch.column("order"), NOBODY - 1).to_numpy(zero_copy_only=False)
-
-
 def _first_last(order: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Where each distinct hash occurs first, and its smallest and largest order."""
     by = np.lexsort((order, hashes))
@@ -96,11 +99,12 @@ def _first_last(order: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]
 def _anchors(length: int):
     """A block's distinct anchors; ``shared`` if two of its documents have one."""
 
-    def run(table: pa.Table) -> pa.Table:
+    def run(table: pa.Table, notes: pa.Table) -> pa.Table:
+        table = table.filter(pa.array(~_copies(table, notes)))
         anchors, orders = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for batch, _, _, (text, _, _, anchor, _) in _pieces(table, length):
             anchors.append(anchor)
-            orders.append(_order(batch)[text])
+            orders.append(batch.column("order").to_numpy()[text])
         anchors, orders = np.concatenate(anchors), np.concatenate(orders)
         if not len(anchors):
             return pa.table({"anchor": pa.array([], pa.int64()), "code": pa.array([], pa.int32())})
@@ -123,21 +127,24 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     anchor, code = anchor[order], code[order]
     twin = np.concatenate([[False], anchor[1:] == anchor[:-1], [False]])
     kept = twin[1:] | twin[:-1] | (code % 2 == 1)
-    yield pa.RecordBatch.from_arrays([pa.array(code[kept] // 2), pa.array(anchor[kept])],
-                                     names=["block", "anchor"])
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(code[kept] // 2), pa.array(anchor[kept]), pa.array(np.zeros(kept.sum(), bool))],
+        names=["block", "anchor", "copy"])
 
 
 def _candidates(length: int):
     """A block's distinct stretches that belong to repeated anchors."""
 
-    def run(table: pa.Table, repeated: pa.Table) -> pa.Table:
+    def run(table: pa.Table, notes: pa.Table) -> pa.Table:
+        table = table.filter(pa.array(~_copies(table, notes)))
+        repeated = notes.filter(pc.invert(notes.column("copy")))
         wanted = np.sort(repeated.column("anchor").to_numpy().view(np.uint64))
         parts: list[tuple] = []
         for batch, data, _, (text, start, end, anchor, content) in _pieces(table, length):
             at = np.minimum(np.searchsorted(wanted, anchor), max(len(wanted) - 1, 0))
             kept = np.flatnonzero(wanted[at] == anchor) if len(wanted) else np.zeros(0, np.int64)
             if len(kept):
-                first, low, high = _first_last(_order(batch)[text[kept]], content[kept])
+                first, low, high = _first_last(batch.column("order").to_numpy()[text[kept]], content[kept])
                 own = kept[first]
                 sizes = end[own] - start[own]
                 parts.append((anchor[own], content[own], low, high, sizes,
@@ -156,7 +163,7 @@ def _candidates(length: int):
         block = table.column("block")[0].as_py() if table.num_rows else 0
         return pa.table({
             "anchor": anchor.view(np.int64), "block": np.full(len(anchor), block, np.int32),
-            "content": content.view(np.int64), "low": low, "high": high,
+            "low": low, "more": high - low,
             "bytes": pa.Array.from_buffers(pa.binary(), len(anchor), [
                 None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])})
 
@@ -172,44 +179,66 @@ def _owners(length: int):
         batches = list(batches)
         if not batches:
             return
-        rows = pa.Table.from_batches(batches)
-        rows = rows.take(pc.sort_indices(rows, [("anchor", "ascending"), ("content", "ascending"),
-                                                ("low", "ascending")])).combine_chunks()
-        anchor, content, block, low, high = (
-            rows.column(c).to_numpy() for c in ("anchor", "content", "block", "low", "high"))
-        new = np.flatnonzero(np.concatenate([[True], (content[1:] != content[:-1])
-                                             | (anchor[1:] != anchor[:-1])]))
-        number = np.cumsum(np.isin(np.arange(len(content)), new)) - 1
-        data, bounds = view(rows.column("bytes").chunk(0).take(pa.array(new)))
-        most = np.maximum.reduceat(high, new)
-        for a, b in _cuts(anchor[new], bounds):
-            least = _least_owners(data, bounds[a:b + 1], low[new[a:b]], length)
-            # Runs per stretch, and of each how many follow with the same owner.
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        anchor, block, low, more = (rows.column(c).to_numpy() for c in ("anchor", "block", "low", "more"))
+        texts = rows.column("bytes").chunk(0)
+        content = np.concatenate([_contents(texts.slice(i, 20_000)) for i in range(0, len(texts), 20_000)])
+        order = np.lexsort((low, content, anchor))
+        anchor, block, low, high, content = (x[order] for x in (anchor, block, low, low + more, content))
+        new = np.concatenate([[True], (content[1:] != content[:-1]) | (anchor[1:] != anchor[:-1])])
+        number, new = np.cumsum(new) - 1, np.flatnonzero(new)
+        first, anchors = low[new], anchor[new]
+        # An anchor whose stretches are all equal has one first document for all runs.
+        twin = anchors[1:] == anchors[:-1]
+        differ = np.concatenate([[False], twin]) | np.concatenate([twin, [False]])
+        own = np.flatnonzero(~differ[number] & (first[number] < high))
+        sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)[order]
+        ones = np.arange(len(own) + 1, dtype=np.int64)
+        yield _answers(block[own], content[own], ones, sizes[own] - length + 1, first[number[own]])
+
+        several = np.flatnonzero(differ)
+        data, bounds = view(texts.take(pa.array(order[new[several]])))
+        place = np.cumsum(differ) - 1
+        for a, b in _cuts(anchors[several], bounds):
+            least = _least_owners(data, bounds[a:b + 1], first[several[a:b]], length)
             runs = np.diff(bounds[a:b + 1]) - length + 1
             owners = spread(least, bounds[a:b] - bounds[a], runs)
-            ends = np.cumsum(runs)
-            asked = np.minimum.reduceat(owners, ends - runs) < most[a:b]
-            own = np.flatnonzero((number >= a) & (number < b))
-            own = own[asked[number[own] - a]]
-            own = own[np.minimum.reduceat(owners, ends - runs)[number[own] - a] < high[own]]
+            begins = np.cumsum(runs) - runs
+            # Runs of one stretch that follow each other mostly have the same owner.
             change = np.ones(len(owners), bool)
             change[1:] = owners[1:] != owners[:-1]
-            change[(ends - runs)] = True
+            change[begins] = True
             steps = np.flatnonzero(change)
             lengths = np.diff(np.append(steps, len(owners)))
-            firsts = np.searchsorted(steps, np.append(ends - runs, len(owners)))
-            counts = np.diff(firsts)[number[own] - a]
-            picked = spread(np.arange(len(steps)), firsts[number[own] - a], counts)
-            lists = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(block[own]), pa.array(content[own]),
-                 pa.ListArray.from_arrays(pa.array(lists), pa.array(lengths[picked])),
-                 pa.ListArray.from_arrays(pa.array(lists), pa.array(owners[steps[picked]]))],
-                names=["block", "content", "runs", "owners"])
+            firsts = np.searchsorted(steps, np.append(begins, len(owners)))
+            own = np.arange(np.searchsorted(number, several[a]), np.searchsorted(number, several[b - 1], "right"))
+            own = own[differ[number[own]]]
+            own = own[np.minimum.reduceat(owners, begins)[place[number[own]] - a] < high[own]]
+            asked = place[number[own]] - a
+            counts = np.diff(firsts)[asked]
+            picked = spread(np.arange(len(steps)), firsts[asked], counts)
+            yield _answers(block[own], content[own], np.concatenate([[0], np.cumsum(counts)]),
+                           lengths[picked], owners[steps[picked]])
 
     return run
 
 
+def _contents(texts: pa.Array) -> np.ndarray:
+    """Each text's hash, as ``stretches`` makes it."""
+    data, bounds = view(texts)
+    hasher = Hasher()
+    return hasher.ranges(hasher.prefix(data), bounds[:-1], bounds[1:]).view(np.int64)
+
+
+def _answers(block, content, bounds, runs, owners) -> pa.RecordBatch:
+    """For each stretch, how many of its runs follow each other with which owner."""
+    bounds = pa.array(bounds.astype(np.int32))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(block), pa.array(content), pa.array(np.zeros(len(block), bool)),
+         pa.ListArray.from_arrays(bounds, pa.array(runs)), pa.ListArray.from_arrays(bounds, pa.array(owners))],
+        names=["block", "content", "copy", "runs", "owners"])
+
+
 def _cuts(anchor: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of stretches with about ``INDEX_BYTES``; an anchor's stretches stay together."""
     edges = np.append(np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])), len(anchor))
@@ -239,7 +268,9 @@ def _least_owners(data: np.ndarray, bounds: np.ndarray, owners: np.ndarray, leng
 def _cut(length: int, names: list[str]):
     """Cut the texts of a block by the answers for its stretches."""
 
-    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
+    def run(table: pa.Table, notes: pa.Table) -> pa.Table:
+        table = table.append_column("whole", pa.array(_copies(table, notes)))
+        answers = notes.filter(pc.invert(notes.column("copy")))
         answers = answers.combine_chunks().take(pc.sort_indices(answers, [("content", "ascending")])) \
             if answers.num_rows else answers
         known = answers.column("content").to_numpy()
@@ -260,10 +291,12 @@ def _cut(length: int, names: list[str]):
                 into = np.cumsum(size) - size
                 into -= np.repeat(into[np.cumsum(counts) - counts], counts)
                 begin = np.repeat(start[hit], counts) + into
-                older = owners[step] < np.repeat(_order(batch)[text[hit]], counts)
+                older = owners[step] < np.repeat(batch.column("order").to_numpy()[text[hit]], counts)
                 gone += np.bincount(begin[older], minlength=len(gone))
                 gone -= np.bincount((begin + size + length - 1)[older], minlength=len(gone))
-            removed = np.cumsum(gone)[:-1] > 0
+            sizes = np.diff(offsets)
+            whole = batch.column("whole").to_numpy(zero_copy_only=False) & (sizes >= length)
+            removed = (np.cumsum(gone)[:-1] > 0) | np.repeat(whole, sizes)
             out.append(_cut_batch(batch, data, offsets, removed, names))
         return pa.Table.from_batches(out)
 
@@ -304,22 +337,28 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     and so do those between rows that share a key.  Null texts count as empty.
     """
     names = [c for c in docs.columns if c not in {f.name for f in RESULT}]
-    inner = docs.select(*[docs[c].alias(f"c{i}") for i, c in enumerate(names)],
-                        docs[key].cast("long").alias("order"), docs[text].alias("text"))
-    own = [f"c{i}" for i in range(len(names))]
-    dealt = with_blocks(inner.drop(f"c{names.index(text)}"), "text")
-    own.remove(f"c{names.index(text)}")
+    inner = docs.select(*[docs[c].alias(f"c{i}") for i, c in enumerate(names) if c != text],
+                        F.coalesce(docs[key].cast("long"), F.lit(NOBODY - 1)).alias("order"),
+                        docs[text].alias("text"))
+    dealt = with_blocks(inner.withColumn("tag", F.xxhash64("order", "text")), "text")
     blocks = dealt.groupBy("block")
-    repeated = (blocks.applyInArrow(_anchors(length), "anchor long, code int")
-                .repartition("anchor").mapInArrow(_repeated, "block int, anchor long"))
-    answers = (blocks.cogroup(repeated.groupBy("block"))
-               .applyInArrow(_candidates(length), "anchor long, block int, content long, low long, "
-                                                  "high long, bytes binary")
+    same = [F.xxhash64("text").alias("a"), F.crc32("text").alias("b"), F.octet_length("text").alias("c")]
+    texts = dealt.filter("text is not null").select("block", "tag", "order", *same)
+    firsts = texts.groupBy("a", "b", "c").agg(F.min("order").alias("first"), F.count("*").alias("n"))
+    copies = (texts.join(firsts.filter("n > 1"), ["a", "b", "c"]).filter("order > first")
+              .select(F.col("block").alias("block"), F.col("tag").alias("anchor"), F.lit(True).alias("copy")))
+
+    repeated = (blocks.cogroup(copies.groupBy("block")).applyInArrow(_anchors(length), "anchor long, code int")
+                .repartition("anchor").mapInArrow(_repeated, "block int, anchor long, copy boolean"))
+    answers = (blocks.cogroup(repeated.unionAll(copies).groupBy("block"))
+               .applyInArrow(_candidates(length), "anchor long, block int, low long, more long, bytes binary")
                .repartition("anchor")
-               .mapInArrow(_owners(length), "block int, content long, runs array<long>, "
+               .mapInArrow(_owners(length), "block int, content long, copy boolean, runs array<long>, "
                                             "owners array<long>"))
+    nothing = F.array().cast("array<long>")
+    notes = answers.unionAll(copies.select("block", "anchor", "copy", nothing, nothing))
+    own = [c for c in inner.columns if c not in ("order", "text")]
     schema = T.StructType([dealt.schema[c] for c in [*own, "text"]] + RESULT)
-    cut = (blocks.cogroup(answers.groupBy("block"))
-           .applyInArrow(_cut(length, [*own, "text"]), schema))
+    cut = blocks.cogroup(notes.groupBy("block")).applyInArrow(_cut(length, [*own, "text"]), schema)
     places = {c: f"c{i}" for i, c in enumerate(names)} | {text: "text"}
     return cut.select(*[F.col(places[c]).alias(c) for c in names], *[f.name for f in RESULT])
