@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 12 << 20
 
 
-def with_blocks(docs: DataFrame, text: str) -> DataFrame:
+def with_blocks(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
     """Add ``block``: rows are dealt by the hash of their text and key columns, into as
-    many blocks as the texts' total size asks for."""
+    many blocks as the texts' total size asks for.  Also returns the number of blocks."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     count = max(1, -(-total // BLOCK_BYTES))
     dealt = [c for c, kind in docs.dtypes if c == text or kind in ("bigint", "int", "string")]
-    return docs.withColumn("block", F.pmod(F.xxhash64(*dealt), F.lit(count)).cast("int"))
+    return docs.withColumn("block", F.pmod(F.xxhash64(*dealt), F.lit(count)).cast("int")), count

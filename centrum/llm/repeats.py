@@ -340,7 +340,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     inner = docs.select(*[docs[c].alias(f"c{i}") for i, c in enumerate(names) if c != text],
                         F.coalesce(docs[key].cast("long"), F.lit(NOBODY - 1)).alias("order"),
                         docs[text].alias("text"))
-    dealt = with_blocks(inner.withColumn("tag", F.xxhash64("order", "text")), "text")
+    dealt, _ = with_blocks(inner.withColumn("tag", F.xxhash64("order", "text")), "text")
     blocks = dealt.groupBy("block")
     same = [F.xxhash64("text").alias("a"), F.crc32("text").alias("b"), F.octet_length("text").alias("c")]
     texts = dealt.filter("text is not null").select("block", "tag", "order", *same)
