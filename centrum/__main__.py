@@ -24,6 +24,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     parser.add_argument("--seed", type=int, default=0)
     parser.add_argument("--label-with", choices=["previous", "final"], default="previous")
+    parser.add_argument("--distance", choices=["euclidean", "manhattan", "cosine"])
+    parser.add_argument("--start-from", metavar="FOLDER",
+                        help="folder of saved centres to start from instead of fresh seeds")
     parser.add_argument("--lenient", action="store_true",
                         help="leave out lines that do not parse instead of failing")
     parser.add_argument("--master", default="local[*]")
@@ -31,7 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     try:
         result = run_text_job(spark, args.input, args.output, args.k, args.iterations,
-                              args.seed, args.label_with, strict=not args.lenient)
+                              args.seed, args.label_with, strict=not args.lenient,
+                              distance=args.distance, seeds_path=args.start_from)
         sizes = ", ".join(f"{i}: {n}" for i, n in zip(result.fit.final.ids,
                                                       result.fit.final.counts))
         print(f"{result.fit.steps} steps; final clusters {{{sizes}}}")

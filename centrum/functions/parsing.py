@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z: $ would also match before a final line break.
 # Characters up to U+0020, the ones Java's String.trim removes.
-_EDGE_SPACE = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_ONLY_SPACE = r"^[\x00-\x20]*$"
+_EDGE_SPACE = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_ONLY_SPACE = r"^[\x00-\x20]*\z"
 # A decimal number (optional sign, digits with at most one point, optional
 # exponent, optional d/D/f/F suffix) or a signed NaN / Infinity.
-NUMBER_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?|NaN|Infinity)$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+NUMBER_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?|NaN|Infinity)\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Reason codes of a point line that does not parse, first that applies.
 BLANK = "blank"
@@ -34,7 +35,7 @@ def trim_space(s: Column) -> Column:
 
 def strip_final_cr(line: Column) -> Column:
     """Remove one final carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_blank(s: Column) -> Column:
@@ -46,7 +47,7 @@ def split_fields(body: Column) -> Column:
 
     A line of commas only gives an empty array.
     """
-    stripped = F.regexp_replace(body, ",+$", "")
+    stripped = F.regexp_replace(body, r",+\z", "")
     return (F.when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, ",", -1)))
 
@@ -58,7 +59,7 @@ def is_number(field: Column) -> Column:
 
 def to_double(field: Column) -> Column:
     """Nearest double of an already trimmed, valid number field."""
-    return F.regexp_replace(field, "[dDfF]$", "").try_cast("double")
+    return F.regexp_replace(field, r"[dDfF]\z", "").try_cast("double")
 
 
 def parse_point_line(line: Column) -> tuple[Column, Column]:

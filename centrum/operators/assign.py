@@ -70,6 +70,9 @@ def nearest(features: Column | str, centres: Column | str, distance: DistanceLik
                                            else distance.strip().lower())
     f_sql = _sql_name(features)
     is_const = not isinstance(centres, (Column, str))
+    if is_const and len(blocks := centres.blocks()) > 1:
+        # The smallest (distance, cluster_id) over all blocks of a large model.
+        return F.array_min(F.array(*[nearest(features, block, distance) for block in blocks]))
     c_sql = centres.sql() if is_const else _sql_name(centres)
     if key in _SQL_TERMS and f_sql is not None and c_sql is not None:
         return _nearest_sql(f_sql, c_sql, key)
@@ -119,7 +122,8 @@ def classify_points(points: DataFrame, centres, dim: Column | int,
     """Every point with ``cluster_id`` and ``distance`` (null when unassignable)
     and ``reason``; one pass that feeds both labelled and rejected outputs."""
     best = nearest(features, centres, distance)
-    tmp = points.withColumn("_best", best)
+    # A generator computes the arg-min once per row (see ``label_points``).
+    tmp = points.select("*", F.explode(F.array(best)).alias("_best"))
     return (tmp.withColumn("reason", reject_reason(F.col(features), dim, F.col("_best")))
             .withColumn("cluster_id", F.col("_best.cluster_id"))
             .withColumn("distance", F.col("_best.distance"))

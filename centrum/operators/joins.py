@@ -3,22 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest table broadcast to every task by ``small_table`` (rows).
-MAX_BROADCAST_ROWS = 100_000
 
+def small_table(df: DataFrame) -> DataFrame:
+    """Compute a table expected to be small (one row per data set, model or cluster)
+    once and keep it in Spark's cache.
 
-def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialise a table expected to be small (one row per data set, model or
-    cluster) and mark it for broadcast.
-
-    At most ``max_rows + 1`` rows are fetched; within the bound the table is
-    rebuilt from those rows, so later joins neither recompute it nor shuffle the
-    large side.  Beyond the bound it is left to an ordinary join, with adaptive
-    execution splitting skewed partitions.
+    Spark then knows its size before it plans a join: it broadcasts the table up to
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it beyond.  Its rows never pass
+    through the driver program.  ``spark.catalog.clearCache()`` frees it.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    kept = df.persist()
+    kept.count()
+    return kept

@@ -22,7 +22,14 @@ from centrum.operators.kmeans import (
     seed_by_hash,
     valid_vector,
 )
-from centrum.sources.centroid_text import Centres, centres_frame, write_generation
+from centrum.sources.centroid_text import (
+    Centres,
+    centres_frame,
+    collect_centres,
+    read_centroid_dir,
+    write_generation,
+)
+from centrum.sources.folders import refuse_existing
 from centrum.sources.point_text import labelled_line, read_point_files, write_labelled_lines
 
 
@@ -67,16 +74,20 @@ def kmeans_pipeline(points: DataFrame, k: int, iterations: int, seed: int,
 
 def run_text_job(spark: SparkSession, input_path: str, output_path: str, k: int,
                  iterations: int, seed: int = 0, label_with: str = "previous",
-                 strict: bool = True) -> PipelineResult:
+                 strict: bool = True, distance: DistanceLike = None,
+                 seeds_path: str | None = None) -> PipelineResult:
     """A whole run from text to text.
 
     Reads every point file below ``input_path``; writes the seeds to
     ``cluster-0/``, generation i to ``cluster-<i>/`` (``id,count,c1,...,cd``),
     and each assignable line followed by ``,<cluster id>`` to
-    ``clusteredInstances/``.  An existing output folder is refused.  With
+    ``clusteredInstances/``.  An existing output folder is refused.  The run starts from
+    the centres saved in the folder ``seeds_path``, if given, whatever ``k`` is.  With
     ``strict`` a line that does not parse stops the job;
     otherwise such lines are left out and returned among the rejected rows.
     """
+    refuse_existing(spark, output_path)
+    seeds = collect_centres(read_centroid_dir(spark, seeds_path), seeds_path) if seeds_path else None
     lines = read_point_files(spark, input_path)
     if strict:
         bad = lines.filter(F.col("reason").isNotNull()).limit(1).collect()
@@ -85,7 +96,7 @@ def run_text_job(spark: SparkSession, input_path: str, output_path: str, k: int,
     # A line's identity for seeding: its file and its text.
     points = (lines.filter(F.col("reason").isNull())
               .withColumn("point_id", F.xxhash64("file_path", "line")))
-    result = kmeans_pipeline(points, k, iterations, seed, label_with)
+    result = kmeans_pipeline(points, k, iterations, seed, label_with, distance, seeds=seeds)
     base = output_path.rstrip("/")
     for i, gen in enumerate(result.fit.generations):
         write_generation(centres_frame(spark, gen), f"{base}/cluster-{i}")

@@ -23,7 +23,6 @@ from centrum.operators.kmeans import (
 from centrum.plans.common import model_scope, resolve_model
 from centrum.plans.fitting import seed_candidates
 from centrum.sources.centroid_text import (
-    MAX_CENTRE_VALUES,
     Centres,
     centre_rows,
     centres_frame,
@@ -65,9 +64,9 @@ def sweep_k(spark: SparkSession, points: DataFrame, ks: list[int], iterations: i
     one scan per step.  Seeds for k are the first k of one repeatable hash
     ranking of the distinct candidate vectors.  Labels come from generation
     N-1 and SSE is measured against each cluster's member mean."""
-    top = seed_by_hash(points, max(ks), seed)
-    seeds = {k: Centres(tuple(range(1, k + 1)), (0,) * k, top.centers[:k]) for k in ks}
-    with persisted(points.select("features")) as pts:
+    with persisted(points.select("point_id", "features")) as pts:
+        top = seed_by_hash(pts, max(ks), seed)
+        seeds = {k: Centres(tuple(range(1, k + 1)), (0,) * k, top.centers[:k]) for k in ks}
         fits = fit_many(pts, seeds, iterations)
         prev = {k: f.generations[-2] for k, f in fits.items()}
         final = {k: f.final for k, f in fits.items()}
@@ -153,13 +152,10 @@ def saved_models_sse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each finished model's final centres scored on its data set's points:
     clusters, assignable points, SSE and mean squared distance.
 
-    All models are scored in one scan: the small model table (size checked by
-    the centre limits) is broadcast and joined to the points on the data set.
+    All models are scored in one scan: the small model table is joined to the
+    points on the data set.
     """
     table = final_model_table(spark, tables_dir)
-    size = table.agg(F.sum(F.size("centres") * F.col("dim"))).first()[0] or 0
-    if size > MAX_CENTRE_VALUES:
-        raise ValueError("the finished models' centres are too many to broadcast")
     table = small_table(table)
     by_dataset = small_table(table.groupBy("dataset").agg(F.collect_list(F.struct(
         "model_id", F.lit("euclidean").alias("distance"), "centres")).alias("models")))

@@ -20,7 +20,6 @@ from centrum.operators.kmeans import (
 from centrum.operators.multi import label_by_key
 from centrum.plans.common import model_scope
 from centrum.sources.centroid_text import (
-    MAX_CENTRE_VALUES,
     Centres,
     centre_rows,
     centres_frame,
@@ -138,7 +137,7 @@ def kmeans_multi_model_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Advance every finished model by one step in a single pass over the points.
 
     Each finished model with a valid generation 0 becomes one entry of a small
-    table keyed by data set (its size is checked, then it is broadcast); every
+    table keyed by data set; every
     point meets all models of its data set inside its row, and one aggregate
     groups by (model_id, cluster_id).  A point may serve several models.
     """
@@ -151,9 +150,6 @@ def kmeans_multi_model_step(spark: SparkSession, tables_dir: str) -> DataFrame:
                      .agg(F.array_sort(F.collect_list(F.struct("cluster_id", "center")))
                           .alias("centres")))
     table = models.select("model_id", "dataset").join(model_centres, "model_id")
-    size = table.agg(F.sum(F.size("centres") * F.col("dim"))).first()[0] or 0
-    if size > MAX_CENTRE_VALUES:
-        raise ValueError("model table too large to broadcast")
     by_dataset = small_table(table.groupBy("dataset").agg(F.collect_list(F.struct(
         "model_id", F.lit("euclidean").alias("distance"), "centres")).alias("models")))
     pts = (read_table(spark, tables_dir, "point_vectors")

@@ -18,11 +18,11 @@ from centrum.operators.assign import label_points
 from centrum.operators.joins import small_table
 from centrum.plans.common import unique_events
 from centrum.sources.centroid_text import (
-    MAX_CENTRE_VALUES,
     centre_rows,
     generation_checks,
     last_complete_generation,
 )
+from centrum.sources.folders import refuse_existing, write_text_folders
 from centrum.sources.tables import read_table
 
 
@@ -171,14 +171,9 @@ def base_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_centre_table(base: DataFrame) -> DataFrame:
-    """One row per model with its centres as an array, checked small enough
-    to broadcast."""
-    table = base.groupBy("model_id", "dim").agg(
-        F.array_sort(F.collect_list(F.struct("cluster_id", "center"))).alias("centres"))
-    size = table.agg(F.sum(F.size("centres") * F.col("dim"))).first()[0] or 0
-    if size > MAX_CENTRE_VALUES:
-        raise ValueError("the model table is too large to broadcast")
-    return table
+    """One row per model with its centres as an array."""
+    return small_table(base.groupBy("model_id", "dim").agg(
+        F.array_sort(F.collect_list(F.struct("cluster_id", "center"))).alias("centres")))
 
 
 def fold_into_base(base: DataFrame, additions: DataFrame) -> DataFrame:
@@ -200,7 +195,8 @@ def apply_summaries_to_models(spark: SparkSession, tables_dir: str,
     """Fold merged per-shard summaries into each finished model's latest
     centres, weighting old and new by their counts.  With ``output_path`` the
     result is written as the next generation's text under
-    ``<output_path>/model_id=<m>/``, leaving the base generation unchanged."""
+    ``<output_path>/<model_id>/cluster-<generation>/`` with a success marker, leaving
+    the base generation unchanged."""
     base = base_models(spark, tables_dir)
     keys = base.select("model_id", "cluster_id", "dim")
     s = (clean_summaries(spark, tables_dir)
@@ -216,14 +212,13 @@ def apply_summaries_to_models(spark: SparkSession, tables_dir: str,
 
 
 def _write_next_generation(out: DataFrame, base: DataFrame, output_path: str) -> None:
+    refuse_existing(out.sparkSession, output_path)
     gens = base.select("model_id", (F.col("generation") + 1).alias("g")).distinct()
-    (out.join(gens, "model_id")
-     .select("model_id", F.concat(F.lit("cluster-"), F.col("g")).alias("folder"),
-             centre_line(F.col("cluster_id"), F.col("num_points"), F.col("center"))
-             .alias("value"), "cluster_id")
-     .repartition("model_id").sortWithinPartitions("cluster_id")
-     .drop("cluster_id")
-     .write.mode("errorifexists").partitionBy("model_id", "folder").text(output_path))
+    write_text_folders(out.join(gens, "model_id").select(
+        F.concat("model_id", F.lit("/cluster-"), "g").alias("folder"),
+        F.col("cluster_id").alias("position"),
+        centre_line(F.col("cluster_id"), F.col("num_points"), F.col("center")).alias("value")),
+        output_path)
 
 
 def observe_points_running_mean(spark: SparkSession, tables_dir: str,
@@ -239,7 +234,7 @@ def observe_points_running_mean(spark: SparkSession, tables_dir: str,
     table = model_centre_table(base)
     events = unique_events(read_table(spark, tables_dir, "point_stream")).select(
         "model_id", "features")
-    joined = events.join(F.broadcast(table), "model_id")
+    joined = events.join(table, "model_id")
     labelled = label_points(joined, "centres", distance_col=None)
     adds = vector_sums(labelled, ["model_id", "cluster_id"], "features", rows_as="m")
     out = fold_into_base(base, adds)

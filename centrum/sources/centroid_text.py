@@ -6,8 +6,7 @@ and a finished generation carries an empty ``_SUCCESS`` marker.  The table
 ``centroid_lines`` holds those files line by line (``model_id, generation,
 file_name, line_no, line``); the same readers work on folders of text files.
 
-Only the k centres of one generation ever reach the driver, and their number is
-checked before they do.
+Only the k centres of a generation ever reach the driver.
 """
 
 from __future__ import annotations
@@ -22,9 +21,8 @@ from centrum.functions.textform import centre_line
 from centrum.functions.vectors import all_finite
 
 SUCCESS_MARKER = "_SUCCESS"
-# Largest model the driver accepts as an inline literal: centres and doubles.
-MAX_CENTRES = 100_000
-MAX_CENTRE_VALUES = 4_000_000
+# Centre coordinates per constant or broadcast table; larger models take several.
+BLOCK_VALUES = 1_000_000
 
 
 def centre_rows(centroid_lines: DataFrame, skip_dot_files: bool = False) -> DataFrame:
@@ -95,7 +93,7 @@ def last_complete_generation(centroid_lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Centres:
-    """The centres of one model generation, small enough to ship to every task."""
+    """The centres of one model generation."""
 
     ids: tuple[int, ...]
     counts: tuple[int, ...]
@@ -117,6 +115,12 @@ class Centres:
         call, however many centres there are."""
         return centres_sql(self.ids, self.centers)
 
+    def blocks(self) -> list[Centres]:
+        """The same centres in parts of at most ``BLOCK_VALUES`` coordinates."""
+        size = max(1, BLOCK_VALUES // max(1, self.dim))
+        return [Centres(self.ids[i:i + size], self.counts[i:i + size], self.centers[i:i + size])
+                for i in range(0, max(1, len(self)), size)]
+
     def counts_map(self) -> dict[int, int]:
         return dict(zip(self.ids, self.counts))
 
@@ -159,14 +163,12 @@ def centres_from_rows(rows) -> Centres:
 
 
 def collect_centres(df: DataFrame, what: str = "model") -> Centres:
-    """Collect ``cluster_id, num_points, center`` rows after checking their size.
+    """Collect ``cluster_id, num_points, center`` rows.
 
     Raises when the rows do not form a usable model: none at all, repeated ids,
     or centres of differing lengths.
     """
-    rows = df.select("cluster_id", "num_points", "center").limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"{what} has more than {MAX_CENTRES} centres")
+    rows = df.select("cluster_id", "num_points", "center").collect()
     if not rows:
         raise ValueError(f"{what} has no centres")
     ids = [r.cluster_id for r in rows]
@@ -175,8 +177,6 @@ def collect_centres(df: DataFrame, what: str = "model") -> Centres:
     dims = {len(r.center) for r in rows}
     if len(dims) != 1:
         raise ValueError(f"{what} mixes centre dimensions {sorted(dims)}")
-    if len(rows) * dims.pop() > MAX_CENTRE_VALUES:
-        raise ValueError(f"{what} is too large to ship as a constant")
     return centres_from_rows(rows)
 
 
@@ -202,18 +202,14 @@ def load_generations(spark: SparkSession, centroid_lines: DataFrame,
 
     ``wanted`` maps model_id to generation.  Models whose generation has no
     centres, a line that does not parse, repeated ids or mixed dimensions are
-    left out of the result.  The total collected is bounded by the centre
-    limits.
+    left out of the result.
     """
     if not wanted:
         return {}
     pairs = spark.createDataFrame([(int(m), int(g)) for m, g in wanted.items()],
                                   "model_id bigint, generation int")
     rows = (centre_rows(centroid_lines.join(F.broadcast(pairs), ["model_id", "generation"]))
-            .select("model_id", "parsed", "cluster_id", "num_points", "center")
-            .limit(MAX_CENTRES + 1).collect())
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} centres requested at once")
+            .select("model_id", "parsed", "cluster_id", "num_points", "center").collect())
     by_model: dict[int, list] = {}
     for r in rows:
         by_model.setdefault(r.model_id, []).append(r)

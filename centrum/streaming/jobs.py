@@ -21,7 +21,6 @@ from centrum.operators.kmeans import persisted
 from centrum.plans.common import resolve_model
 from centrum.plans.summaries import base_models, fold_into_base, model_centre_table
 from centrum.sources.centroid_text import (
-    MAX_CENTRE_VALUES,
     Centres,
     centre_rows,
     generation_checks,
@@ -85,9 +84,6 @@ def latest_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.when(F.col("generation").isNull(), F.lit("no_complete_generation"))
                      .when(F.col("centres").isNull(), F.lit("bad_model"))
                      .alias("model_problem")))
-    size = table.agg(F.sum(F.size("centres") * F.col("dim"))).first()[0] or 0
-    if size > MAX_CENTRE_VALUES:
-        raise ValueError("the model table is too large to broadcast")
     return table
 
 
@@ -310,17 +306,23 @@ def streaming_kmeans_decay(spark: SparkSession, tables_dir: str, model_id: int |
         raise ValueError(f"model {req.model_id} has no complete generation")
     start = load_generation(spark, lines, req.model_id, start_gen)
     state = new_state_dir(spark, "streaming_kmeans_decay", state_dir)
-    cur = {"centres": start, "weights": [float(n) for n in start.counts]}
+    cur: dict = {}
     gen_schema = "hour timestamp, cluster_id int, weight double, center array<double>"
-    saved = read_output(spark, state, "generations", gen_schema)
-    last_hour = saved.agg(F.max("hour")).first()[0]
-    if last_hour is not None:
-        # Resume: the centres and weights after the last closed hour.
-        rows = {r.cluster_id: r for r in saved.filter(F.col("hour") == F.lit(last_hour))
-                .collect()}
-        cur["centres"] = Centres(start.ids, start.counts,
-                                 tuple(tuple(rows[i].center) for i in start.ids))
-        cur["weights"] = [float(rows[i].weight) for i in start.ids]
+
+    def restore(before: int | None = None) -> None:
+        """Centres and weights after the last hour that batches before ``before`` closed.
+        What a replayed batch saved at its first attempt doesn't count."""
+        cur.update(centres=start, weights=[float(n) for n in start.counts])
+        saved = read_output(spark, state, "generations", gen_schema + ", batch int", keep_batch=True)
+        if before is not None:
+            saved = saved.filter(F.col("batch") < before)
+        last_hour = saved.agg(F.max("hour")).first()[0]
+        if last_hour is not None:
+            rows = {r.cluster_id: r for r in saved.filter(F.col("hour") == F.lit(last_hour))
+                    .collect()}
+            cur.update(weights=[float(rows[i].weight) for i in start.ids],
+                       centres=Centres(start.ids, start.counts,
+                                       tuple(tuple(rows[i].center) for i in start.ids)))
 
     def distributed_hour(events: DataFrame, h) -> None:
         c: Centres = cur["centres"]
@@ -376,6 +378,8 @@ def streaming_kmeans_decay(spark: SparkSession, tables_dir: str, model_id: int |
     pending_schema = "hour timestamp, model_id bigint, features array<double>"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if not cur:
+            restore(before=batch_id)
         new = first_arrivals(batch, batch_id, state, "event_id", "arrival_time", spark)
         hourly = new.select(utc_hour_start("arrival_time").alias("hour"), "model_id",
                             "features")
@@ -394,13 +398,18 @@ def streaming_kmeans_decay(spark: SparkSession, tables_dir: str, model_id: int |
                         state, "pending", batch_id)
 
     run_stream(spark, _events_stream(spark, tables_dir), handle, state)
+    if not cur:  # nothing new arrived
+        restore()
     pending = read_output(spark, state, "pending", pending_schema + ", batch_of int")
     last_batch = pending.agg(F.max("batch_of")).first()[0]
     if last_batch is not None:
         rest = pending.filter(F.col("batch_of") == last_batch)
         with persisted(rest) as ev:
             hours = sorted(r.hour for r in ev.select("hour").distinct().collect())
-            advance(ev.filter(F.col("model_id") == F.lit(req.model_id)), hours)
+            rows = advance(ev.filter(F.col("model_id") == F.lit(req.model_id)), hours)
+            # The hour that is still open: saved apart, as later events may change it.
+            spark.createDataFrame(rows, gen_schema).write.mode("overwrite").parquet(
+                f"{state}/open_hour")
     c = cur["centres"]
     return spark.createDataFrame(
         [(i, float(w), list(v)) for i, w, v in zip(c.ids, cur["weights"], c.centers)],

@@ -46,10 +46,12 @@ def write_batch(df: DataFrame, state_dir: str, output: str, batch_id: int) -> No
     df.write.mode("overwrite").parquet(batch_folder(state_dir, output, batch_id))
 
 
-def read_output(spark: SparkSession, state_dir: str, output: str, schema: str) -> DataFrame:
+def read_output(spark: SparkSession, state_dir: str, output: str, schema: str,
+                keep_batch: bool = False) -> DataFrame:
     """All batches of one output (empty, with ``schema``, before the first)."""
     try:
-        return spark.read.parquet(f"{state_dir}/{output}").drop("batch")
+        rows = spark.read.parquet(f"{state_dir}/{output}")
+        return rows if keep_batch else rows.drop("batch")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) \
                 or "UNABLE_TO_INFER_SCHEMA" in str(exc):

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from centrum.plans import features, fitting, point_files, saved_models, summaries
 from centrum.plans.common import resolve_model
-from centrum.sources.centroid_text import read_centroid_dir
+from centrum.operators.assign import label_points
+from centrum.operators.kmeans import kmeans_fit
+from centrum.sources.centroid_text import (
+    centre_rows,
+    last_complete,
+    load_generation,
+    read_centroid_dir,
+)
+from centrum.sources.point_text import labelled_line
+from centrum.sources.tables import load_request, read_table
 
 
 def text_lines(spark, folder):
@@ -80,11 +89,58 @@ def test_labelled_lines_and_quarantine(spark, small, scratch):
 def test_summaries_become_the_next_generation(spark, small, scratch):
     out = f"{scratch}/next"
     applied = summaries.apply_summaries_to_models(spark, small, output_path=out)
-    models = [d for d in os.listdir(out) if d.startswith("model_id=")]
-    assert models
-    one = models[0]
-    folder = [d for d in os.listdir(f"{out}/{one}") if d.startswith("folder=cluster-")][0]
-    back = read_centroid_dir(spark, f"{out}/{one}/{folder}").collect()
-    mid = int(one.split("=")[1])
-    want = {r.cluster_id: r.num_points for r in applied.filter(F.col("model_id") == mid).collect()}
-    assert {r.cluster_id: r.num_points for r in back} == want
+    want = {}
+    for r in applied.collect():
+        want.setdefault(r.model_id, {})[r.cluster_id] = r.num_points
+    assert {int(m) for m in os.listdir(out)} == set(want)
+    for model, counts in want.items():
+        (folder,) = os.listdir(f"{out}/{model}")
+        assert folder.startswith("cluster-") and os.path.exists(f"{out}/{model}/{folder}/_SUCCESS")
+        back = read_centroid_dir(spark, f"{out}/{model}/{folder}").collect()
+        assert {r.cluster_id: r.num_points for r in back} == counts
+    with pytest.raises(FileExistsError):
+        summaries.apply_summaries_to_models(spark, small, output_path=out)
+
+
+def test_formatted_generations_read_back(spark, small, scratch):
+    out = f"{scratch}/formatted"
+    saved_models.format_centroid_lines(spark, small, output_path=out)
+    want = {}
+    for r in centre_rows(read_table(spark, small, "centroid_lines")).filter("parsed").collect():
+        want.setdefault(f"{r.model_id}/cluster-{r.generation}", []).append((r.cluster_id, r.num_points))
+    found = {f"{m}/{g}" for m in os.listdir(out) for g in os.listdir(f"{out}/{m}")}
+    assert found == set(want)
+    assert all(os.path.exists(f"{out}/{f}/_SUCCESS") for f in found)
+    for folder in sorted(found)[::40]:
+        back = read_centroid_dir(spark, f"{out}/{folder}").collect()
+        assert sorted((r.cluster_id, r.num_points) for r in back) == sorted(want[folder])
+
+
+def test_registry_run_writes_all_generations_and_refuses_to_repeat(spark, small, scratch):
+    out = f"{scratch}/runs"
+    outcomes = {r.model_id: r for r in point_files.kmeans_registry_runs(spark, small, output_root=out).collect()}
+    assert {r.outcome for r in outcomes.values()} == {"rejected", "fitted"}
+    models = {r.model_id: r for r in read_table(spark, small, "cluster_models").collect()}
+    fitted = [m for m, r in outcomes.items() if r.outcome == "fitted"]
+    for m in fitted:
+        folder = f"{out}/{models[m].output_path.strip('/')}"
+        assert set(os.listdir(folder)) >= {"clusteredInstances", *[
+            f"cluster-{i}" for i in range(models[m].iterations + 1)]}
+        assert os.path.exists(f"{folder}/cluster-0/_SUCCESS")
+    before = sorted(os.walk(out))
+    with pytest.raises(FileExistsError):
+        point_files.kmeans_registry_runs(spark, small, output_root=out)
+    assert sorted(os.walk(out)) == before
+
+
+def test_resumed_runs_label_their_lines(spark, small, scratch):
+    out = f"{scratch}/resumed"
+    final = point_files.kmeans_resume_run(spark, small, output_root=out)
+    saved = read_table(spark, small, "centroid_lines")
+    model = final.agg(F.min("model_id")).first()[0]
+    req, last = load_request(spark, small, model), last_complete(saved, model)
+    lines = point_files.request_lines(spark, small, req).filter("reason is null")
+    fit = kmeans_fit(lines, load_generation(spark, saved, model, last), req.iterations - last)
+    whole = label_points(lines, fit.labelling_generation(req.label_final)).select(labelled_line())
+    folder = f"{out}/{req.output_path.strip('/')}/clusteredInstances"
+    assert sorted(text_lines(spark, folder)) == sorted(r[0] for r in whole.collect())
