@@ -13,7 +13,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 @pytest.fixture(scope="module")
-def reference():
+def library():
     return Tokenizer.from_file(PATH)
 
 
@@ -27,7 +27,7 @@ def sample_texts():
         "<|endoftext|>\0special", "word " * 20_000, "x" * 5_000, "É́ \r\n\r\n  end  "]
 
 
-def test_same_ids_and_decoded_text(spark, reference):
+def test_same_ids_and_decoded_text(spark, library):
     texts = sample_texts()
     # The clashing names are extra columns that the operator must not mistake for its own.
     docs = spark.createDataFrame([(i % 300, i, t, "k") for i, t in enumerate(texts)],
@@ -35,10 +35,10 @@ def test_same_ids_and_decoded_text(spark, reference):
     rows = {r.doc_id: r for r in bpe.encode(docs, PATH).collect()}
     assert len(rows) == len(texts)
     for i, text in enumerate(texts):
-        expected = reference.encode(text or "", add_special_tokens=False).ids
+        expected = library.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(rows[i].token_ids, "<u4").tolist() == expected, text[:100]
         assert rows[i].n_tokens == len(expected)
-        assert rows[i].decoded == reference.decode(expected, skip_special_tokens=False)
+        assert rows[i].decoded == library.decode(expected, skip_special_tokens=False)
 
 
 def test_empty_table(spark):
