@@ -3,7 +3,7 @@ generations and models, restarts, and fits on samples or mini-batches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centrum.operators.assign import label_points
@@ -216,12 +216,12 @@ def sampled_kmeans_fit(spark: SparkSession, tables_dir: str, model_id: int | Non
     scope = model_scope(spark, tables_dir, model_id, generation=0)
     u = (F.xxhash64(F.lit(seed).cast("bigint"), F.col("point_id")).cast("double")
          / F.lit(2.0 ** 64) + F.lit(0.5))
-    with persisted(scope.points.select("point_id", "features")) as pts:
-        sample = pts.filter(u < F.lit(fraction))
-        fit = kmeans_fit(sample.select("features"), scope.centres, scope.request.iterations)
-        scored = (assign_many(pts.select("features"), {0: fit.final, 1: scope.centres})
-                  .groupBy("model").agg(F.sum(F.col("distance") * F.col("distance"))
-                                        .alias("sse")).collect())
+    # Only the sample is kept and rescanned; all points are read once, to score the fit.
+    with persisted(scope.points.filter(u < F.lit(fraction)).select("features")) as sample:
+        fit = kmeans_fit(sample, scope.centres, scope.request.iterations)
+    scored = (assign_many(scope.points.select("features"), {0: fit.final, 1: scope.centres})
+              .groupBy("model").agg(F.sum(F.col("distance") * F.col("distance"))
+                                    .alias("sse")).collect())
     sse = {r.model: float(r.sse) for r in scored}
     return (centres_frame(spark, fit.final)
             .withColumn("sse_full_data", F.lit(sse.get(0)))
@@ -237,11 +237,19 @@ def minibatch_kmeans_fit(spark: SparkSession, tables_dir: str, model_id: int | N
     stay.  Returns the centres with their cumulative counts."""
     scope = model_scope(spark, tables_dir, model_id, generation=0)
     cur = Centres(scope.centres.ids, (0,) * len(scope.centres), scope.centres.centers)
-    with persisted(scope.points.select("point_id", "features")) as pts:
+
+    def drawn(step: Column) -> Column:
+        u = (F.xxhash64(F.lit(seed).cast("bigint"), step.cast("bigint"), F.col("point_id"))
+             .cast("double") / F.lit(2.0 ** 64) + F.lit(0.5))
+        return u < F.lit(batch_fraction)
+
+    # One pass draws all batches; sorted by step, a step reads its own part of the cache.
+    steps = F.array(*[F.lit(i) for i in range(scope.request.iterations)])
+    batches = (scope.points.select("features", F.explode(F.filter(steps, drawn)).alias("step"))
+               .sortWithinPartitions("step"))
+    with persisted(batches) as pts:
         for step in range(scope.request.iterations):
-            u = (F.xxhash64(F.lit(seed).cast("bigint"), F.lit(step).cast("bigint"),
-                            F.col("point_id")).cast("double") / F.lit(2.0 ** 64) + F.lit(0.5))
-            batch = pts.filter(u < F.lit(batch_fraction))
+            batch = pts.filter(F.col("step") == F.lit(step))
             assigned = label_points(batch.select("features"), cur, distance_col=None)
             sums = {r.cluster_id: r for r in cluster_sums(assigned).collect()}
             ids, counts, centers = [], [], []
