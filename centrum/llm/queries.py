@@ -96,7 +96,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = remainder(F.col("doc_id"), 5) == 0
     labels = (read_table(spark, tables_dir, "labels").filter(~held_out)
               .groupBy("doc_id").agg(F.max("toxic").alias("label")))
-    model = toxicity.train(docs.join(labels, "doc_id"), F.col("text"), F.col("label"))
+    model = toxicity.train(docs, labels)
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

@@ -165,13 +165,17 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     return weights
 
 
-def train(texts: DataFrame, text: Column, label: Column) -> ToxicityModel | None:
-    """Learn lexicon and model from rows labelled 0 or 1: the first ``FIT_ROWS`` of each
-    label in the order of their text's hash.  None unless both labels occur."""
-    rows = texts.select(text.alias("text"), label.cast("int").alias("label"))
-    sample = [rows.filter(F.col("label") == k).filter("text is not null")
-              .orderBy(F.xxhash64("text")).limit(FIT_ROWS) for k in (0, 1)]
-    known = sample[0].unionAll(sample[1]).checkpoint()
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+          label: str = "label") -> ToxicityModel | None:
+    """Learn lexicon and model from texts whose key has a label of 0 or 1: the first
+    ``FIT_ROWS`` of each label in the order of the keys' hashes.  Only they are looked up
+    among the texts.  None unless both labels occur."""
+    rows = labels.select(labels[key].alias("key"), labels[label].cast("int").alias("label"))
+    chosen = [rows.filter(F.col("label") == k).orderBy(F.xxhash64("key"), "key").limit(FIT_ROWS)
+              for k in (0, 1)]
+    known = (docs.select(docs[key].alias("key"), docs[text].alias("text"))
+             .join(F.broadcast(chosen[0].unionAll(chosen[1])), "key")
+             .filter("text is not null").select("text", "label").checkpoint())
     terms = learn_terms(known)
     matcher = Matcher(terms)
 

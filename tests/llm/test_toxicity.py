@@ -62,7 +62,7 @@ def made_up_texts():
 
 def test_held_out_texts(spark):
     docs = spark.createDataFrame(made_up_texts(), "doc_id int, text string, label int")
-    model = toxicity.train(docs.filter("doc_id % 5 > 0"), F.col("text"), F.col("label"))
+    model = toxicity.train(docs, docs.filter("doc_id % 5 > 0").select("doc_id", "label"))
     assert {"grumbag", "blarkhead", "zorpling"} <= {t.text for t in model.matcher.terms}
     scored = toxicity.score(docs.filter("doc_id % 5 = 0"), model).join(docs, "doc_id").collect()
     assert np.mean([(r.toxicity >= 0.5) == bool(r.label) for r in scored]) > 0.97
@@ -81,8 +81,8 @@ def test_quoted_matches_count_apart():
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, "ab " * 60_000, 0), (None, "x", None),
                                   (None, "x", None)], "doc_id int, text string, label int")
-    model = toxicity.train(docs, F.col("text"), F.col("label"))
+    model = toxicity.train(docs, docs)
     assert all(0 <= r.toxicity <= 1 for r in toxicity.score(docs, model).collect())
-    assert toxicity.train(docs, F.col("text"), F.lit(1)) is None
+    assert toxicity.train(docs, docs.withColumn("label", F.lit(1))) is None
     assert [r.toxicity for r in toxicity.score(docs, None).collect()] == [0.0] * 5
     assert toxicity.score(docs.limit(0), model).collect() == []
