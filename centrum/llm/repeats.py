@@ -12,7 +12,9 @@ a smaller key.  To find such runs without comparing all documents:
 3. The stretches of text that belong to the remaining anchors are shuffled by anchor.
    Each task builds a run-length index of those that differ (``runindex``) and streams the
    stretches past it: matching statistics of at least ``length`` give the first document
-   that has each run.
+   that has each run.  An anchor with more stretches than an index holds, such as a common
+   phrase in many surroundings, is not enough to deal them by: each of its runs is then
+   shuffled by the hash of the whole run, so that only equal runs meet.
 4. The answers return to the blocks, which cut the texts.
 
 Keys are compared as whole numbers; a null key counts as larger than all others.
@@ -38,6 +40,7 @@ LENGTH = 50
 ANCHOR = 20
 NOBODY = np.iinfo(np.int64).max
 # Bytes of text in one index; the tasks' working memory is about 150 times as much.
+# A stretch has less than twice ``length`` bytes, which bounds an anchor's stretches.
 INDEX_BYTES = 1 << 20
 
 
@@ -97,54 +100,84 @@ def _first_last(order: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 def _anchors(length: int):
-    """A block's distinct anchors; ``shared`` if two of its documents have one."""
+    """A block's distinct anchors.  The code's lowest bit tells if two of its documents have
+    the anchor, the next 31 the block, and the upper half how many stretches beyond one."""
 
     def run(table: pa.Table, notes: pa.Table) -> pa.Table:
         table = table.filter(pa.array(~_copies(table, notes)))
-        anchors, orders = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for batch, _, _, (text, _, _, anchor, _) in _pieces(table, length):
+        anchors, contents, orders = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for batch, _, _, (text, _, _, anchor, content) in _pieces(table, length):
             anchors.append(anchor)
+            contents.append(content)
             orders.append(batch.column("order").to_numpy()[text])
-        anchors, orders = np.concatenate(anchors), np.concatenate(orders)
+        anchors, contents, orders = (np.concatenate(x) for x in (anchors, contents, orders))
         if not len(anchors):
-            return pa.table({"anchor": pa.array([], pa.int64()), "code": pa.array([], pa.int32())})
+            return pa.table({"anchor": pa.array([], pa.int64()), "code": pa.array([], pa.int64())})
         at, low, high = _first_last(orders, anchors)
+        distinct = np.unique(contents, return_index=True)[1]
+        more = np.unique(anchors[distinct], return_counts=True)[1] - 1
         block = table.column("block")[0].as_py()
         return pa.table({"anchor": anchors[at].view(np.int64),
-                         "code": (2 * block + (low != high)).astype(np.int32)})
+                         "code": more << 32 | 2 * block + (low != high)})
 
     return run
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of a partition with all reports of its anchors, those of repeated anchors."""
-    batches = list(batches)
-    if not batches:
-        return
-    anchor = np.concatenate([b.column("anchor").to_numpy() for b in batches])
-    code = np.concatenate([b.column("code").to_numpy() for b in batches])
-    order = np.argsort(anchor)
-    anchor, code = anchor[order], code[order]
-    twin = np.concatenate([[False], anchor[1:] == anchor[:-1], [False]])
-    kept = twin[1:] | twin[:-1] | (code % 2 == 1)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(code[kept] // 2), pa.array(anchor[kept]), pa.array(np.zeros(kept.sum(), bool))],
-        names=["block", "anchor", "copy"])
+def _repeated(length: int):
+    """Of a partition with all reports of its anchors, those of repeated anchors; ``many``
+    if an anchor has more stretches than one index holds."""
+    most = INDEX_BYTES // (2 * length)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        anchor = np.concatenate([b.column("anchor").to_numpy() for b in batches])
+        code = np.concatenate([b.column("code").to_numpy() for b in batches])
+        order = np.argsort(anchor)
+        anchor, code = anchor[order], code[order]
+        twin = np.concatenate([[False], anchor[1:] == anchor[:-1], [False]])
+        kept = twin[1:] | twin[:-1] | (code % 2 == 1)
+        new = np.flatnonzero(~twin[:-1])
+        many = np.repeat(np.add.reduceat((code >> 32) + 1, new) > most, np.diff(np.append(new, len(code))))
+        block = ((code & 0xFFFFFFFF) >> 1).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(block[kept]), pa.array(anchor[kept]), pa.array(np.zeros(kept.sum(), bool)),
+             pa.array(many[kept])], names=["block", "anchor", "copy", "many"])
+
+    return run
+
+
+def _run_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every run of ``length`` bytes, by its start."""
+    hasher = Hasher()
+    return hasher.grams(hasher.prefix(data), length)
 
 
 def _candidates(length: int):
-    """A block's distinct stretches that belong to repeated anchors."""
+    """A block's distinct stretches that belong to repeated anchors.  Those of an anchor
+    with too many are given as single runs: the run's hash as anchor, and no bytes."""
 
     def run(table: pa.Table, notes: pa.Table) -> pa.Table:
         table = table.filter(pa.array(~_copies(table, notes)))
         repeated = notes.filter(pc.invert(notes.column("copy")))
-        wanted = np.sort(repeated.column("anchor").to_numpy().view(np.uint64))
+        wanted = repeated.column("anchor").to_numpy().view(np.uint64)
+        order = np.argsort(wanted)
+        wanted, many = wanted[order], repeated.column("many").to_numpy()[order]
         parts: list[tuple] = []
+        runs = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
         for batch, data, _, (text, start, end, anchor, content) in _pieces(table, length):
             at = np.minimum(np.searchsorted(wanted, anchor), max(len(wanted) - 1, 0))
             kept = np.flatnonzero(wanted[at] == anchor) if len(wanted) else np.zeros(0, np.int64)
+            orders = batch.column("order").to_numpy()[text]
+            if len(kept) and many[at[kept]].any():
+                split, kept = kept[many[at[kept]]], kept[~many[at[kept]]]
+                counts = end[split] - start[split] - length + 1
+                hashes = spread(_run_hashes(data, length), start[split], counts)
+                first, low, high = _first_last(np.repeat(orders[split], counts), hashes)
+                runs.append((hashes[first], low, high))
             if len(kept):
-                first, low, high = _first_last(batch.column("order").to_numpy()[text[kept]], content[kept])
+                first, low, high = _first_last(orders[kept], content[kept])
                 own = kept[first]
                 sizes = end[own] - start[own]
                 parts.append((anchor[own], content[own], low, high, sizes,
@@ -156,16 +189,19 @@ def _candidates(length: int):
         if len(parts) > 1:  # the same stretch may be in several pieces of the block
             first, low, _ = _first_last(low, content)
             by = np.argsort(content, kind="stable")
-            runs = np.flatnonzero(np.concatenate([[True], content[by][1:] != content[by][:-1]]))
-            high = np.maximum.reduceat(high[by], runs)
+            new = np.flatnonzero(np.concatenate([[True], content[by][1:] != content[by][:-1]]))
+            high = np.maximum.reduceat(high[by], new)
             anchor, content, data = anchor[first], content[first], spread(data, bounds[first], sizes[first])
             bounds = np.concatenate([[0], np.cumsum(sizes[first])])
         block = table.column("block")[0].as_py() if table.num_rows else 0
-        return pa.table({
-            "anchor": anchor.view(np.int64), "block": np.full(len(anchor), block, np.int32),
-            "low": low, "more": high - low,
-            "bytes": pa.Array.from_buffers(pa.binary(), len(anchor), [
-                None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])})
+        texts = pa.Array.from_buffers(pa.binary(), len(anchor), [
+            None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+        run, first, last = (np.concatenate(column) for column in zip(*runs, strict=True))
+        return pa.concat_tables([
+            pa.table({"anchor": hashes.view(np.int64), "block": np.full(len(hashes), block, np.int32),
+                      "low": low, "more": high - low, "bytes": held})
+            for hashes, low, high, held in ((anchor, low, high, texts),
+                                            (run, first, last, pa.nulls(len(run), pa.binary())))])
 
     return run
 
@@ -179,7 +215,13 @@ def _owners(length: int):
         batches = list(batches)
         if not batches:
             return
-        rows = pa.Table.from_batches(batches).combine_chunks()
+        rows = pa.Table.from_batches(batches)
+        if rows.column("bytes").null_count:
+            yield _run_owners(rows.filter(pc.is_null(rows.column("bytes"))))
+            rows = rows.filter(pc.is_valid(rows.column("bytes")))
+        if not rows.num_rows:
+            return
+        rows = rows.combine_chunks()
         anchor, block, low, more = (rows.column(c).to_numpy() for c in ("anchor", "block", "low", "more"))
         texts = rows.column("bytes").chunk(0)
         content = np.concatenate([_contents(texts.slice(i, 20_000)) for i in range(0, len(texts), 20_000)])
@@ -200,7 +242,9 @@ def _owners(length: int):
         data, bounds = view(texts.take(pa.array(order[new[several]])))
         place = np.cumsum(differ) - 1
         for a, b in _cuts(anchors[several], bounds):
-            least = _least_owners(data, bounds[a:b + 1], first[several[a:b]], length)
+            part, edges = data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a]
+            index = runindex.RunIndex(part, edges, first[several[a:b]], length)
+            least = index.owners_below(part, edges, NOBODY)
             runs = np.diff(bounds[a:b + 1]) - length + 1
             owners = spread(least, bounds[a:b] - bounds[a], runs)
             begins = np.cumsum(runs) - runs
@@ -223,6 +267,18 @@ def _owners(length: int):
     return run
 
 
+def _run_owners(rows: pa.Table) -> pa.RecordBatch:
+    """The first document of each single run, for the blocks that have to give it up.
+    These answers have no ``runs``: they hold wherever the run stands."""
+    run, block, low, more = (rows.column(c).to_numpy() for c in ("anchor", "block", "low", "more"))
+    order = np.lexsort((low, run))
+    run, block, low, high = (x[order] for x in (run, block, low, low + more))
+    new = np.concatenate([[True], run[1:] != run[:-1]])
+    first = low[new][np.cumsum(new) - 1]
+    own = np.flatnonzero(first < high)
+    return _answers(block[own], run[own], np.arange(len(own) + 1), None, first[own])
+
+
 def _contents(texts: pa.Array) -> np.ndarray:
     """Each text's hash, as ``stretches`` makes it."""
     data, bounds = view(texts)
@@ -233,9 +289,11 @@ def _contents(texts: pa.Array) -> np.ndarray:
 def _answers(block, content, bounds, runs, owners) -> pa.RecordBatch:
     """For each stretch, how many of its runs follow each other with which owner."""
     bounds = pa.array(bounds.astype(np.int32))
+    runs = (pa.nulls(len(block), pa.list_(pa.int64())) if runs is None
+            else pa.ListArray.from_arrays(bounds, pa.array(runs)))
     return pa.RecordBatch.from_arrays(
         [pa.array(block), pa.array(content), pa.array(np.zeros(len(block), bool)),
-         pa.ListArray.from_arrays(bounds, pa.array(runs)), pa.ListArray.from_arrays(bounds, pa.array(owners))],
+         runs, pa.ListArray.from_arrays(bounds, pa.array(owners))],
         names=["block", "content", "copy", "runs", "owners"])
 
 
@@ -250,27 +308,14 @@ def _cuts(anchor: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def _least_owners(data: np.ndarray, bounds: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """Stream these stretches past indexes of them all.  One index is enough unless an
-    anchor has more stretches than fit; then each takes its turn."""
-    whole = data[bounds[0]:bounds[-1]]
-    least, start = np.full(len(whole), NOBODY), 0
-    while start < len(owners):
-        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + 3 * INDEX_BYTES // 2)) - 1)
-        stop = min(stop, len(owners))
-        index = runindex.RunIndex(data[bounds[start]:bounds[stop]], bounds[start:stop + 1] - bounds[start],
-                                  owners[start:stop], length)
-        least = np.minimum(least, index.owners_below(whole, bounds - bounds[0], NOBODY))
-        start = stop
-    return least
-
-
 def _cut(length: int, names: list[str]):
     """Cut the texts of a block by the answers for its stretches."""
 
     def run(table: pa.Table, notes: pa.Table) -> pa.Table:
         table = table.append_column("whole", pa.array(_copies(table, notes)))
         answers = notes.filter(pc.invert(notes.column("copy")))
+        single = answers.filter(pc.is_null(answers.column("runs"))).sort_by("content")
+        answers = answers.filter(pc.is_valid(answers.column("runs")))
         answers = answers.combine_chunks().take(pc.sort_indices(answers, [("content", "ascending")])) \
             if answers.num_rows else answers
         known = answers.column("content").to_numpy()
@@ -294,6 +339,12 @@ def _cut(length: int, names: list[str]):
                 older = owners[step] < np.repeat(batch.column("order").to_numpy()[text[hit]], counts)
                 gone += np.bincount(begin[older], minlength=len(gone))
                 gone -= np.bincount((begin + size + length - 1)[older], minlength=len(gone))
+            if single.num_rows:
+                begin, owner = _find_runs(data, single, length)
+                own = np.searchsorted(offsets, begin, side="right") - 1
+                older = (begin + length <= offsets[own + 1]) & (owner < batch.column("order").to_numpy()[own])
+                gone += np.bincount(begin[older], minlength=len(gone))
+                gone -= np.bincount(begin[older] + length, minlength=len(gone))
             sizes = np.diff(offsets)
             whole = batch.column("whole").to_numpy(zero_copy_only=False) & (sizes >= length)
             removed = (np.cumsum(gone)[:-1] > 0) | np.repeat(whole, sizes)
@@ -303,6 +354,21 @@ def _cut(length: int, names: list[str]):
     return run
 
 
+def _find_runs(data: np.ndarray, single: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of these answers, sorted by content, start, and their owners."""
+    known = single.column("content").to_numpy()
+    owners = pc.list_flatten(single.column("owners")).to_numpy()
+    hashes, bits = _run_hashes(data, length), np.uint64(44)
+    # Most runs are ruled out by the upper bits of their hash.
+    likely = np.zeros(1 << 20, bool)
+    likely[known.view(np.uint64) >> bits] = True
+    begin = np.flatnonzero(likely[hashes >> bits])
+    wanted = hashes[begin].view(np.int64)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    hit = known[at] == wanted
+    return begin[hit], owners[at[hit]]
+
+
 def _cut_batch(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, removed: np.ndarray,
                names: list[str]) -> pa.RecordBatch:
     total = np.concatenate([[0], np.cumsum(removed)])
@@ -346,10 +412,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     texts = dealt.filter("text is not null").select("block", "tag", "order", *same)
     firsts = texts.groupBy("a", "b", "c").agg(F.min("order").alias("first"), F.count("*").alias("n"))
     copies = (texts.join(firsts.filter("n > 1"), ["a", "b", "c"]).filter("order > first")
-              .select(F.col("block").alias("block"), F.col("tag").alias("anchor"), F.lit(True).alias("copy")))
+              .select(F.col("block").alias("block"), F.col("tag").alias("anchor"), F.lit(True).alias("copy"),
+                      F.lit(False).alias("many")))
 
-    repeated = (blocks.cogroup(copies.groupBy("block")).applyInArrow(_anchors(length), "anchor long, code int")
-                .repartition("anchor").mapInArrow(_repeated, "block int, anchor long, copy boolean"))
+    repeated = (blocks.cogroup(copies.groupBy("block")).applyInArrow(_anchors(length), "anchor long, code long")
+                .repartition("anchor")
+                .mapInArrow(_repeated(length), "block int, anchor long, copy boolean, many boolean"))
     answers = (blocks.cogroup(repeated.unionAll(copies).groupBy("block"))
                .applyInArrow(_candidates(length), "anchor long, block int, low long, more long, bytes binary")
                .repartition("anchor")

@@ -1,6 +1,9 @@
 """Cut texts equal those of a plain search for shared runs of bytes."""
 
 import random
+import tempfile
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -63,6 +66,37 @@ def test_equals_plain_search(spark, monkeypatch, block, index):
     assert sum(r.n_removed for r in rows) > 10_000
 
 
+def test_common_phrase_in_many_surroundings_is_spread(spark, monkeypatch, scratch):
+    """No task gets all places of a phrase that every document has in its own surroundings."""
+    monkeypatch.setattr(repeats, "INDEX_BYTES", 4_000)
+    owners = repeats._owners
+
+    def noting(length):
+        run = owners(length)
+
+        def noted(batches):
+            batches = list(batches)
+            groups = Counter(a for b in batches for a in b.column("anchor").to_pylist())
+            with tempfile.NamedTemporaryFile("w", dir=scratch, delete=False) as file:
+                file.write(str(max(groups.values(), default=0)))
+            yield from run(iter(batches))
+
+        return noted
+
+    monkeypatch.setattr(repeats, "_owners", noting)
+    rng = random.Random(3)
+    noise = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    texts = [noise(60) + "as everybody in town knows" + noise(60) for _ in range(400)]
+    texts += [noise(9) + texts[i][30:110] + noise(9) for i in range(0, 400, 8)]
+    docs = list(enumerate(texts))
+    rows = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    found = sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows), key=repr)
+    assert found == brute(docs)
+    assert sum(r.n_removed > 0 for r in rows) == 50
+    sizes = [int(file.read_text()) for file in Path(scratch).iterdir()]
+    assert 0 < max(sizes) <= 40
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(table).collect() == []
