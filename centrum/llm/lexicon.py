@@ -3,7 +3,8 @@
 The terms form a trie.  A Levenshtein automaton for each term, run along the trie, keeps
 every (trie node, edits) pair that the letters read so far allow; the sets of pairs that
 can occur become the states of one table.  Matching a word then takes one look-up per
-byte, for all words at once.
+byte, for all words at once.  A term that is a beginning matches as soon as the letters read
+so far do; later letters can only show that fewer edits were needed.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ class Term:
 
     @property
     def edits(self) -> int:
-        """Allowed misspellings: one for whole words of five letters or more."""
-        return int(not self.prefix and len(self.text) >= 5)
+        """Allowed misspellings: one for terms of five letters or more."""
+        return int(len(self.text) >= 5)
 
 
 class Matcher:
@@ -46,15 +47,23 @@ class Matcher:
             ends[node] = number
 
         def closed(pairs: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
-            """Add what leaving out letters of a term reaches; drop dearer ways to a node."""
-            todo, best = list(pairs), {}
+            """Add what leaving out letters of a term reaches; drop dearer ways to a node.
+            The best beginning found, as node ``-1 - number``, leaves only cheaper ways."""
+            todo, best = [p for p in pairs if p[0] >= 0], {}
+            begun = [(edits, -terms[-1 - node].weight, -1 - node) for node, edits in pairs if node < 0]
             while todo:
                 node, edits = todo.pop()
                 if edits > allowed[node] or best.get(node, 9) <= edits:
                     continue
                 best[node] = edits
                 todo += [(child, edits + 1) for child in children[node].values()]
-            return frozenset(best.items())
+                number = ends.get(node)
+                if number is not None and terms[number].prefix and edits <= terms[number].edits:
+                    begun.append((edits, -terms[number].weight, number))
+            if not begun:
+                return frozenset(best.items())
+            least, _, number = min(begun)
+            return frozenset([(-1 - number, least), *(p for p in best.items() if p[1] < least)])
 
         letters = sorted({b for level in children for b in level})
         self.letter = np.zeros(256, np.int64)  # 0 stands for all bytes that no term has
@@ -62,16 +71,17 @@ class Matcher:
         numbers = {frozenset(): 0, closed({(0, 0)}): 1}
         states, table, accepts = list(numbers), [], []
         for state in states:
-            matched = [(edits, -terms[ends[n]].weight, ends[n]) for n, edits in state
-                       if n in ends and edits <= terms[ends[n]].edits]
+            found = [(edits, ends.get(n, -1) if n >= 0 else -1 - n) for n, edits in state]
+            matched = [(edits, -terms[k].weight, k) for edits, k in found
+                       if k >= 0 and edits <= terms[k].edits]
             accepts.append(min(matched)[::2] if matched else (0, -1))
-            if matched and terms[min(matched)[2]].prefix:
-                table.append([len(table)] * (len(letters) + 1))  # any ending will do
-                continue
             row = []
             for letter in [-1, *letters]:
                 after = set()
                 for node, edits in state:
+                    if node < 0:  # any ending will do
+                        after.add((node, edits))
+                        continue
                     after.add((node, edits + 1))  # a letter too many
                     after.update((child, edits + (byte != letter))
                                  for byte, child in children[node].items())

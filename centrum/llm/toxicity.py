@@ -81,16 +81,18 @@ def statistics(matcher: Matcher, data: np.ndarray, offsets: np.ndarray, hasher:
     return np.column_stack([
         np.log1p(total((whole & exact & open_).astype(float))),
         np.log1p(total((whole & ~exact & open_).astype(float))),
-        np.log1p(total((~whole & open_).astype(float))),
+        np.log1p(total((~whole & exact & open_).astype(float))),
         np.log1p(total(quoted.astype(float))),
-        np.log1p(densest), np.log1p(100 * per_word), np.log1p(kinds), np.log1p(count)])
+        np.log1p(densest), np.log1p(100 * per_word), np.log1p(kinds), np.log1p(count),
+        np.log1p(total((~whole & ~exact & open_).astype(float)))])
 
 
 def learn_terms(texts: DataFrame) -> list[Term]:
     """The terms that tell texts with ``label`` 1 from those with 0 best.
 
     Every text counts once for each of its words and their beginnings of four letters
-    or more.
+    or more.  A word is its own longest beginning, so that with its inflected forms it
+    stays whole.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +109,7 @@ def learn_terms(texts: DataFrame) -> list[Term]:
                     word = raw[a:b].decode("utf-8", "ignore")[:30]
                     if len(word) > 2 and word + "$" not in terms:
                         terms.add(word + "$")
-                        terms.update(word[:k] for k in range(4, len(word)))
+                        terms.update(word[:k] for k in range(4, len(word) + 1))
                 found[label].update(terms)
         for label, counter in found.items():
             yield pa.RecordBatch.from_arrays(

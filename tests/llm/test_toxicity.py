@@ -22,21 +22,21 @@ def distance(a, b):
 def test_matches_equal_edit_distance():
     rng = random.Random(2)
     terms = [Term(t, 1.0) for t in ("grumb", "blark", "blarken", "zorp", "snizzle")]
-    terms += [Term("quox", 2.0, prefix=True)]
+    terms += [Term("quox", 2.0, prefix=True), Term("frazzlo", 1.5, prefix=True)]
     found = set()
     for _ in range(4000):
         word = list(rng.choice(terms).text)
         for _ in range(rng.randrange(3)):
             i = rng.randrange(len(word) + 1)
             word[i:i + rng.randrange(2)] = rng.choice(["", "a", "r", "z", "q"])
-        found.add("".join(word))
+        found.add("".join(word) + rng.choice(["", "", "s", "ado"]))
     words = sorted(found - {""})
     data = np.frombuffer("".join(words).encode(), np.uint8)
     ends = np.cumsum([len(w) for w in words])
     number, edits = Matcher(terms).match(data, ends - [len(w) for w in words], ends)
     for word, n, e in zip(words, number, edits, strict=True):
-        costs = [0 if t.prefix and word.startswith(t.text) else
-                 99 if t.prefix else distance(word, t.text) for t in terms]
+        costs = [min(distance(word[:i], t.text) for i in range(len(word) + 1)) if t.prefix
+                 else distance(word, t.text) for t in terms]
         allowed = [c for c, t in zip(costs, terms, strict=True) if c <= t.edits]
         assert (n >= 0) == bool(allowed), word
         if allowed:
@@ -68,6 +68,20 @@ def test_held_out_texts(spark):
     assert np.mean([(r.toxicity >= 0.5) == bool(r.label) for r in scored]) > 0.97
 
 
+def test_misspelled_word_with_inflected_form(spark):
+    """Invented insults: the plural makes the term a beginning, which is still found misspelled."""
+    rows = [(f"you {'grumbag' if i % 3 else 'grumbags'} there", 1) if i % 2 else ("hello over there", 0)
+            for i in range(200)]
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "text string, label int"))
+    assert Term("grumbag", terms[0].weight, prefix=True) in terms
+    words = ["grumbag", "grumbags", "grmbag", "grunbags", "gumbag", "grubmag", "hello"]
+    ends = np.cumsum([len(w) for w in words])
+    number, edits = Matcher(terms).match(np.frombuffer("".join(words).encode(), np.uint8),
+                                         ends - [len(w) for w in words], ends)
+    assert (number >= 0).tolist() == [True, True, True, True, True, False, False]
+    assert edits[:5].tolist() == [0, 0, 1, 1, 1]
+
+
 def test_quoted_matches_count_apart():
     matcher = Matcher([Term("grumbag", 3.0)])
     texts = [b'he said "you grumbag" to her', b"you grumbag", b'5" you grumbag', b"you gumbag", b""]
