@@ -24,7 +24,6 @@ from centrum.llm.lexicon import Matcher, Term
 from centrum.llm.textbytes import Hasher, slices, view, words
 
 FIT_ROWS = 4_000
-MOST_TERMS = 150
 # Log-likelihood ratio that a term needs; chance gives 25 about once in a million terms.
 EVIDENCE = 40.0
 NEAR_WORDS = 20      # to each side of a match
@@ -133,12 +132,15 @@ def learn_terms(texts: DataFrame) -> list[Term]:
                  F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("good"))
             .withColumn("ratio", ratio)
             .filter((F.col("ratio") > EVIDENCE) & (bad / totals[1] > 2 * good / totals[0]))
-            .orderBy(F.desc("ratio"), F.desc(F.length("term")), "term").limit(20 * MOST_TERMS).collect())
+            .orderBy(F.desc("ratio"), F.desc(F.length("term")), "term").collect())
     terms: list[Term] = []
+    chosen, begun = set(), set()  # the terms' texts, and all beginnings of them
     for row in best:  # a term rules out its own beginnings and continuations
         text = row.term.removesuffix("$")
-        if len(terms) < MOST_TERMS and not any(
-                t.text.startswith(text) or text.startswith(t.text) for t in terms):
+        beginnings = {text[:k] for k in range(1, len(text) + 1)}
+        if text not in begun and chosen.isdisjoint(beginnings):
+            chosen.add(text)
+            begun |= beginnings
             odds = np.log((row.bad + 0.5) / totals[1] / ((row.good + 0.5) / totals[0]))
             terms.append(Term(text, float(odds), not row.term.endswith("$")))
     return terms

@@ -82,6 +82,17 @@ def test_misspelled_word_with_inflected_form(spark):
     assert edits[:5].tolist() == [0, 0, 1, 1, 1]
 
 
+def test_every_term_with_evidence_is_kept(spark):
+    """Two hundred invented insults, each in twenty texts."""
+    rng = random.Random(4)
+    insults = sorted({"".join(rng.choices("bdgkmprz", k=9)) for _ in range(200)})
+    rows = [(" ".join(insults[(i + k) % len(insults)] for k in range(20)), 1) for i in range(len(insults))]
+    rows += [("hello over there", 0)] * 400
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "text string, label int"))
+    assert len(insults) > 190
+    assert all(any(i.startswith(t.text) for t in terms) for i in insults)
+
+
 def test_quoted_matches_count_apart():
     matcher = Matcher([Term("grumbag", 3.0)])
     texts = [b'he said "you grumbag" to her', b"you grumbag", b'5" you grumbag', b"you gumbag", b""]
