@@ -34,6 +34,7 @@ from centrum.streaming.pipeline import (
     first_arrivals,
     new_state_dir,
     read_output,
+    read_standing,
     run_stream,
     stream_table,
     write_batch,
@@ -53,14 +54,14 @@ def stream_dedupe_events(spark: SparkSession, tables_dir: str,
     """Each event once, as stored in its earliest arrival.  The seen-event table
     under ``state_dir`` is both the dedupe state and the target table, so a
     restart never writes an event twice; re-sent copies are recognised however
-    late their event time is."""
+    late their event time is, and give way if the earlier copy is read after them."""
     state = new_state_dir(spark, "stream_dedupe_events", state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first_arrivals(batch, batch_id, state, "event_id", "arrival_time", spark)
+        first_arrivals(batch, batch_id, state, "event_id", "arrival_time", spark, amend=True)
 
     run_stream(spark, _events_stream(spark, tables_dir), handle, state)
-    return read_output(spark, state, "seen", EVENT_SCHEMA).select(*EVENT_COLUMNS)
+    return read_standing(spark, state, "seen", EVENT_SCHEMA, "event_id").select(*EVENT_COLUMNS)
 
 
 def latest_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,13 +110,14 @@ def run_stream_labelling(spark: SparkSession, tables_dir: str,
                          state_dir: str | None = None) -> str:
     """Label every stream event once with its model's latest complete
     generation; labelled events go to ``labelled/``, the rest to the dead-letter
-    table ``dead_letters/`` with a reason.  Returns the state directory."""
+    table ``dead_letters/`` with a reason.  Returns the state directory, whose
+    tables ``read_standing`` reads."""
     state = new_state_dir(spark, "stream_labelling", state_dir)
     table = latest_model_table(spark, tables_dir)
     table = spark.createDataFrame(table.collect(), table.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = first_arrivals(batch, batch_id, state, "event_id", "arrival_time", spark)
+        new = first_arrivals(batch, batch_id, state, "event_id", "arrival_time", spark, amend=True)
         labelled = label_events(new, table)
         with persisted(labelled) as lab:
             write_batch(lab.filter(F.col("reason").isNull()).select(
@@ -133,14 +135,15 @@ def stream_label_points(spark: SparkSession, tables_dir: str,
                         state_dir: str | None = None) -> DataFrame:
     """Every labelled stream event with its nearest centre and distance."""
     state = run_stream_labelling(spark, tables_dir, state_dir)
-    return read_output(spark, state, "labelled", LABELLED_SCHEMA)
+    return (read_standing(spark, state, "labelled", LABELLED_SCHEMA, "event_id")
+            .select("event_id", "model_id", "event_time", "cluster_id", "distance", "arrival_time"))
 
 
 def stream_dead_letters(spark: SparkSession, tables_dir: str,
                         state_dir: str | None = None) -> DataFrame:
     """Stream events that cannot be labelled, counted per model and reason."""
     state = run_stream_labelling(spark, tables_dir, state_dir)
-    return (read_output(spark, state, "dead_letters", DEAD_SCHEMA)
+    return (read_standing(spark, state, "dead_letters", DEAD_SCHEMA, "event_id")
             .groupBy("model_id", "reason").agg(F.count(F.lit(1)).alias("events")))
 
 

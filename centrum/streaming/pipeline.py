@@ -5,7 +5,8 @@ Every job reads a table as a file stream and handles each micro-batch with
 shared storage (by default below ``spark.checkpoint.dir``):
 
 * ``checkpoint/``       - Spark's own source offsets and commit log.
-* ``seen/batch=<n>/``   - the first arrival of every key first seen in batch n.
+* ``seen/batch=<n>/``   - the first arrival of every key first seen in batch n, and
+  earlier copies of known keys where the job can amend its output (``amends``).
 * ``<output>/batch=<n>/`` - each job's per-batch output or partial aggregate.
 
 Each batch overwrites only its own ``batch=<n>`` folders, so a batch that is
@@ -47,10 +48,12 @@ def write_batch(df: DataFrame, state_dir: str, output: str, batch_id: int) -> No
 
 
 def read_output(spark: SparkSession, state_dir: str, output: str, schema: str,
-                keep_batch: bool = False) -> DataFrame:
-    """All batches of one output (empty, with ``schema``, before the first)."""
+                keep_batch: bool = False, as_given: bool = False) -> DataFrame:
+    """All batches of one output (empty, with ``schema``, before the first).  With
+    ``as_given``, columns of ``schema`` that some batches lack are null there."""
     try:
-        rows = spark.read.parquet(f"{state_dir}/{output}")
+        reader = spark.read.schema(schema) if as_given else spark.read
+        rows = reader.parquet(f"{state_dir}/{output}")
         return rows if keep_batch else rows.drop("batch")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) \
@@ -61,13 +64,15 @@ def read_output(spark: SparkSession, state_dir: str, output: str, schema: str,
 
 def first_arrivals(batch: DataFrame, batch_id: int, state_dir: str, key: str,
                    order: str, spark: SparkSession, output: str = "seen",
-                   broadcast_rows: int = 1_000_000) -> DataFrame:
+                   broadcast_rows: int = 1_000_000, amend: bool = False) -> DataFrame:
     """Rows of this batch whose key was never seen before, one per key: the row
     with the smallest ``order`` (copies share it).  Records them as seen.
+    With ``amend``, rows that precede all copies of earlier batches are returned too;
+    the output is then to be read by ``read_standing``, where they replace those.
 
     The seen table only ever streams past a broadcast of this batch's keys
     (when the batch holds at most ``broadcast_rows`` keys), so it is scanned,
-    key column only, but never shuffled; the few keys found are then removed
+    key and order only, but never shuffled; the few keys found are then removed
     from the batch.  Only batches before this one count, so a replay gives the
     same answer.
     """
@@ -77,18 +82,33 @@ def first_arrivals(batch: DataFrame, batch_id: int, state_dir: str, key: str,
     with persisted(earliest) as fresh:
         try:
             seen = spark.read.parquet(f"{state_dir}/{output}").filter(
-                F.col("batch") < F.lit(batch_id)).select(key)
+                F.col("batch") < F.lit(batch_id)).select(key, F.col(order).alias("_before"))
             keys = fresh.select(key)
             if fresh.count() <= broadcast_rows:
                 keys = F.broadcast(keys)
-            known = seen.join(keys, key, "left_semi")
-            fresh = fresh.join(known, key, "left_anti")
+            known = (seen.join(keys, key, "left_semi").groupBy(key)
+                     .agg(F.min("_before").alias("_before"), F.lit(True).alias("amends")))
+            fresh = (fresh.join(known, key, "left")
+                     .filter(F.col("amends").isNull() | (F.lit(amend) & (F.col(order) < F.col("_before"))))
+                     .select(*cols, F.coalesce("amends", F.lit(False)).alias("amends")))
         except Exception as exc:
             if not ("PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
                     or "UNABLE_TO_INFER_SCHEMA" in str(exc)):
                 raise
         write_batch(fresh, state_dir, output, batch_id)
-    return spark.read.parquet(batch_folder(state_dir, output, batch_id))
+    return spark.read.parquet(batch_folder(state_dir, output, batch_id)).select(*cols)
+
+
+def read_standing(spark: SparkSession, state_dir: str, output: str, schema: str,
+                  key: str) -> DataFrame:
+    """All batches of one output, without rows that a later batch amended."""
+    rows = read_output(spark, state_dir, output, f"{schema}, batch int", keep_batch=True)
+    amended = (read_output(spark, state_dir, "seen", f"{key} bigint, amends boolean, batch int",
+                           keep_batch=True, as_given=True)
+               .filter("amends").groupBy(key).agg(F.max("batch").alias("_since")))
+    return (rows.join(amended, key, "left")
+            .filter(F.col("_since").isNull() | (F.col("batch") >= F.col("_since")))
+            .drop("batch", "_since"))
 
 
 def run_stream(spark: SparkSession, source: DataFrame,

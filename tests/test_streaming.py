@@ -147,3 +147,32 @@ def test_dedupe_across_micro_batches(spark, small, scratch):
     assert len(os.listdir(f"{scratch}/state/seen")) >= parts
     want = unique_events(read_table(spark, small, "point_stream"))
     assert_same(rows(got, ["event_id"]), rows(want, ["event_id"]))
+
+
+def test_earlier_copies_in_later_files_replace_later_ones(spark, small, scratch):
+    """Files that come latest arrivals first: each event still counts as its first arrival."""
+    import os
+    import shutil
+    import time
+
+    tables = f"{scratch}/tables"
+    shutil.copytree(small, tables, ignore=shutil.ignore_patterns("point_stream.parquet"))
+    source = read_table(spark, small, "point_stream")
+    middle = source.agg(F.percentile_approx(F.unix_micros("arrival_time"), 0.5)).first()[0]
+    late = F.unix_micros("arrival_time") > middle
+    os.makedirs(f"{tables}/point_stream.parquet")
+    resent = source.filter(~late).limit(20).withColumn(
+        "arrival_time", F.col("arrival_time") + F.expr("interval 400 days"))
+    for i, part in enumerate([source.filter(late).unionByName(resent), source.filter(~late)]):
+        part.coalesce(1).write.parquet(f"{scratch}/part-{i}")
+        name = next(f for f in os.listdir(f"{scratch}/part-{i}") if f.endswith(".parquet"))
+        path = shutil.copy(f"{scratch}/part-{i}/{name}", f"{tables}/point_stream.parquet/part-{i}.parquet")
+        os.utime(path, (time.time() - 100 + i,) * 2)
+    want = rows(unique_events(source), ["event_id"])
+    got = jobs.stream_dedupe_events(spark, tables, state_dir=f"{scratch}/dedupe")
+    assert got.count() == len(want)
+    assert_same(rows(got, ["event_id"]), want)
+    labelled = jobs.stream_label_points(spark, tables, state_dir=f"{scratch}/label").collect()
+    dead = jobs.stream_dead_letters(spark, tables, state_dir=f"{scratch}/label").collect()
+    assert len(labelled) + sum(r.events for r in dead) == len(want)
+    assert all(r.arrival_time == want[r.event_id,]["arrival_time"] for r in labelled)
