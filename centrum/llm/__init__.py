@@ -13,4 +13,7 @@ them to the project's tables.  Nothing outside this package imports it.
 * ``quality``         - a quadratic discriminant over document statistics
 * ``hmm``             - a hidden Markov language model
 * ``bpe``             - byte-pair encoding and decoding
+* ``pieces``          - SentencePiece encoding and decoding by backtracking
+* ``resampling``      - documents drawn by their likeness to a target collection
+* ``filter_audit``    - what text filters remove in every order
 """

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from centrum.llm import (
     bpe,
     decontamination,
+    filter_audit,
     hmm,
     language,
     neighbours,
+    pieces,
     quality,
     repeats,
+    resampling,
     similarity,
     toxicity,
     warc,
@@ -138,3 +141,24 @@ def archived_pages(spark: SparkSession, tables_dir: str, folder: str | None = No
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings to every hundredth one."""
     return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def piece_digests(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Encode every document into pieces and decode it; report its token count and digests
+    of the packed ids and of the decoded text."""
+    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode(read_table(spark, tables_dir, "documents"), path)
+    return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those that resemble benchmark texts being likeliest."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"),
+                               read_table(spark, tables_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How five filters overlap on every language's documents, in every order."""
+    return filter_audit.audit(read_table(spark, tables_dir, "documents"),
+                              read_table(spark, tables_dir, "labels"))
