@@ -29,7 +29,7 @@ from centrum.llm.textbytes import slices
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Text encoded together; bounds the words and ids held in a task's memory.
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 6 << 20
 
 
 def byte_symbols() -> dict[str, int]:

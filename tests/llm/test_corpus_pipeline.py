@@ -54,3 +54,30 @@ def test_stages(spark, scratch):
         if row.doc_id is not None:
             assert np.frombuffer(row.token_ids, "<u4").tolist() == encoder.encode(final[row.doc_id]).ids
     assert corpus_pipeline.run(spark, scratch).count() == len(tokens)
+
+
+def test_texts_that_share_an_id_are_judged_one_by_one(spark, scratch):
+    rng = random.Random(2)
+    first, second, item = say(rng, 60), say(rng, 60), say(rng, 30)
+    rows = [(1, first), (1, second), (1, first), (2, f"{say(rng, 20)} {item} {say(rng, 20)}"), (2, say(rng, 60))]
+    docs = spark.createDataFrame([(i, t, "xx", "mine") for i, t in rows],
+                                 "doc_id long, text string, lang string, lang_pred string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    told = corpus_pipeline.identify_language(spark, docs, scratch)
+    assert told.columns == docs.columns
+    assert {r.lang_pred for r in told.collect()} == {"mine"}
+    single = corpus_pipeline.drop_near_copies(spark, told, scratch)
+    assert sorted((r.doc_id, r.text) for r in single.collect()) == sorted(set(rows))
+    rest = corpus_pipeline.drop_benchmark_texts(spark, single, scratch)
+    assert sorted((r.doc_id, r.text) for r in rest.collect()) == sorted({rows[0], rows[1], rows[4]})
+
+
+def test_texts_in_no_certain_language_go(spark, scratch):
+    rng = random.Random(4)
+    other = ["".join(rng.choices("uvwxyz", k=5)) for _ in range(40)]
+    rows = [(i, say(rng, 60), "one") for i in range(20)]
+    rows += [(i, " ".join(rng.choices(other, k=60)), "two") for i in range(20, 40)]
+    rows += [(40, "q", None), (41, say(rng, 60), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, scratch).collect()}
+    assert kept == {i: lang for i, _, lang in rows if i < 40} | {41: "one"}
