@@ -4,8 +4,9 @@ Every stage is a function of (spark, docs, tables_dir) that returns what it keep
 ``docs``.  ``run`` applies them in turn to the table ``documents``; each stage's result is
 written before the next one reads it, so lost executors repeat one stage at most.
 
-Rows that share a ``doc_id`` count as one document; rows without one are told apart by
-their text.  Null texts count as empty.  An empty table gives an empty result.
+A document is a ``doc_id`` with a text: rows that agree in both count as one, and different
+texts that share a ``doc_id`` are all judged.  Null texts count as empty.  An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,22 +26,28 @@ def _named(docs: DataFrame) -> tuple[DataFrame, str]:
     name = "document"
     while name in docs.columns:
         name += "_"
-    text = F.sha2(F.coalesce("text", F.lit("")), 256)
-    return docs.withColumn(name, F.coalesce(F.col("doc_id").cast("string"), text)), name
+    text = F.coalesce("text", F.lit(""))
+    # Of equal ids a short hash tells texts apart; without an id the text's digest is the name.
+    numbered = F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64(text)))
+    return docs.withColumn(name, F.when(F.col("doc_id").isNull(), F.sha2(text, 256)).otherwise(numbered)), name
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in a language that can be told; set ``lang`` where it is missing.
 
-    The classifier learns from the rows that have a language.  Without such rows nothing
-    can be told apart, and all documents with letters stay.
+    The classifier learns from the rows that have a language, and rejects texts without
+    letters and those too short or too mixed to tell.  Without rows that have a language
+    nothing can be told apart, and all documents with letters stay.
     """
     model = language.train(docs, F.col("text"), F.col("lang"))
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    told = language.identify(docs.select(*docs.columns), model)
-    return (told.filter(F.col("lang_pred") != language.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    # The operator adds columns; numbered names keep the documents' own from clashing.
+    own = {c: f"own{i}" for i, c in enumerate(docs.columns)}
+    told = language.identify(docs.toDF(*own.values()), model, text=own["text"])
+    return (told.filter((F.col("lang_pred") != language.UNDETERMINED) & ~F.col("lang_ambiguous"))
+            .withColumn(own["lang"], F.coalesce(own["lang"], "lang_pred"))
+            .select(*(F.col(o).alias(c) for c, o in own.items())))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
