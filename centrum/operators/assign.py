@@ -133,7 +133,7 @@ def classify_points(points: DataFrame, centres, dim: Column | int,
 def attach_centre(labelled: DataFrame, centroids: DataFrame, on: list[str] | None = None
                   ) -> DataFrame:
     """Attach each labelled row's cluster record (``num_points, center``); nulls
-    when the cluster does not exist.  The centroid side holds at most k rows per
-    model, so it is broadcast."""
+    when the cluster does not exist.  Spark broadcasts the centroids while they are
+    small, and shuffles both sides for a model too large for that."""
     on = on or ["cluster_id"]
-    return labelled.join(F.broadcast(centroids), on, "left")
+    return labelled.join(centroids, on, "left")

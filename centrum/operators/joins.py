@@ -2,7 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A table of rows that the program holds, such as a model's centres.
+
+    Spark knows its size, so it broadcasts the table in a join while it is small and
+    shuffles it beyond.
+    """
+    fields = to_arrow_schema(T.StructType.fromDDL(schema))
+    columns = zip(*rows, strict=True) if rows else [()] * len(fields)
+    return spark.createDataFrame(pa.Table.from_arrays(
+        [pa.array(list(c), f.type) for c, f in zip(columns, fields, strict=True)], schema=fields))
 
 
 def small_table(df: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from centrum.operators.aggregates import collect_vector_sums, divide_array, vector_sums
 from centrum.operators.assign import DistanceLike, label_points, nearest
-from centrum.sources.centroid_text import Centres, centres_literal
+from centrum.operators.joins import local_table
+from centrum.sources.centroid_text import Centres, centres_frame, centres_literal
 from centrum.functions.vectors import all_finite, has_null_element, squared_euclidean
 
 
@@ -207,7 +208,7 @@ def seed_by_hash_many(candidates: DataFrame, params: DataFrame, features: str =
     """``seed_by_hash`` for many models in one job.
 
     ``candidates`` holds ``model_id, key, features`` (valid vectors of each
-    model); ``params`` holds ``model_id, k, salt`` (a small table, broadcast).
+    model); ``params`` holds ``model_id, k, salt`` (a small table).
     Each distinct vector of a model keeps its smallest hash of (salt, key,
     vector) and the k smallest win; the rank filter lets Spark keep only that
     many rows per model in each task before the shuffle.  Models with fewer
@@ -216,7 +217,7 @@ def seed_by_hash_many(candidates: DataFrame, params: DataFrame, features: str =
     ks = {r.model_id: r.k for r in params.select("model_id", "k").collect()}
     if not ks:
         return {}
-    c = candidates.join(F.broadcast(params), "model_id")
+    c = candidates.join(params, "model_id")
     h = F.xxhash64(F.col("salt").cast("bigint"), F.col(key), F.col(features))
     per_vector = (c.groupBy("model_id", F.col(features).alias("v"))
                   .agg(F.min(F.struct(h.alias("h"), F.col(key).alias("k"))).alias("m"),
@@ -261,18 +262,12 @@ def sse_many(points: DataFrame, labellers: dict[int, Centres], means: dict[int,
     points each model's ``labellers`` generation assigns to that cluster's
     centre in ``means`` (usually the next generation: the members' own mean).
     All models in one scan."""
-    entries = []
-    for m, cen in means.items():
-        for i, c in zip(cen.ids, cen.centers):
-            entries += [F.lit(int(m) * (1 << 20) + int(i)).cast("bigint"),
-                        F.array(*[F.lit(float(v)) for v in c])]
-    mean_map = F.create_map(*entries)
+    means_of = local_table(
+        points.sparkSession, [(int(m), int(i), list(c)) for m, cen in means.items()
+                              for i, c in zip(cen.ids, cen.centers)],
+        "model int, cluster_id int, _mean array<double>")
     assigned = assign_many(points.select(features), labellers, features)
-    key = F.col("model").cast("bigint") * F.lit(1 << 20) + F.col("cluster_id")
-    return (assigned
-            .withColumn("_sq", squared_euclidean(F.col(features), F.try_element_at(mean_map, key)))
-            .groupBy("model", "cluster_id")
-            .agg(F.count(F.lit(1)).alias("members"), F.sum("_sq").alias("sse")))
+    return _squared_errors(assigned, means_of, ["model", "cluster_id"], features)
 
 
 def sse_of_labelling(points: DataFrame, label_with: Centres, means: Centres,
@@ -280,15 +275,20 @@ def sse_of_labelling(points: DataFrame, label_with: Centres, means: Centres,
     """Per cluster: members and the sum of squared distances of the points
     labelled by ``label_with`` to ``means`` of the same id (usually the next
     generation, i.e. the means of those very members)."""
-    mean_map = F.create_map(*[x for i, c in zip(means.ids, means.centers)
-                              for x in (F.lit(int(i)),
-                                        F.array(*[F.lit(float(v)) for v in c]))])
+    means_of = centres_frame(points.sparkSession, means).select(
+        "cluster_id", F.col("center").alias("_mean"))
     labelled = label_points(points.select(features, *keys), label_with,
                             features=features, distance_col=None)
-    return (labelled
-            .withColumn("_sq", squared_euclidean(F.col(features),
-                                                 F.try_element_at(mean_map, F.col("cluster_id"))))
-            .groupBy(*keys, "cluster_id")
+    return _squared_errors(labelled, means_of, ["cluster_id"], features, keys)
+
+
+def _squared_errors(labelled: DataFrame, means: DataFrame, on: list[str], features: str,
+                    keys: Sequence[str] = ()) -> DataFrame:
+    """Members and summed squared distances to ``_mean``. The means come by a join, so the
+    plan stays the same however many centres and dimensions there are."""
+    return (labelled.join(means, on, "left")
+            .withColumn("_sq", squared_euclidean(F.col(features), F.col("_mean")))
+            .groupBy(*keys, *on)
             .agg(F.count(F.lit(1)).alias("members"), F.sum("_sq").alias("sse")))
 
 

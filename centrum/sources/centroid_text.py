@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from centrum.functions.parsing import is_blank, parse_centre_line, strip_final_cr
 from centrum.functions.textform import centre_line
 from centrum.functions.vectors import all_finite
+from centrum.operators.joins import local_table
 
 SUCCESS_MARKER = "_SUCCESS"
 # Centre coordinates per constant or broadcast table; larger models take several.
@@ -206,9 +207,9 @@ def load_generations(spark: SparkSession, centroid_lines: DataFrame,
     """
     if not wanted:
         return {}
-    pairs = spark.createDataFrame([(int(m), int(g)) for m, g in wanted.items()],
-                                  "model_id bigint, generation int")
-    rows = (centre_rows(centroid_lines.join(F.broadcast(pairs), ["model_id", "generation"]))
+    pairs = local_table(spark, [(int(m), int(g)) for m, g in wanted.items()],
+                        "model_id bigint, generation int")
+    rows = (centre_rows(centroid_lines.join(pairs, ["model_id", "generation"]))
             .select("model_id", "parsed", "cluster_id", "num_points", "center").collect())
     by_model: dict[int, list] = {}
     for r in rows:
@@ -264,6 +265,6 @@ def write_generation(centres: DataFrame, folder: str, mode: str = "errorifexists
 
 def centres_frame(spark: SparkSession, centres: Centres) -> DataFrame:
     """A small DataFrame of one generation's centres."""
-    return spark.createDataFrame(
-        [(i, n, list(c)) for i, n, c in zip(centres.ids, centres.counts, centres.centers)],
+    return local_table(
+        spark, [(i, n, list(c)) for i, n, c in zip(centres.ids, centres.counts, centres.centers)],
         "cluster_id int, num_points bigint, center array<double>")

@@ -91,7 +91,7 @@ def latest_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_events(events: DataFrame, table: DataFrame) -> DataFrame:
     """Events with ``cluster_id``, ``distance`` and ``reason`` (null when
     labelled): unknown_model, no_complete_generation, bad_model, unassignable."""
-    j = events.join(F.broadcast(table.withColumn("_known", F.lit(True))), "model_id", "left")
+    j = events.join(table.withColumn("_known", F.lit(True)), "model_id", "left")
     best = nearest(F.col("features"), F.col("centres"))
     j = j.withColumn("_b", F.when(F.col("model_problem").isNull() & F.col("_known"), best))
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_model"))
@@ -224,8 +224,7 @@ def stream_observe_points(spark: SparkSession, tables_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = first_arrivals(batch, batch_id, state, "event_id", "arrival_time", spark)
-        lab = label_points(new.select("model_id", "features").join(F.broadcast(table),
-                                                                   "model_id"),
+        lab = label_points(new.select("model_id", "features").join(table, "model_id"),
                            "centres", distance_col=None)
         write_batch(vector_sums(lab, ["model_id", "cluster_id"], "features", rows_as="m"),
                     state, "partials", batch_id)
