@@ -3,11 +3,13 @@
 Each job processes what its source holds (``availableNow``), keeps its state
 under ``state_dir`` so that a re-run resumes, and returns the final result as a
 DataFrame read back from that state.  Events count once, as the row of their
-earliest arrival (see ``pipeline.first_arrivals``).
+earliest arrival (see ``pipeline.run_stream``).
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +21,7 @@ from centrum.operators.assign import label_points, nearest
 from centrum.operators.joins import small_table
 from centrum.operators.kmeans import persisted
 from centrum.plans.common import resolve_model
-from centrum.plans.summaries import base_models, fold_into_base, model_centre_table
+from centrum.plans.summaries import base_models, fold_into_base, merge_summaries, model_centre_table
 from centrum.sources.centroid_text import (
     Centres,
     centre_rows,
@@ -31,7 +33,6 @@ from centrum.sources.centroid_text import (
 from centrum.sources.tables import read_table
 from centrum.streaming.decay import apply_hour, plan_chunks, run_hours_local
 from centrum.streaming.pipeline import (
-    first_arrivals,
     new_state_dir,
     read_output,
     read_standing,
@@ -51,17 +52,15 @@ def _events_stream(spark, tables_dir):
 
 def stream_dedupe_events(spark: SparkSession, tables_dir: str,
                          state_dir: str | None = None) -> DataFrame:
-    """Each event once, as stored in its earliest arrival.  The seen-event table
-    under ``state_dir`` is both the dedupe state and the target table, so a
-    restart never writes an event twice; re-sent copies are recognised however
-    late their event time is, and give way if the earlier copy is read after them."""
+    """Each event once, as stored in its earliest arrival.  Re-sent copies are recognised
+    however late they come, and give way if the earlier copy is read after them."""
     state = new_state_dir(spark, "stream_dedupe_events", state_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        first_arrivals(batch, batch_id, state, "event_id", "arrival_time", spark, amend=True)
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows, state, "events", batch_id)
 
-    run_stream(spark, _events_stream(spark, tables_dir), handle, state)
-    return read_standing(spark, state, "seen", EVENT_SCHEMA, "event_id").select(*EVENT_COLUMNS)
+    run_stream(spark, _events_stream(spark, tables_dir), "event_id", "arrival_time", handle, state)
+    return read_standing(spark, state, "events", EVENT_SCHEMA, "event_id").select(*EVENT_COLUMNS)
 
 
 def latest_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,12 +112,10 @@ def run_stream_labelling(spark: SparkSession, tables_dir: str,
     table ``dead_letters/`` with a reason.  Returns the state directory, whose
     tables ``read_standing`` reads."""
     state = new_state_dir(spark, "stream_labelling", state_dir)
-    table = latest_model_table(spark, tables_dir)
-    table = spark.createDataFrame(table.collect(), table.schema)
+    table = small_table(latest_model_table(spark, tables_dir))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = first_arrivals(batch, batch_id, state, "event_id", "arrival_time", spark, amend=True)
-        labelled = label_events(new, table)
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        labelled = label_events(rows, table)
         with persisted(labelled) as lab:
             write_batch(lab.filter(F.col("reason").isNull()).select(
                 "event_id", "model_id", "event_time", "cluster_id", "distance",
@@ -127,7 +124,7 @@ def run_stream_labelling(spark: SparkSession, tables_dir: str,
                 "event_id", "model_id", "arrival_time", "reason"),
                 state, "dead_letters", batch_id)
 
-    run_stream(spark, _events_stream(spark, tables_dir), handle, state)
+    run_stream(spark, _events_stream(spark, tables_dir), "event_id", "arrival_time", handle, state)
     return state
 
 
@@ -154,28 +151,22 @@ def _lag_seconds(arrival: Column, event: Column) -> Column:
 def stream_late_rows_report(spark: SparkSession, tables_dir: str,
                             state_dir: str | None = None) -> DataFrame:
     """Per producer and UTC day of event time: events, late ones (over 2 h),
-    very late ones (over 1 day) and the largest lag, from per-batch partial
-    counts merged at the end."""
+    very late ones (over 1 day) and the largest lag."""
     state = new_state_dir(spark, "stream_late_rows_report", state_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = first_arrivals(batch, batch_id, state, "event_id", "arrival_time", spark)
-        lag = _lag_seconds(F.col("arrival_time"), F.col("event_time"))
-        part = (new.groupBy("producer", utc_date("event_time").alias("day"))
-                .agg(F.count(F.lit(1)).alias("events"),
-                     F.sum((lag > 7200).cast("bigint")).alias("late_events"),
-                     F.sum((lag > 86400).cast("bigint")).alias("very_late_events"),
-                     F.max(lag).alias("max_lag_seconds")))
-        write_batch(part, state, "partials", batch_id)
-
-    run_stream(spark, _events_stream(spark, tables_dir), handle, state)
-    parts = read_output(spark, state, "partials",
-                        "producer string, day date, events bigint, late_events bigint, "
-                        "very_late_events bigint, max_lag_seconds double")
-    return parts.groupBy("producer", "day").agg(
-        F.sum("events").alias("events"), F.sum("late_events").alias("late_events"),
-        F.sum("very_late_events").alias("very_late_events"),
-        F.max("max_lag_seconds").alias("max_lag_seconds"))
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows.select("event_id", "producer", utc_date("event_time").alias("day"),
+                                _lag_seconds(F.col("arrival_time"), F.col("event_time")).alias("lag")),
+                    state, "lags", batch_id)
+
+    run_stream(spark, _events_stream(spark, tables_dir), "event_id", "arrival_time", handle, state)
+    lag = F.col("lag")
+    return (read_standing(spark, state, "lags", "event_id bigint, producer string, day date, lag double", "event_id")
+            .groupBy("producer", "day")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.sum((lag > 7200).cast("bigint")).alias("late_events"),
+                 F.sum((lag > 86400).cast("bigint")).alias("very_late_events"),
+                 F.max(lag).alias("max_lag_seconds")))
 
 
 def stream_windowed_cluster_counts(spark: SparkSession, tables_dir: str,
@@ -183,108 +174,69 @@ def stream_windowed_cluster_counts(spark: SparkSession, tables_dir: str,
                                    state_dir: str | None = None) -> DataFrame:
     """Labelled events per model, cluster and UTC hour of event time.  An event
     arriving more than the lateness after its event time is dropped and
-    recorded in ``dropped_late/``.  A window is final once the stream has moved
-    past its end plus the lateness."""
+    recorded in ``dropped_late/``."""
     state = new_state_dir(spark, "stream_windowed_cluster_counts", state_dir)
-    table = latest_model_table(spark, tables_dir)
-    table = spark.createDataFrame(table.collect(), table.schema)
+    table = small_table(latest_model_table(spark, tables_dir))
     limit = lateness_hours * 3600.0
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = first_arrivals(batch, batch_id, state, "event_id", "arrival_time", spark)
+    def handle(rows: DataFrame, batch_id: int) -> None:
         late = _lag_seconds(F.col("arrival_time"), F.col("event_time")) > F.lit(limit)
-        with persisted(new.withColumn("_late", late)) as ev:
-            write_batch(ev.filter("_late").select("event_id", "model_id", "event_time",
-                                                  "arrival_time"),
-                        state, "dropped_late", batch_id)
-            lab = label_events(ev.filter(~F.col("_late")).drop("_late"), table)
-            part = (lab.filter(F.col("reason").isNull())
-                    .groupBy("model_id", utc_hour_start("event_time").alias("window_start"),
-                             "cluster_id")
-                    .agg(F.count(F.lit(1)).alias("events")))
-            write_batch(part, state, "partials", batch_id)
-
-    run_stream(spark, _events_stream(spark, tables_dir), handle, state)
-    parts = read_output(spark, state, "partials",
-                        "model_id bigint, window_start timestamp, cluster_id int, events bigint")
-    return parts.groupBy("model_id", "window_start", "cluster_id").agg(
-        F.sum("events").alias("events"))
+        ev = rows.withColumn("_late", late)
+        write_batch(ev.filter("_late").select("event_id", "model_id", "event_time", "arrival_time"),
+                    state, "dropped_late", batch_id)
+        lab = label_events(ev.filter(~F.col("_late")).drop("_late"), table)
+        write_batch(lab.filter(F.col("reason").isNull())
+                    .select("event_id", "model_id", utc_hour_start("event_time").alias("window_start"), "cluster_id"),
+                    state, "labelled", batch_id)
+
+    run_stream(spark, _events_stream(spark, tables_dir), "event_id", "arrival_time", handle, state)
+    return (read_standing(spark, state, "labelled",
+                          "event_id bigint, model_id bigint, window_start timestamp, cluster_id int", "event_id")
+            .groupBy("model_id", "window_start", "cluster_id").agg(F.count(F.lit(1)).alias("events")))
 
 
 def stream_observe_points(spark: SparkSession, tables_dir: str,
                           state_dir: str | None = None) -> DataFrame:
     """Running counts and means of each finished model's clusters as points
-    stream in.  Each batch adds its per-cluster counts and sums to the state;
-    the current centres are the base folded with all of them, which equals the
-    batch fold of the same events."""
+    stream in.  Every batch labels its points; the current centres are the base folded
+    with all of them, which equals the batch fold of the same events."""
     state = new_state_dir(spark, "stream_observe_points", state_dir)
-    base = base_models(spark, tables_dir)
-    base = spark.createDataFrame(base.collect(), base.schema)
+    base = small_table(base_models(spark, tables_dir))
     table = model_centre_table(base)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = first_arrivals(batch, batch_id, state, "event_id", "arrival_time", spark)
-        lab = label_points(new.select("model_id", "features").join(table, "model_id"),
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        lab = label_points(rows.select("event_id", "model_id", "features").join(table, "model_id"),
                            "centres", distance_col=None)
-        write_batch(vector_sums(lab, ["model_id", "cluster_id"], "features", rows_as="m"),
-                    state, "partials", batch_id)
+        write_batch(lab.select("event_id", "model_id", "cluster_id", "features"), state, "labelled", batch_id)
 
-    run_stream(spark, _events_stream(spark, tables_dir), handle, state)
-    parts = read_output(spark, state, "partials",
-                        "model_id bigint, cluster_id int, m bigint, sums array<double>")
-    adds = vector_sums(parts, ["model_id", "cluster_id"], "sums", rows_as="_parts",
-                       totals={"m": F.col("m")})
-    return fold_into_base(base, adds)
+    run_stream(spark, _events_stream(spark, tables_dir), "event_id", "arrival_time", handle, state)
+    labelled = read_standing(spark, state, "labelled",
+                             "event_id bigint, model_id bigint, cluster_id int, features array<double>", "event_id")
+    return fold_into_base(base, vector_sums(labelled, ["model_id", "cluster_id"], "features", rows_as="m"))
 
 
-SUMMARY_COLUMNS = ["summary_id", "model_id", "cluster_id", "shard", "summary_date",
-                   "num_points", "center", "emitted_at"]
+SUMMARY_SCHEMA = ("summary_id bigint, model_id bigint, cluster_id int, num_points bigint, "
+                  "center array<double>, emitted_at timestamp")
 
 
 def stream_summary_merge(spark: SparkSession, tables_dir: str,
                          state_dir: str | None = None) -> DataFrame:
-    """Running merge of per-shard summaries as they are emitted; replayed
-    summary ids are ignored.  Each batch stores, per (model, cluster, centre
-    length), the count of non-null centres and the counts and weighted sums of
-    its counting rows; the final merge picks each cluster's most frequent
-    length, so it equals the batch merge of the same rows."""
+    """Running merge of per-shard summaries as they are emitted; a summary id that is sent
+    again counts once.  Equals the batch merge of the same rows."""
     state = new_state_dir(spark, "stream_summary_merge", state_dir)
-    source = stream_table(spark, tables_dir, "cluster_summaries").select(*SUMMARY_COLUMNS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = first_arrivals(batch, batch_id, state, "summary_id", "emitted_at", spark)
-        s = new.filter((F.col("cluster_id") >= 1) & F.col("center").isNotNull())
-        cand = F.col("num_points") > 0
-        lengths = (s.groupBy("model_id", "cluster_id", F.size("center").alias("len"))
-                   .agg(F.count(F.lit(1)).alias("freq"),
-                        F.sum(F.when(cand, F.col("num_points"))).alias("n"),
-                        F.count(F.when(cand, F.lit(1))).alias("rows")))
-        sums = (s.filter(cand)
-                .select("model_id", "cluster_id", F.size("center").alias("len"),
-                        "num_points", F.posexplode("center").alias("j", "x"))
-                .groupBy("model_id", "cluster_id", "len", "j")
-                .agg(F.sum(F.col("num_points") * F.col("x")).alias("w")))
-        write_batch(lengths, state, "lengths", batch_id)
-        write_batch(sums, state, "sums", batch_id)
-
-    run_stream(spark, source, handle, state)
-    lengths = read_output(spark, state, "lengths",
-                          "model_id bigint, cluster_id int, len int, freq bigint, n bigint, "
-                          "rows bigint")
-    sums = read_output(spark, state, "sums",
-                       "model_id bigint, cluster_id int, len int, j int, w double")
-    per_len = lengths.groupBy("model_id", "cluster_id", "len").agg(
-        F.sum("freq").alias("freq"), F.sum("n").alias("n"), F.sum("rows").alias("rows"))
-    mode = per_len.groupBy("model_id", "cluster_id").agg(
-        F.max_by("len", F.struct(F.col("freq"), -F.col("len"))).alias("len"))
-    chosen = per_len.join(mode, ["model_id", "cluster_id", "len"]).filter(F.col("rows") > 0)
-    vec = (sums.groupBy("model_id", "cluster_id", "len", "j").agg(F.sum("w").alias("w"))
-           .groupBy("model_id", "cluster_id", "len")
-           .agg(F.array_sort(F.collect_list(F.struct("j", "w"))).alias("ws")))
-    return (chosen.join(vec, ["model_id", "cluster_id", "len"])
-            .select("model_id", "cluster_id", F.col("n").cast("bigint").alias("num_points"),
-                    F.transform("ws", lambda s: s["w"] / F.col("n")).alias("center"),
-                    F.col("rows").cast("bigint").alias("rows_merged")))
+    source = stream_table(spark, tables_dir, "cluster_summaries").select(
+        "summary_id", "model_id", "cluster_id", "num_points", "center", "emitted_at")
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows, state, "summaries", batch_id)
+
+    run_stream(spark, source, "summary_id", "emitted_at", handle, state)
+    return merge_summaries(read_standing(spark, state, "summaries", SUMMARY_SCHEMA, "summary_id")
+                           .filter("cluster_id >= 1")).select(
+        "model_id", "cluster_id", "num_points", "center", "rows_merged")
+
+
+GENERATION_SCHEMA = "hour timestamp, cluster_id int, weight double, center array<double>"
 
 
 def streaming_kmeans_decay(spark: SparkSession, tables_dir: str, model_id: int | None = None,
@@ -294,12 +246,10 @@ def streaming_kmeans_decay(spark: SparkSession, tables_dir: str, model_id: int |
     forgetting factor ``decay``: a cluster receiving m points with sum s gets
     ``w' = a w + m`` and ``c' = (a w c + s) / (a w + m)``, others ``w' = a w``.
 
-    Events are grouped by the UTC hour of their (first) arrival and hours run in
-    time order.  Each micro-batch closes the hours the stream has moved past
-    (one distributed assign-and-sum per hour holding this model's events; the
-    other hours only decay the weights) and saves the centres and weights of
-    every closed hour under ``generations/``; the still-open hour's events wait
-    in ``pending/`` and are processed by a later batch or at the end.
+    Events are grouped by the UTC hour of their (first) arrival and hours run in time
+    order, whatever the order in which files hold them.  Centres and weights after every
+    hour are saved under ``generations/``.  A later run goes on from the last hour before
+    the first one that new or corrected events belong to.
     """
     req = resolve_model(spark, tables_dir, model_id)
     lines = read_table(spark, tables_dir, "centroid_lines")
@@ -308,111 +258,68 @@ def streaming_kmeans_decay(spark: SparkSession, tables_dir: str, model_id: int |
         raise ValueError(f"model {req.model_id} has no complete generation")
     start = load_generation(spark, lines, req.model_id, start_gen)
     state = new_state_dir(spark, "streaming_kmeans_decay", state_dir)
-    cur: dict = {}
-    gen_schema = "hour timestamp, cluster_id int, weight double, center array<double>"
-
-    def restore(before: int | None = None) -> None:
-        """Centres and weights after the last hour that batches before ``before`` closed.
-        What a replayed batch saved at its first attempt doesn't count."""
-        cur.update(centres=start, weights=[float(n) for n in start.counts])
-        saved = read_output(spark, state, "generations", gen_schema + ", batch int", keep_batch=True)
-        if before is not None:
-            saved = saved.filter(F.col("batch") < before)
-        last_hour = saved.agg(F.max("hour")).first()[0]
-        if last_hour is not None:
-            rows = {r.cluster_id: r for r in saved.filter(F.col("hour") == F.lit(last_hour))
-                    .collect()}
-            cur.update(weights=[float(rows[i].weight) for i in start.ids],
-                       centres=Centres(start.ids, start.counts,
-                                       tuple(tuple(rows[i].center) for i in start.ids)))
-
-    def distributed_hour(events: DataFrame, h) -> None:
-        c: Centres = cur["centres"]
-        lab = label_points(events.filter(F.col("hour") == F.lit(h)).select("features"),
-                           c, distance_col=None)
-        got = {r.cluster_id: r for r in
-               vector_sums(lab, ["cluster_id"], "features", rows_as="m").collect()}
-        counts = np.array([got[i].m if i in got else 0 for i in c.ids], dtype=float)
-        sums = np.array([list(got[i].sums) if i in got else [0.0] * c.dim for i in c.ids],
-                        dtype=float)
-        new_c, new_w = apply_hour(np.array(c.centers), np.array(cur["weights"]), decay,
-                                  counts, sums)
-        cur["centres"] = Centres(c.ids, c.counts, tuple(tuple(v) for v in new_c.tolist()))
-        cur["weights"] = new_w.tolist()
-
-    def advance(events: DataFrame, hours: list) -> list[tuple]:
-        """Run the given hours in order; returns the generation rows."""
-        out = []
-        counts = {r.hour: r.n for r in events.groupBy("hour").agg(
-            F.count(F.lit(1)).alias("n")).collect()}
-        for kind, chunk in plan_chunks(hours, counts, chunk_points):
-            if kind == "distributed":
-                distributed_hour(events, chunk[0])
-                c = cur["centres"]
-                out += [(chunk[0], i, wi, list(ci))
-                        for i, wi, ci in zip(c.ids, cur["weights"], c.centers)]
-                continue
-            c = cur["centres"]
-            ids, centers, weights = list(c.ids), [list(v) for v in c.centers], cur["weights"]
-
-            def run(pdf, chunk=chunk, ids=ids, centers=centers, weights=weights):
-                return run_hours_local(pdf, chunk, ids, centers, weights, decay)
-
-            with_events = [h for h in chunk if counts.get(h)]
-            part = events.filter(F.col("hour").isin(with_events)) if with_events \
-                else events.limit(0)
-            # One task per chunk: the planner bounds it to chunk_points points.
-            rows = (part.select(F.lit(0).alias("_chunk"), "hour", "features")
-                    .groupBy("_chunk").applyInPandas(lambda pdf: run(pdf), gen_schema)
-                    .collect())
-            if not rows:
-                rows = [r for r in spark.createDataFrame(
-                    run_hours_local(pd.DataFrame({"hour": [], "features": []}), chunk, ids,
-                                    centers, weights, decay), gen_schema).collect()]
-            last = max(r.hour for r in rows)
-            final = {r.cluster_id: r for r in rows if r.hour == last}
-            cur["centres"] = Centres(c.ids, c.counts, tuple(tuple(final[i].center)
-                                                            for i in c.ids))
-            cur["weights"] = [float(final[i].weight) for i in c.ids]
-            out += [(r.hour, r.cluster_id, r.weight, list(r.center)) for r in rows]
-        return out
-
-    pending_schema = "hour timestamp, model_id bigint, features array<double>"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not cur:
-            restore(before=batch_id)
-        new = first_arrivals(batch, batch_id, state, "event_id", "arrival_time", spark)
-        hourly = new.select(utc_hour_start("arrival_time").alias("hour"), "model_id",
-                            "features")
-        pending = read_output(spark, state, "pending", pending_schema)
-        pending = pending.filter(F.col("batch_of") == batch_id - 1).drop("batch_of") \
-            if "batch_of" in pending.columns else pending.limit(0)
-        allev = hourly.unionByName(pending)
-        with persisted(allev) as ev:
-            hours = sorted(r.hour for r in ev.select("hour").distinct().collect())
-            closed, still_open = hours[:-1], hours[-1:]
-            mine = ev.filter(F.col("model_id") == F.lit(req.model_id))
-            rows = advance(mine, closed)
-            write_batch(spark.createDataFrame(rows, gen_schema), state, "generations", batch_id)
-            write_batch(ev.filter(F.col("hour").isin(still_open))
-                        .withColumn("batch_of", F.lit(batch_id)),
-                        state, "pending", batch_id)
-
-    run_stream(spark, _events_stream(spark, tables_dir), handle, state)
-    if not cur:  # nothing new arrived
-        restore()
-    pending = read_output(spark, state, "pending", pending_schema + ", batch_of int")
-    last_batch = pending.agg(F.max("batch_of")).first()[0]
-    if last_batch is not None:
-        rest = pending.filter(F.col("batch_of") == last_batch)
-        with persisted(rest) as ev:
+    schema = "event_id bigint, hour timestamp, mine boolean, features array<double>"
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        mine = F.coalesce(F.col("model_id") == F.lit(req.model_id), F.lit(False))
+        write_batch(rows.select("event_id", utc_hour_start("arrival_time").alias("hour"), mine.alias("mine"),
+                                F.when(mine, F.col("features")).alias("features")), state, "hours", batch_id)
+
+    run_stream(spark, _events_stream(spark, tables_dir), "event_id", "arrival_time", handle, state)
+    saved = read_output(spark, state, "generations", f"{GENERATION_SCHEMA}, batch int", keep_batch=True)
+    runs = sorted(map(tuple, saved.groupBy("batch").agg(F.min("hour")).collect()), reverse=True)
+    done = runs[0][0] if runs else -1
+    fresh = (read_output(spark, state, "hours", f"{schema}, batch int", keep_batch=True)
+             .filter(F.col("batch") > done).agg(F.min("hour"), F.max("batch")).first())
+    limit, rows = fresh[0], []
+    for batch, first in runs:  # a run's hours replace those that earlier ones saved from there on
+        if limit is None or first < limit:
+            mine = saved.filter(F.col("batch") == batch)
+            last = (mine if limit is None else mine.filter(F.col("hour") < F.lit(limit))).agg(F.max("hour")).first()[0]
+            rows = mine.filter(F.col("hour") == F.lit(last)).collect()
+            break
+    by_id = {r.cluster_id: r for r in rows}
+    centres = start if not rows else Centres(start.ids, start.counts, tuple(tuple(by_id[i].center) for i in start.ids))
+    weights = [float(by_id[i].weight) if rows else float(n) for i, n in zip(start.ids, start.counts, strict=True)]
+    if limit is not None:
+        events = read_standing(spark, state, "hours", schema, "event_id").filter(F.col("hour") >= F.lit(limit))
+        with persisted(events) as ev:
             hours = sorted(r.hour for r in ev.select("hour").distinct().collect())
-            rows = advance(ev.filter(F.col("model_id") == F.lit(req.model_id)), hours)
-            # The hour that is still open: saved apart, as later events may change it.
-            spark.createDataFrame(rows, gen_schema).write.mode("overwrite").parquet(
-                f"{state}/open_hour")
-    c = cur["centres"]
+            rows, centres, weights = _run_hours(spark, ev.filter("mine"), hours, centres, weights, decay, chunk_points)
+        write_batch(spark.createDataFrame(rows, GENERATION_SCHEMA), state, "generations", fresh[1])
     return spark.createDataFrame(
-        [(i, float(w), list(v)) for i, w, v in zip(c.ids, cur["weights"], c.centers)],
+        [(i, float(w), list(v)) for i, w, v in zip(centres.ids, weights, centres.centers)],
         "cluster_id int, weight double, center array<double>")
+
+
+def _run_hours(spark: SparkSession, events: DataFrame, hours: list, c: Centres, weights: list[float],
+               decay: float, chunk_points: int) -> tuple[list[tuple], Centres, list[float]]:
+    """Run ``hours`` in order from the given centres and weights.  Returns the centres and
+    weights after every hour as rows, and those after the last."""
+    out = []
+    counts = {r.hour: r.n for r in events.groupBy("hour").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for kind, chunk in plan_chunks(hours, counts, chunk_points):
+        part = events.filter(F.col("hour").isin([h for h in chunk if counts.get(h)]))
+        if kind == "distributed":
+            got = {r.cluster_id: r for r in vector_sums(
+                label_points(part.select("features"), c, distance_col=None),
+                ["cluster_id"], "features", rows_as="m").collect()}
+            m = np.array([got[i].m if i in got else 0 for i in c.ids], dtype=float)
+            sums = np.array([list(got[i].sums) if i in got else [0.0] * c.dim for i in c.ids], dtype=float)
+            moved, changed = apply_hour(np.array(c.centers), np.array(weights), decay, m, sums)
+            rows = [(chunk[0], i, w, v) for i, w, v in zip(c.ids, changed.tolist(), moved.tolist(), strict=True)]
+        else:
+            run = partial(run_hours_local, hours=chunk, ids=list(c.ids), centers=[list(v) for v in c.centers],
+                          weights=weights, decay=decay)
+            if any(counts.get(h) for h in chunk):
+                # One task per chunk: the planner bounds it to chunk_points points.
+                rows = (part.select(F.lit(0).alias("_chunk"), "hour", "features")
+                        .groupBy("_chunk").applyInPandas(lambda pdf: run(pdf), GENERATION_SCHEMA).collect())
+            else:
+                rows = run(pd.DataFrame({"hour": [], "features": []})).itertuples(index=False)
+            rows = [(r.hour, int(r.cluster_id), float(r.weight), list(r.center)) for r in rows]
+        last = {r[1]: r for r in rows if r[0] == chunk[-1]}
+        c = Centres(c.ids, c.counts, tuple(tuple(last[i][3]) for i in c.ids))
+        weights = [last[i][2] for i in c.ids]
+        out += rows
+    return out, c, weights

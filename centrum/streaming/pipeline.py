@@ -1,18 +1,21 @@
 """Micro-batch plumbing shared by the streaming jobs.
 
-Every job reads a table as a file stream and handles each micro-batch with
-``foreachBatch``.  State lives in Parquet folders under one state directory on
-shared storage (by default below ``spark.checkpoint.dir``):
-
-* ``checkpoint/``       - Spark's own source offsets and commit log.
-* ``seen/batch=<n>/``   - the first arrival of every key first seen in batch n, and
-  earlier copies of known keys where the job can amend its output (``amends``).
-* ``<output>/batch=<n>/`` - each job's per-batch output or partial aggregate.
-
-Each batch overwrites only its own ``batch=<n>`` folders, so a batch that is
-replayed after a failure rewrites the same rows: a restart neither loses nor
-repeats anything.  Partial aggregates are sums, counts and maxima, which merge
-associatively when the final result is read.
+A table is read as a file stream in which copies of a row may be re-sent, in any order.
+``run_stream`` keeps the earliest copy of every key in Spark's keyed streaming state, and
+hands each micro-batch only the rows that are now the earliest: new keys, and corrections
+where an earlier copy was read after a later one.  No batch reads what earlier ones wrote.
+
+Everything else lies in Parquet folders under one state directory on shared storage (by
+default below ``spark.checkpoint.dir``):
+
+* ``checkpoint/``         - Spark's offsets, commit log and keyed state.
+* ``amended/batch=<n>/``  - the keys that batch n corrected.
+* ``<output>/batch=<n>/`` - each job's rows of that batch.
+
+A replayed batch rewrites only its own folders with the same rows, so a restart neither loses
+nor repeats anything.  ``read_standing`` reads an output without the rows that were corrected
+later; results that combine rows are computed from it, so they equal those of a batch job over
+the same table whatever the order of its files.
 """
 
 from __future__ import annotations
@@ -26,14 +29,18 @@ from centrum.operators.kmeans import persisted
 from centrum.session import scratch_path
 
 
+# Files that one micro-batch reads at most.
+FILES_PER_BATCH = 256
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Read a table (a Parquet file or a folder of them) as a file stream."""
     base = tables_dir.rstrip("/")
     schema = spark.read.parquet(f"{base}/{name}.parquet").schema
     # A glob lets the file source accept a single file as well as a folder.
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
             .option("basePath", base)
             .parquet(f"{base}/{name}.parque[t]"))
 
@@ -48,12 +55,10 @@ def write_batch(df: DataFrame, state_dir: str, output: str, batch_id: int) -> No
 
 
 def read_output(spark: SparkSession, state_dir: str, output: str, schema: str,
-                keep_batch: bool = False, as_given: bool = False) -> DataFrame:
-    """All batches of one output (empty, with ``schema``, before the first).  With
-    ``as_given``, columns of ``schema`` that some batches lack are null there."""
+                keep_batch: bool = False) -> DataFrame:
+    """All batches of one output (empty, with ``schema``, before the first)."""
     try:
-        reader = spark.read.schema(schema) if as_given else spark.read
-        rows = reader.parquet(f"{state_dir}/{output}")
+        rows = spark.read.parquet(f"{state_dir}/{output}")
         return rows if keep_batch else rows.drop("batch")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) \
@@ -62,61 +67,42 @@ def read_output(spark: SparkSession, state_dir: str, output: str, schema: str,
         raise
 
 
-def first_arrivals(batch: DataFrame, batch_id: int, state_dir: str, key: str,
-                   order: str, spark: SparkSession, output: str = "seen",
-                   broadcast_rows: int = 1_000_000, amend: bool = False) -> DataFrame:
-    """Rows of this batch whose key was never seen before, one per key: the row
-    with the smallest ``order`` (copies share it).  Records them as seen.
-    With ``amend``, rows that precede all copies of earlier batches are returned too;
-    the output is then to be read by ``read_standing``, where they replace those.
-
-    The seen table only ever streams past a broadcast of this batch's keys
-    (when the batch holds at most ``broadcast_rows`` keys), so it is scanned,
-    key and order only, but never shuffled; the few keys found are then removed
-    from the batch.  Only batches before this one count, so a replay gives the
-    same answer.
-    """
-    cols = batch.columns
-    earliest = (batch.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order)).alias("_r"))
-                .select("_r.*"))
-    with persisted(earliest) as fresh:
-        try:
-            seen = spark.read.parquet(f"{state_dir}/{output}").filter(
-                F.col("batch") < F.lit(batch_id)).select(key, F.col(order).alias("_before"))
-            keys = fresh.select(key)
-            if fresh.count() <= broadcast_rows:
-                keys = F.broadcast(keys)
-            known = (seen.join(keys, key, "left_semi").groupBy(key)
-                     .agg(F.min("_before").alias("_before"), F.lit(True).alias("amends")))
-            fresh = (fresh.join(known, key, "left")
-                     .filter(F.col("amends").isNull() | (F.lit(amend) & (F.col(order) < F.col("_before"))))
-                     .select(*cols, F.coalesce("amends", F.lit(False)).alias("amends")))
-        except Exception as exc:
-            if not ("PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
-                    or "UNABLE_TO_INFER_SCHEMA" in str(exc)):
-                raise
-        write_batch(fresh, state_dir, output, batch_id)
-    return spark.read.parquet(batch_folder(state_dir, output, batch_id)).select(*cols)
+def earliest_copies(source: DataFrame, key: str, order: str) -> DataFrame:
+    """A stream of the rows that became the earliest of their key (by ``order``), with
+    ``amends``: whether another copy stood before.  For output mode ``update``."""
+    now = F.current_timestamp()  # one value for a whole micro-batch, also when it is replayed
+    read = source.withColumn("_read", now)
+    state = read.groupBy(key).agg(F.min_by(F.struct(*read.columns), order).alias("_row"),
+                                  F.min("_read").alias("_from"), F.max("_read").alias("_to"))
+    return (state.filter(F.col("_row._read") == now)
+            .select(*(F.col(f"_row.{c}").alias(c) for c in source.columns),
+                    ((F.col("_from") != now) | (F.col("_to") != now)).alias("amends")))
 
 
 def read_standing(spark: SparkSession, state_dir: str, output: str, schema: str,
                   key: str) -> DataFrame:
     """All batches of one output, without rows that a later batch amended."""
     rows = read_output(spark, state_dir, output, f"{schema}, batch int", keep_batch=True)
-    amended = (read_output(spark, state_dir, "seen", f"{key} bigint, amends boolean, batch int",
-                           keep_batch=True, as_given=True)
-               .filter("amends").groupBy(key).agg(F.max("batch").alias("_since")))
+    amended = (read_output(spark, state_dir, "amended", f"{key} bigint, batch int", keep_batch=True)
+               .groupBy(key).agg(F.max("batch").alias("_since")))
     return (rows.join(amended, key, "left")
             .filter(F.col("_since").isNull() | (F.col("batch") >= F.col("_since")))
             .drop("batch", "_since"))
 
 
-def run_stream(spark: SparkSession, source: DataFrame,
+def run_stream(spark: SparkSession, source: DataFrame, key: str, order: str,
                handle: Callable[[DataFrame, int], None], state_dir: str) -> None:
     """Process everything the source holds now, batch by batch, then stop.
-    Re-running with the same ``state_dir`` resumes after the last committed
-    batch."""
-    query = (source.writeStream.foreachBatch(handle)
+
+    ``handle`` gets each batch's rows that are now the earliest of their key.  Re-running
+    with the same ``state_dir`` resumes after the last committed batch.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch) as rows:
+            write_batch(rows.filter("amends").select(key), state_dir, "amended", batch_id)
+            handle(rows.drop("amends"), batch_id)
+
+    query = (earliest_copies(source, key, order).writeStream.outputMode("update").foreachBatch(each)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

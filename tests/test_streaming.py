@@ -1,13 +1,18 @@
 """Stream jobs against their batch counterparts, and restarts that resume."""
 
 import math
+import os
+import shutil
+import tempfile
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from centrum.plans.common import unique_events
 from centrum.plans.summaries import merge_cluster_summaries, observe_points_running_mean
 from centrum.sources.tables import read_table
-from centrum.streaming import jobs
+from centrum.streaming import jobs, pipeline
 
 
 def rows(df, key):
@@ -123,12 +128,10 @@ def test_decay_matches_brute_force(spark, small, scratch):
                    for x, y in zip(got[i].center, want_c[k]))
 
 
-def test_dedupe_across_micro_batches(spark, small, scratch):
+def test_dedupe_across_micro_batches(spark, small, scratch, monkeypatch):
     """The stream split into files in arrival order, one micro-batch each:
     re-sent copies in later batches must not pass."""
-    import os
-    import time
-
+    monkeypatch.setattr(pipeline, "FILES_PER_BATCH", 1)
     events = read_table(spark, small, "point_stream").orderBy("arrival_time").toPandas()
     folder = f"{scratch}/tables/point_stream.parquet"
     os.makedirs(folder)
@@ -144,35 +147,51 @@ def test_dedupe_across_micro_batches(spark, small, scratch):
         stamp = time.time() - 100 + i
         os.utime(path, (stamp, stamp))
     got = jobs.stream_dedupe_events(spark, f"{scratch}/tables", state_dir=f"{scratch}/state")
-    assert len(os.listdir(f"{scratch}/state/seen")) >= parts
+    assert len(os.listdir(f"{scratch}/state/events")) >= parts
     want = unique_events(read_table(spark, small, "point_stream"))
     assert_same(rows(got, ["event_id"]), rows(want, ["event_id"]))
 
 
-def test_earlier_copies_in_later_files_replace_later_ones(spark, small, scratch):
-    """Files that come latest arrivals first: each event still counts as its first arrival."""
-    import os
-    import shutil
-    import time
-
-    tables = f"{scratch}/tables"
-    shutil.copytree(small, tables, ignore=shutil.ignore_patterns("point_stream.parquet"))
+@pytest.fixture(scope="module")
+def shuffled(spark, small):
+    """The tables with the stream in two files, the latest arrivals first, some of them
+    copies of events in the second file; and a function that adds the second file."""
+    tables = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/tables"
+    os.makedirs(f"{tables}/point_stream.parquet")
+    for name in os.listdir(small):
+        if name != "point_stream.parquet":
+            os.symlink(f"{small}/{name}", f"{tables}/{name}")
     source = read_table(spark, small, "point_stream")
     middle = source.agg(F.percentile_approx(F.unix_micros("arrival_time"), 0.5)).first()[0]
     late = F.unix_micros("arrival_time") > middle
-    os.makedirs(f"{tables}/point_stream.parquet")
-    resent = source.filter(~late).limit(20).withColumn(
-        "arrival_time", F.col("arrival_time") + F.expr("interval 400 days"))
-    for i, part in enumerate([source.filter(late).unionByName(resent), source.filter(~late)]):
-        part.coalesce(1).write.parquet(f"{scratch}/part-{i}")
-        name = next(f for f in os.listdir(f"{scratch}/part-{i}") if f.endswith(".parquet"))
-        path = shutil.copy(f"{scratch}/part-{i}/{name}", f"{tables}/point_stream.parquet/part-{i}.parquet")
-        os.utime(path, (time.time() - 100 + i,) * 2)
-    want = rows(unique_events(source), ["event_id"])
-    got = jobs.stream_dedupe_events(spark, tables, state_dir=f"{scratch}/dedupe")
-    assert got.count() == len(want)
-    assert_same(rows(got, ["event_id"]), want)
-    labelled = jobs.stream_label_points(spark, tables, state_dir=f"{scratch}/label").collect()
-    dead = jobs.stream_dead_letters(spark, tables, state_dir=f"{scratch}/label").collect()
-    assert len(labelled) + sum(r.events for r in dead) == len(want)
-    assert all(r.arrival_time == want[r.event_id,]["arrival_time"] for r in labelled)
+    resent = source.filter(~late).orderBy("event_id").limit(40).withColumn(
+        "arrival_time", F.col("arrival_time") + F.expr("interval 30 days"))
+
+    def add(part, number):
+        folder = f"{tables}-{number}"
+        part.coalesce(1).write.parquet(folder)
+        name = next(f for f in os.listdir(folder) if f.endswith(".parquet"))
+        path = shutil.copy(f"{folder}/{name}", f"{tables}/point_stream.parquet/part-{number}.parquet")
+        os.utime(path, (time.time() - 100 + number,) * 2)
+
+    add(source.filter(late).unionByName(resent), 0)
+    return tables, lambda: add(source.filter(~late), 1)
+
+
+STREAM_JOBS = {
+    jobs.stream_dedupe_events: ["event_id"], jobs.stream_label_points: ["event_id"],
+    jobs.stream_dead_letters: ["model_id", "reason"], jobs.stream_late_rows_report: ["producer", "day"],
+    jobs.stream_windowed_cluster_counts: ["model_id", "window_start", "cluster_id"],
+    jobs.stream_observe_points: ["model_id", "cluster_id"], jobs.streaming_kmeans_decay: ["cluster_id"]}
+
+
+def test_the_order_of_files_changes_no_result(spark, small, shuffled, scratch):
+    """Every job runs on the later arrivals, then resumes when the earlier ones come: the
+    result is that of the table in its own order."""
+    tables, add_rest = shuffled
+    for job in STREAM_JOBS:
+        job(spark, tables, state_dir=f"{scratch}/{job.__name__}").count()
+    add_rest()
+    for job, key in STREAM_JOBS.items():
+        got = rows(job(spark, tables, state_dir=f"{scratch}/{job.__name__}"), key)
+        assert_same(got, rows(job(spark, small), key))
