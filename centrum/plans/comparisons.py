@@ -10,6 +10,8 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,15 @@ def _by_dataset(models: DataFrame) -> DataFrame:
         "model_id", F.lit("euclidean").alias("distance"), "centres")).alias("models")))
 
 
+def cluster_spreads(members: DataFrame) -> DataFrame:
+    """Per cluster of ``members`` (``model_id, cluster_id, features``): ``num_points``,
+    ``center``, their mean, and ``spread``, their summed squared distances to it."""
+    means = small_table(cluster_sums(members, MEMBER))
+    spread = (members.join(means, MEMBER).groupBy(*MEMBER)
+              .agg(F.sum(squared_euclidean(F.col("features"), F.col("center"))).alias("spread")))
+    return means.join(spread, MEMBER)
+
+
 def silhouettes(members: DataFrame) -> DataFrame:
     """Per ``model_id``: ``clusters``, ``points`` and ``silhouette``, the mean of
     ``(b - a) / max(a, b)`` over all members (``model_id, cluster_id, features``).
@@ -47,10 +58,7 @@ def silhouettes(members: DataFrame) -> DataFrame:
     distances from x to n points of mean m sum to ``n |x - m|^2`` plus their summed squared
     distances to m.  An only member counts as 0, and a model with one cluster gives null.
     """
-    means = small_table(cluster_sums(members, MEMBER))
-    spread = (members.join(means, MEMBER).groupBy(*MEMBER)
-              .agg(F.sum(squared_euclidean(F.col("features"), F.col("center"))).alias("spread")))
-    clusters = small_table(means.join(spread, MEMBER).groupBy("model_id").agg(
+    clusters = small_table(cluster_spreads(members).groupBy("model_id").agg(
         F.collect_list(F.struct("cluster_id", "num_points", "center", "spread")).alias("clusters")))
     # To each cluster: its summed squared distances from the point. One generated column,
     # so that they are computed once.
@@ -83,6 +91,48 @@ def silhouette_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("points", F.lit(0)).cast("bigint").alias("points"), "silhouette"))
 
 
+def merge_order(model_id: int, clusters: pd.DataFrame) -> pd.DataFrame:
+    """Merge one model's clusters, given as in ``cluster_spreads``, two at a time.
+
+    A union of n and m points whose means lie d apart adds ``n m / (n + m) d^2`` to the
+    summed squared error; the cheapest comes first (ties: the lowest ids), and keeps the
+    lower id.  The work depends on the number of clusters, not on that of points.
+    """
+    clusters = clusters.sort_values("cluster_id")
+    ids, n = clusters.cluster_id.to_numpy(), clusters.num_points.to_numpy().astype(float)
+    means, sse = np.array(clusters.center.tolist(), float), math.fsum(clusters.spread)
+
+    def added(i: int) -> np.ndarray:
+        return n[i] * n / (n[i] + n) * ((means - means[i]) ** 2).sum(1)
+
+    costs = np.array([np.where(np.arange(len(ids)) > i, added(i), np.inf) for i in range(len(ids))])
+    rows = []
+    for left in range(len(ids) - 1, 0, -1):
+        a, b = np.unravel_index(costs.argmin(), costs.shape)
+        sse += costs[a, b]
+        means[a] = (n[a] * means[a] + n[b] * means[b]) / (n[a] + n[b])
+        n[a] += n[b]
+        costs[b], costs[:, b] = np.inf, np.inf
+        # Only unions with the new cluster changed; those of merged ones stay out.
+        new = added(a)
+        costs[a] = np.where(np.isfinite(costs[a]), new, np.inf)
+        costs[:, a] = np.where(np.isfinite(costs[:, a]), new, np.inf)
+        rows.append((model_id, left, ids[a], ids[b], int(n[a]), sse))
+    return pd.DataFrame(rows, columns=["model_id", "clusters_left", "kept_id", "merged_id", "points", "sse"])
+
+
+def cluster_merge_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every finished model's clusters two at a time down to one, cheapest first, to
+    judge smaller cluster counts without fitting again."""
+    models = final_model_table(spark, tables_dir)
+    labelled = label_by_key(_stored_points(spark, tables_dir), _by_dataset(models), "dataset")
+    with persisted(labelled.select(*MEMBER, "features")) as members:
+        clusters = small_table(cluster_spreads(members))
+    return clusters.groupBy("model_id").applyInPandas(
+        lambda key, rows: merge_order(key[0], rows),
+        "model_id bigint, clusters_left int, kept_id int, merged_id int, points bigint, sse double")
+
+
 def agreement(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """Per group of ``keys``: the number of ``points`` and the adjusted Rand index of two
     labellings, from ``n`` points for each pair of labels (``label_a, label_b``).

@@ -5,6 +5,8 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,3 +163,38 @@ def test_replayed_runs(spark, small, scratch):
     unchecked = {(r.model_id, r.generation): r.reason for r in spark.read.parquet(f"{scratch}/audit/unchecked").collect()}
     assert unchecked == {(chosen[0], 3): "no_centres", (chosen[1], 3): "no_centres"} | {
         (chosen[2], g): "other_distance" for g in (1, 2, 3)}
+
+
+def test_merge_trees_of_saved_models(spark, small, labelled):
+    """Every union is the one that raises the error least, measured on the points."""
+    def error(points):
+        return float(((points - points.mean(0)) ** 2).sum())
+
+    trees = defaultdict(list)
+    for r in comparisons.cluster_merge_tree(spark, small).collect():
+        trees[r.model_id].append(r)
+    checked = 0
+    for model, points in labelled.values():
+        groups = defaultdict(list)
+        for vector, label in points.values():
+            if label is not None:
+                groups[label].append(vector)
+        tree = sorted(trees[model.model_id], key=lambda r: -r.clusters_left)
+        assert [r.clusters_left for r in tree] == list(range(len(groups) - 1, 0, -1))
+        groups = {i: np.array(v, float) for i, v in groups.items()}
+        for r in tree:
+            added = {(a, b): error(np.vstack([groups[a], groups[b]])) - error(groups[a]) - error(groups[b])
+                     for a, b in combinations(sorted(groups), 2)}
+            assert added[r.kept_id, r.merged_id] == pytest.approx(min(added.values()), rel=1e-6, abs=1e-6)
+            groups[r.kept_id] = np.vstack([groups[r.kept_id], groups.pop(r.merged_id)])
+            assert r.points == len(groups[r.kept_id])
+            assert r.sse == pytest.approx(sum(map(error, groups.values())), rel=1e-9, abs=1e-6)
+            checked += 1
+    assert checked
+
+
+def test_equal_unions_go_to_the_lowest_ids():
+    clusters = pd.DataFrame({"cluster_id": [7, 2, 4, 9], "num_points": [1, 1, 1, 1],
+                             "center": [[3.0], [0.0], [1.0], [2.0]], "spread": [0.0] * 4})
+    rows = comparisons.merge_order(5, clusters)
+    assert rows[["clusters_left", "kept_id", "merged_id"]].values.tolist() == [[3, 2, 4], [2, 7, 9], [1, 2, 7]]
