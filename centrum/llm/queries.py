@@ -107,7 +107,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, tables_dir: str, folder: str | None = None,
                    least_bytes: int = 0) -> DataFrame:
-    """Archive every page and read the archives back.
+    """Archive every page and read the archives back, comparing every stored payload with
+    its digest and length.
 
     Pages with equal payloads of at least ``least_bytes`` are stored once, as a response of
     the largest page id; the others revisit it.  ``folder`` must be new; by default it is
@@ -133,7 +134,7 @@ def archived_pages(spark: SparkSession, tables_dir: str, folder: str | None = No
     def page(column: str) -> Column:
         return F.expr(f"try_cast(substring({column}, 10) as bigint)")
 
-    return warc.read_archives(spark, folder, payloads=False).select(
+    return warc.read_archives(spark, folder, payloads=False, check=True).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"))
 

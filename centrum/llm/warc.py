@@ -45,6 +45,7 @@ _HEADERS = {"WARC-Record-ID": "record_id", "WARC-Type": "record_type",
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ENDING = ".warc.gz"
 _BATCH_BYTES = 4 << 20
+_CHUNK = 1 << 16
 
 
 def digest(payload: bytes) -> str:
@@ -107,27 +108,73 @@ def _member_size(head: bytes) -> int | None:
     return None
 
 
-def records(file, wanted, payloads: bool = True) -> Iterator[dict]:
-    """The records of one archive whose header columns satisfy ``wanted``."""
-    data, chunk = b"", 1 << 16
+class _Member:
+    """One record's gzip member, unpacked piece by piece so that no byte is moved twice."""
 
-    def more() -> bool:
-        nonlocal data
-        new = file.read(chunk)
-        data += new
-        return bool(new)
-
-    while data or more():
-        while len(data) < 24 and more():
+    def __init__(self, file, data: bytes) -> None:
+        self.file, self.data = file, data  # what was read and not unpacked yet
+        self.seen = len(data)              # bytes read since the member's start
+        while len(self.data) < 24 and self._read():
             pass
-        size = _member_size(data)
-        unpacker, head, taken = zlib.decompressobj(31), b"", 0
-        while b"\r\n\r\n" not in head:  # headers first
-            if taken == len(data) and not more():
-                return
-            head += unpacker.decompress(data[taken:], 1 << 12)
-            taken = len(data) - len(unpacker.unconsumed_tail)
-        text, _, start = head.partition(b"\r\n\r\n")
+        self.size = _member_size(self.data)
+        self.unpacker = zlib.decompressobj(31)
+
+    def _read(self) -> int:
+        new = self.file.read(_CHUNK)
+        self.data += new
+        self.seen += len(new)
+        return len(new)
+
+    def unpack(self, most: int = 1 << 20) -> bytes:
+        """The next bytes of the record; none at its end."""
+        part = b""
+        while not part and not self.unpacker.eof:
+            if not self.data and not self._read():
+                raise EOFError("the archive ends within a record")
+            part = self.unpacker.decompress(self.data, most)
+            self.data = self.unpacker.unconsumed_tail or self.unpacker.unused_data
+        return part
+
+    def head(self, start: bytes = b"") -> tuple[bytes, bytes]:
+        """What comes before the next blank line, and the bytes unpacked beyond it."""
+        while b"\r\n\r\n" not in start and (part := self.unpack(1 << 12)):
+            start += part
+        text, _, rest = start.partition(b"\r\n\r\n")
+        return text, rest
+
+    def body(self, start: bytes, length: int) -> bytes:
+        """``length`` bytes from ``start`` on.  Unpacks to the end, where zlib compares checksums."""
+        parts = [start]
+        while part := self.unpack():
+            parts.append(part)
+        return b"".join(parts)[:length]
+
+    def skip(self) -> bytes:
+        """Pass over the rest; return what was read of the next member."""
+        if self.size is None:  # only unpacking finds the end
+            while self.unpack():
+                pass
+        if self.unpacker.eof:
+            return self.data
+        left = self.size - self.seen
+        while left > 0:
+            new = self.file.read(min(left, _CHUNK))
+            if not new:
+                raise EOFError("the archive ends within a record")
+            left -= len(new)
+        return self.data[len(self.data) + left:] if left < 0 else b""
+
+
+def records(file, wanted, payloads: bool = True, check: bool = False) -> Iterator[dict]:
+    """The records of one archive whose header columns satisfy ``wanted``.
+
+    With ``check``, stored payloads are unpacked and compared with their SHA-1 digest and
+    stated length, even if they are left out of the rows.
+    """
+    data = file.read(_CHUNK)
+    while data:
+        member = _Member(file, data)
+        text, start = member.head()
         found = _headers(text)
         row = dict.fromkeys(_NAMES)
         for name, column in _HEADERS.items():
@@ -135,30 +182,20 @@ def records(file, wanted, payloads: bool = True) -> Iterator[dict]:
         for column in ("record_id", "refers_to"):
             row[column] = row[column] and row[column].strip("<>") or None
         row["payload_digest"] = row["payload_digest"] and row["payload_digest"].removeprefix("sha1:")
-        keep = wanted(row)
-        http, block = b"", [start]
-        if keep or size is None:  # unpack the rest; else skip it
-            while not unpacker.eof:
-                if taken == len(data) and not more():
-                    return
-                part = unpacker.decompress(data[taken:], 1 << 20)
-                taken = len(data) - len(unpacker.unconsumed_tail) - len(unpacker.unused_data)
-                if keep:
-                    block.append(part)
-            data = unpacker.unused_data
-        else:
-            while len(data) < size and more():
-                pass
-            data = data[size:]
-        if keep:
-            whole = b"".join(block)[:int(found.get("content-length", 0))]
+        if wanted(row):
+            length, told = int(found.get("content-length", 0)), None
             if found.get("content-type", "").startswith("application/http"):
-                http, _, whole = whole.partition(b"\r\n\r\n")
-            length = _headers(http).get("content-length")
-            row["payload_bytes"] = int(length) if length and length.isdigit() else len(whole)
-            if payloads and row["record_type"] != "revisit":
-                row["payload"] = whole
+                http, start = member.head(start)
+                length = max(length - len(http) - 4, 0)
+                told = _headers(http).get("content-length")
+            row["payload_bytes"] = int(told) if told and told.isdigit() else length
+            if (payloads or check) and row["record_type"] != "revisit":
+                payload = member.body(start, length)
+                if check and (digest(payload), len(payload)) != (row["payload_digest"], row["payload_bytes"]):
+                    raise ValueError(f"the payload of {row['record_id']} differs from its digest or length")
+                row["payload"] = payload if payloads else None
             yield row
+        data = member.skip() or file.read(_CHUNK)
 
 
 @dataclass
@@ -177,6 +214,7 @@ class _Reader(ds.DataSourceReader):
     def __init__(self, options: dict) -> None:
         self.uri = options["path"]
         self.payloads = str(options.get("payloads", "true")).lower() == "true"
+        self.check = str(options.get("check", "false")).lower() == "true"
         self.headers = {k: set(v) for k, v in json.loads(options.get("headers", "{}")).items()}
         self.starts = json.loads(options.get("starts", "{}"))
         if unknown := (self.headers.keys() | self.starts.keys()) - set(_HEADERS.values()):
@@ -199,7 +237,7 @@ class _Reader(ds.DataSourceReader):
         system, _ = fs.FileSystem.from_uri(self.uri)
         with system.open_input_stream(partition.path, compression=None) as file:
             rows, size = [], 0
-            for row in records(file, self._wanted, self.payloads):
+            for row in records(file, self._wanted, self.payloads, self.check):
                 rows.append(row)
                 size += len(row["payload"] or b"") + 200
                 if size > _BATCH_BYTES:
@@ -236,7 +274,7 @@ class _Writer(ds.DataSourceArrowWriter):
 
 class WarcSource(ds.DataSource):
     """Format ``warc``.  Options for reading: ``payloads=false`` leaves payloads out;
-    ``headers`` and ``starts`` are the conditions of ``read_archives`` in JSON."""
+    ``check=true`` compares stored payloads with their digests; ``headers`` and ``starts`` are the conditions of ``read_archives`` in JSON."""
 
     @classmethod
     def name(cls) -> str:
@@ -255,16 +293,19 @@ class WarcSource(ds.DataSource):
 
 
 def read_archives(spark: SparkSession, folder: str, headers: dict[str, list[str | None]] | None = None,
-                  starts: dict[str, str] | None = None, payloads: bool = True) -> DataFrame:
+                  starts: dict[str, str] | None = None, payloads: bool = True,
+                  check: bool = False) -> DataFrame:
     """The records of a folder's archives.
 
     ``headers`` names allowed values of header columns (``record_type``, ``record_id``,
     ``target_uri``, ``date``, ``payload_digest``, ``refers_to``), ``starts`` how a column has
-    to start.  Without ``payloads`` that column is null.
+    to start.  Without ``payloads`` that column is null, and payloads aren't unpacked.  With
+    ``check`` they are, and one that differs from its SHA-1 digest or length fails the read.
     """
     spark.dataSource.register(WarcSource)
     return (spark.read.format("warc").option("headers", json.dumps(headers or {}))
-            .option("starts", json.dumps(starts or {})).option("payloads", str(payloads).lower()).load(folder))
+            .option("starts", json.dumps(starts or {})).option("payloads", str(payloads).lower())
+            .option("check", str(check).lower()).load(folder))
 
 
 def write_archives(records: DataFrame, folder: str) -> None:

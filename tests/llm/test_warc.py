@@ -2,6 +2,8 @@
 
 import gzip
 import io
+import os
+import time
 import zlib
 
 import pytest
@@ -67,3 +69,42 @@ def test_unwanted_payloads_are_not_unpacked():
     except zlib.error:
         return
     raise AssertionError("the damaged payload was not read")
+
+
+def test_payloads_are_compared_with_their_digests():
+    """Two made-up faults: a payload under another one's digest, and one shorter than stated."""
+    fine = warc.record({"record_id": "urn:1", "payload": b"ab" * 90_000})
+    other = warc.record({"record_id": "urn:2", "payload": b"x", "payload_digest": warc.digest(b"y")})
+    short = gzip.compress(gzip.decompress(fine).replace(b"Length: 180000", b"Length: 180001"))
+    every = lambda r: True
+    for payloads in (True, False):
+        assert len(list(warc.records(io.BytesIO(fine * 2), every, payloads, check=True))) == 2
+        for bad in (other, short):
+            with pytest.raises(ValueError, match="differs from its digest or length"):
+                list(warc.records(io.BytesIO(fine + bad), every, payloads, check=True))
+            assert len(list(warc.records(io.BytesIO(fine + bad), every, payloads))) == 2
+
+
+def test_payloads_left_out_are_not_unpacked():
+    bad = bytearray(warc.record({"payload": os.urandom(300_000)}))
+    bad[-8:-4] = b"\xff" * 4  # a wrong checksum, made up
+    archive = bytes(bad) + warc.record({"payload": b"abc"})
+    found = list(warc.records(io.BytesIO(archive), lambda r: True, payloads=False))
+    assert [(r["payload_bytes"], r["payload"]) for r in found] == [(300_000, None), (3, None)]
+
+
+def test_cut_archives_fail():
+    whole = warc.record({"payload": os.urandom(200_000)})
+    for payloads in (True, False):
+        with pytest.raises(EOFError):
+            list(warc.records(io.BytesIO(whole + whole[:-90_000]), lambda r: True, payloads))
+
+
+def test_time_grows_with_the_record():
+    def seconds(size: int) -> float:
+        archive = warc.record({"payload": os.urandom(size)})
+        start = time.process_time()
+        assert len(next(warc.records(io.BytesIO(archive), lambda r: True))["payload"]) == size
+        return time.process_time() - start
+
+    assert seconds(48 << 20) < 20 * max(min(seconds(8 << 20) for _ in range(3)), 0.02)
