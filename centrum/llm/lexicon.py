@@ -4,7 +4,8 @@ The terms form a trie.  A Levenshtein automaton for each term, run along the tri
 every (trie node, edits) pair that the letters read so far allow; the sets of pairs that
 can occur become the states of one table.  Matching a word then takes one look-up per
 byte, for all words at once.  A term that is a beginning matches as soon as the letters read
-so far do; later letters can only show that fewer edits were needed.
+so far do; later letters can only show that fewer edits were needed.  Usual words that only
+resemble a term can be named, and are no matches.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ class Matcher:
 
     def __init__(self, terms: list[Term]) -> None:
         self.terms = terms
+        self.usual: frozenset[bytes] = frozenset()  # words that are no misspelling of a term
         children: list[dict[int, int]] = [{}]
         ends: dict[int, int] = {}
         allowed = [0]
@@ -109,4 +111,8 @@ class Matcher:
             state[live] = self.table[state[live], letters[first[live] + i]]
         result = np.empty(len(order), np.int64)
         result[order] = state
+        if self.usual:
+            for i in np.flatnonzero(self.edits[result] > 0):
+                if data[starts[i]:ends[i]].tobytes() in self.usual:
+                    result[i] = 0
         return self.term[result], self.edits[result]

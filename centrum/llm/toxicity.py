@@ -1,8 +1,8 @@
 """Toxicity scores from a misspelling-tolerant lexicon and the context of its matches.
 
 The lexicon holds words, and beginnings of words, that are much more frequent in texts
-labelled toxic.  ``lexicon`` finds them in a text even when misspelled.  Each match is
-judged in its context: within quotation marks it is reported speech, amid other matches
+labelled toxic.  ``lexicon`` finds them in a text even when misspelled; words that harmless
+texts use, such as "lower" beside "loser", are no misspellings.  Each match is judged in its context: within quotation marks it is reported speech, amid other matches
 it is abuse.  A logistic model turns the counts of each kind into a score.
 
 Lexicon and model are learned from at most ``FIT_ROWS`` labelled texts of each label.
@@ -26,6 +26,7 @@ from centrum.llm.textbytes import Hasher, slices, view, words
 FIT_ROWS = 4_000
 # Log-likelihood ratio that a term needs; chance gives 25 about once in a million terms.
 EVIDENCE = 40.0
+USUAL_TEXTS = 2      # harmless texts that make a word usual
 NEAR_WORDS = 20      # to each side of a match
 QUOTE_BYTES = 300    # longest quotation
 
@@ -146,6 +147,33 @@ def learn_terms(texts: DataFrame) -> list[Term]:
     return terms
 
 
+def usual_words(texts: DataFrame, matcher: Matcher) -> frozenset[bytes]:
+    """Words that resemble a term but are words of their own: ``USUAL_TEXTS`` or more texts
+    with ``label`` 0 hold them, and no smaller share of these than of the others."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, offsets = view(batch.column("text"))
+            data = _LOWER[data]
+            starts, ends, first = _words(data, offsets)
+            hit = np.flatnonzero(matcher.match(data, starts, ends)[1] > 0)
+            owner = np.searchsorted(first, hit, side="right") - 1
+            pairs = {(i, data[a:b].tobytes()) for i, a, b in
+                     zip(owner.tolist(), starts[hit].tolist(), ends[hit].tolist(), strict=True)}
+            labels = batch.column("label").to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([word for _, word in pairs], pa.binary()),
+                 pa.array([labels[i] for i, _ in pairs], pa.int32())], names=["word", "label"])
+
+    totals = {r.label: r["count"] for r in texts.groupBy("label").count().collect()}
+    good, bad = F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)
+    found = (texts.mapInArrow(find, "word binary, label int").groupBy("word")
+             .agg(good.alias("good"), bad.alias("bad"))
+             .filter((F.col("good") >= USUAL_TEXTS)
+                     & (F.col("good") * totals.get(1, 0) >= F.col("bad") * totals.get(0, 0))))
+    return frozenset(bytes(r.word) for r in found.select("word").collect())
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     matcher: Matcher
@@ -182,6 +210,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
              .filter("text is not null").select("text", "label").checkpoint())
     terms = learn_terms(known)
     matcher = Matcher(terms)
+    matcher.usual = usual_words(known, matcher)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()

@@ -82,6 +82,24 @@ def test_misspelled_word_with_inflected_form(spark):
     assert edits[:5].tolist() == [0, 0, 1, 1, 1]
 
 
+def test_usual_words_are_no_misspellings(spark):
+    """Made-up texts: mild insults mark those labelled toxic, words one letter away the others."""
+    insults, usual = ["loser", "clown", "trash", "idiot", "moron"], ["lower", "crown", "crash", "idiom", "morning"]
+    rows = [(i, f"you {insults[i % 5]}{'s' if i % 3 else ''} there", 1) for i in range(0, 600)]
+    rows += [(1000 + i, f"the {usual[i % 5]} is over there", 0) for i in range(600)]
+    rows += [(2000, "what an idot", 0), (2001, "what an idot", 1)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, label int")
+    model = toxicity.train(docs, docs)
+    words = [*insults, "idot", "losr", *usual]
+    ends = np.cumsum([len(w) for w in words])
+    number, _ = model.matcher.match(np.frombuffer("".join(words).encode(), np.uint8),
+                                    ends - [len(w) for w in words], ends)
+    assert (number >= 0).tolist() == [True] * 7 + [False] * 5
+    asked = spark.createDataFrame([(1, "a crown in the morning"), (2, "an idot there")], "doc_id int, text string")
+    scores = {r.doc_id: r.toxicity for r in toxicity.score(asked, model).collect()}
+    assert scores[1] < 0.1 < scores[2]
+
+
 def test_every_term_with_evidence_is_kept(spark):
     """Two hundred invented insults, each in twenty texts."""
     rng = random.Random(4)
