@@ -9,7 +9,9 @@ counts when ``WINDOW`` words in a row agree but for ``SUBSTITUTIONS``.
 All work is done by DataFrame functions.  Benchmarks are small beside a corpus: their
 seeds are broadcast in blocks of bounded size, and a benchmark of many blocks takes as
 many passes over the corpus.  The corpus is not shuffled: compiled code visits its words
-one by one, and only those near a benchmark seed go on.
+one by one, and only those near a benchmark seed go on, with the words around them.
+Texts are read in stretches, so that a long text full of benchmark words needs no more
+memory than a short one.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ SUBSTITUTIONS = 2
 LEAST_WORDS = 9
 # Benchmark words per block; a word takes about 1 kB.
 BLOCK_WORDS = 10_000
+# Words of a text that are looked up together.
+STRETCH = 100
 
 
 def word_hashes(text: Column) -> Column:
@@ -36,22 +40,32 @@ def word_hashes(text: Column) -> Column:
 
 
 def _with_seeds(texts: DataFrame) -> DataFrame:
-    """One row per seed of the column ``words``: ``at``, the word where it starts, counted
-    from 0, and ``seed``."""
+    """One row per seed of the column ``words``: ``seed``; ``at``, the word where it starts,
+    counted from 0; and in place of all words ``part``, the stretch of them around it."""
     words, at = F.col("words"), F.col("at")
     last = F.size(words) - 1 - min(mask[-1] for mask in MASKS)
-    places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    seeds = [F.when(at + mask[-1] < F.size(words),  # a mask may not leave the text
-                    F.xxhash64(F.lit(number), *[F.get(words, at + k) for k in mask]))
+    # A stretch also holds the words around it that its windows reach.
+    stretches = F.transform(
+        F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(STRETCH))).otherwise(F.array().cast("array<int>")),
+        lambda start: F.struct(
+            start.alias("start"), F.least(last, start + STRETCH - 1).alias("last"),
+            F.greatest(start - WINDOW + 1, F.lit(0)).alias("first"),
+            F.slice(words, F.greatest(start - WINDOW + 2, F.lit(1)), STRETCH + 2 * WINDOW).alias("words")))
+    others = [c for c in texts.columns if c != "words"]
+    here = at - F.col("part.first")
+    seeds = [F.when(here + mask[-1] < F.size("part.words"),  # a mask may not leave the text
+                    F.xxhash64(F.lit(number), *[F.get("part.words", here + k) for k in mask]))
              for number, mask in enumerate(MASKS)]
-    return texts.withColumn("at", F.explode(places)).withColumn("seed", F.explode(F.array(*seeds)))
+    return (texts.select(*others, F.explode(stretches).alias("part"))
+            .withColumn("at", F.explode(F.sequence("part.start", "part.last")))
+            .withColumn("seed", F.explode(F.array(*seeds))).filter("seed is not null"))
 
 
-def _near(words: Column, at: Column) -> Column:
+def _near(at: Column) -> Column:
     """The words of all windows that hold the word ``at``, and how many come before it."""
     before = F.least(at, F.lit(WINDOW - 1))
-    return F.struct(at.alias("at"), before.alias("before"),
-                    F.slice(words, at - before + 1, before + WINDOW).alias("near"))
+    return F.struct(before.alias("before"), F.slice(
+        "part.words", at - F.col("part.first") - before + 1, before + WINDOW).alias("near"))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, doc_key: str = "doc_id",
@@ -85,11 +99,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_key: str = "doc_id"
 
 def _hits(texts: DataFrame, items: DataFrame) -> DataFrame:
     """Verified hits of one block of items."""
-    places = _with_seeds(items).select(
-        "item", "seed", F.least(F.size("words"), F.lit(WINDOW)).alias("width"),
-        _near(F.col("words"), F.col("at")).alias("theirs"))
+    width = F.least(F.size("words"), F.lit(WINDOW))
+    # Repetitive items have the same seed among the same words many times.
+    places = (_with_seeds(items.withColumn("width", width))
+              .select("item", "seed", "width", _near(F.col("at")).alias("theirs")).distinct())
+    # Generated, so that a hit leaves the join with the words near it and no others.
     found = (_with_seeds(texts).join(F.broadcast(places), "seed")
-             .select("doc", "item", "width", "theirs", _near(F.col("words"), F.col("at")).alias("ours")))
+             .select("doc", "item", "width", "theirs", "at", F.explode(F.array(_near(F.col("at")))).alias("ours")))
 
     def same(shift: Column) -> Column:
         """Agreeing words in the window that starts ``shift`` words into the item's."""
@@ -105,7 +121,7 @@ def _hits(texts: DataFrame, items: DataFrame) -> DataFrame:
         lambda shift: F.struct(same(shift).alias("same"), (-shift).alias("back")))
     needed = F.col("width") - F.floor(F.col("width") * SUBSTITUTIONS / WINDOW)
     return (found.select("doc", "item", needed.alias("needed"), F.array_max(windows).alias("best"),
-                         (F.col("ours.at") - F.col("theirs.before")).alias("start"))
+                         (F.col("at") - F.col("theirs.before")).alias("start"))
             .select("doc", "item",
                     F.when(F.col("best.same") >= F.col("needed"), F.col("best.same")).alias("same"),
                     (F.col("start") - F.col("best.back")).alias("first_word")))

@@ -54,6 +54,15 @@ def test_equals_brute_force(spark, monkeypatch):
         assert len(rows) == len(expected)
 
 
+def test_long_text_full_of_passages(spark):
+    """Every word of the text is near a seed; its hits must not each hold the whole text."""
+    rng = random.Random(4)
+    passage = " ".join(rng.choices(VOCABULARY, k=40))
+    docs = spark.createDataFrame([(1, "so " + f"{passage} " * 1_500)], "doc_id int, text string")
+    items = spark.createDataFrame([(7, passage), (8, "ka " * 300)], "item_id int, text string")
+    assert [tuple(r) for r in dec.find_passages(docs, items).collect()] == [(1, 7, 1, dec.WINDOW)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a " * 50)], "doc_id int, text string")
     items = spark.createDataFrame([(1, "a " * 50)], "item_id int, text string")
