@@ -31,10 +31,7 @@ from centrum.llm.textbytes import Hasher, slices, view, words
 
 CLASSES = 512   # class 0 is the end of a text
 STATES = 8
-PASSES = 3      # Baum-Welch passes over all training texts
-# Before them, the states are set apart by passes over about this many texts.
-WARM_UP_TEXTS = 4_000
-WARM_UP_PASSES = 12
+PASSES = 15     # Baum-Welch passes, each over all training texts
 # For training, texts are cut into stretches of so many words.
 STRETCH = 64
 ADDED = 0.1     # to every word's count
@@ -113,7 +110,7 @@ class StateModel:
             m = int(np.searchsorted(-sizes, -i, side="left"))
             seen = self.emit[classes[cuts[:m] + i]]
             ahead = ahead[:m] * seen
-            scale = ahead.sum(1, keepdims=True)
+            scale = ahead @ np.ones((STATES, 1))
             ahead /= scale
             trail.append((m, ahead, seen / scale))
             ahead = ahead @ self.step
@@ -140,19 +137,36 @@ def _split(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return counts[:a], counts[a:b].reshape(STATES, STATES), counts[b:].reshape(CLASSES, STATES)
 
 
-def _pass(texts: DataFrame, model: StateModel) -> StateModel:
-    """One Baum-Welch pass over all texts."""
+def _class_sequences(texts: DataFrame) -> DataFrame:
+    """The classes of all words of the column ``text``, some texts to a row, with the
+    sequences' bounds.  They take about a third of the texts' size."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, total = Hasher(), 0
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
         for batch in slices(batches, "text"):
             _, classes, bounds = tokens(*view(batch.column("text")), hasher)
-            total = total + model.expected_counts(classes, bounds)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([a.tobytes()]) for a in (classes.astype(np.int16), bounds.astype(np.int64))],
+                names=["classes", "bounds"])
+
+    return texts.mapInArrow(classify, "classes binary, bounds binary")
+
+
+def _pass(sequences: DataFrame, model: StateModel) -> StateModel:
+    """One Baum-Welch pass over all sequences."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            for classes, bounds in zip(*batch.columns, strict=True):
+                total = total + model.expected_counts(
+                    np.frombuffer(classes.as_buffer(), np.int16).astype(np.int64),
+                    np.frombuffer(bounds.as_buffer(), np.int64))
         if not np.isscalar(total):
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)],
                                              names=["cell", "total"])
 
-    cells = (texts.mapInArrow(count, "cell long, total double")
+    cells = (sequences.mapInArrow(count, "cell long, total double")
              .groupBy("cell").agg(F.sum("total").alias("total")).toPandas())
     if cells.empty:
         return model
@@ -162,14 +176,11 @@ def _pass(texts: DataFrame, model: StateModel) -> StateModel:
 
 
 def train_states(texts: DataFrame) -> StateModel:
-    """Fit the latent states to the column ``text``."""
-    rows = texts.count()
-    some = texts.sample(min(1.0, WARM_UP_TEXTS / max(rows, 1)), seed=3).checkpoint()
+    """Fit the latent states to the column ``text``, all of its rows in every pass."""
+    sequences = _class_sequences(texts).checkpoint()
     model = StateModel.initial()
-    for _ in range(WARM_UP_PASSES):
-        model = _pass(some, model)
     for _ in range(PASSES):
-        model = _pass(texts, model)
+        model = _pass(sequences, model)
     return model
 
 

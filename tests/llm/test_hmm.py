@@ -87,6 +87,20 @@ def test_counts_and_scores(spark, monkeypatch, block):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_states_learn_from_every_text(spark):
+    """The model equals one fitted to all texts in one place, so none was left out."""
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["ka", "lo", "mi", "that", "was"], k=i % 7)) for i in range(9_000)]
+    found = hmm.train_states(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    data = "".join(texts).encode()
+    offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    _, classes, bounds = hmm.tokens(np.frombuffer(data, np.uint8), offsets, hmm.Hasher())
+    model = hmm.StateModel.initial()
+    for _ in range(hmm.PASSES):
+        model = hmm.StateModel.from_counts(model.expected_counts(classes, bounds))
+    assert np.allclose(found.emit, model.emit) and np.allclose(found.step, model.step)
+
+
 def test_empty_and_untrained(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id int, text string")
     assert hmm.score_texts(docs.limit(0), F.lit(True)).collect() == []
