@@ -13,14 +13,16 @@ and the choice depends neither on the order of rows nor on partitions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centrum.operators.joins import local_table
-from centrum.operators.multi import folder_model_table, label_by_folder, model_groups
+from centrum.operators.batches import Model, cluster_totals, label_batch, models_by_folder
+from centrum.operators.multi import model_groups
 from centrum.sources.centroid_text import Centres
 
 PASSES = 5
@@ -73,6 +75,36 @@ def choose_spread(vectors: np.ndarray, weights: np.ndarray, k: int, seed: int) -
     return np.array(chosen)
 
 
+def _draw(vectors: DataFrame, models: Mapping[str, list[Model]], draws: Mapping[int, int]) -> DataFrame:
+    """The ``draws[m]`` vectors of every task that are first in the race of model ``m``.
+    ``vectors`` has a column ``luck`` with a number for each model of its folder."""
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = {}
+        for batch in batches:
+            starts, luck = batch.column("luck").offsets.to_numpy(), batch.column("luck").values.to_numpy()
+            n = batch.column("n").to_numpy()
+            for found in label_batch(batch, models):
+                far, m = found.distance > 0, found.model.model_id
+                rows, distance = found.rows[far], found.distance[far]
+                with np.errstate(over="ignore"):
+                    times = luck[starts[rows] + found.place] / distance / distance / n[rows]
+                new = times, found.vectors[far]
+                times, held = map(np.concatenate, zip(first[m], new, strict=True)) if m in first else new
+                if len(times) > draws[m]:
+                    ahead = times <= np.partition(times, draws[m] - 1)[draws[m] - 1]
+                    times, held = times[ahead], held[ahead]
+                    order = np.lexsort((*held.T[::-1], times))[:draws[m]]
+                    times, held = times[order], held[order]
+                first[m] = times, held
+        for m, (times, held) in first.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(times), m)), pa.array(np.full(len(times), draws[m])), pa.array(times),
+                 pa.array(list(held), pa.list_(pa.float64()))], names=["model_id", "draws", "race", "features"])
+
+    return vectors.mapInArrow(race, "model_id long, draws long, race double, features array<double>")
+
+
 def spread_starts(spark: SparkSession, vectors: DataFrame, ks: Mapping[int, int],
                   salts: Mapping[int, int], folders: Mapping[int, str]) -> dict[int, Centres]:
     """``ks[m]`` starting centres for every model ``m``, numbered from 1 with count 0.
@@ -85,29 +117,27 @@ def spread_starts(spark: SparkSession, vectors: DataFrame, ks: Mapping[int, int]
     first = {r.input_path: r for r in vectors.groupBy("input_path").agg(
         F.min("features").alias("v"), F.count("*").alias("size")).collect()}
     held = {m: [tuple(first[f].v)] for m, f in folders.items() if f in first and first[f].size >= ks[m]}
-    params = local_table(spark, [(m, salts[m], DRAWS * ks[m]) for m in held],
-                         "model_id bigint, salt bigint, draws int")
-    most = DRAWS * max((ks[m] for m in held), default=0)
+    draws = {m: DRAWS * ks[m] for m in held}
+    order = Window.partitionBy("model_id").orderBy("race", "features")
     for turn in range(PASSES):
         for part in model_groups({m: _centres(v) for m, v in held.items()}) if held else []:
-            far = (label_by_folder(vectors, folder_model_table(spark, part, folders))
-                   .filter("distance > 0").join(params, "model_id"))
-            u = (F.pmod(F.xxhash64("salt", F.lit(turn), "features"), F.lit(2**52)) + 0.5) / 2**52
-            race = -F.log(u) / F.col("distance") / F.col("distance") / F.col("n")
-            order = Window.partitionBy("model_id").orderBy("race", "features")
-            drawn = (far.select("model_id", "features", "draws", race.alias("race"))
-                     .withColumn("place", F.row_number().over(order))
-                     .filter((F.col("place") <= most) & (F.col("place") <= F.col("draws"))))
+            models = models_by_folder(part, folders)
+            table = local_table(spark, [(f, [salts[m.model_id] for m in own]) for f, own in models.items()],
+                                "input_path string, salts array<bigint>")
+            luck = F.transform("salts", lambda salt: -F.log(
+                (F.pmod(F.xxhash64(salt, F.lit(turn), "features"), F.lit(2**52)) + 0.5) / 2**52))
+            drawn = (_draw(vectors.join(table, "input_path")
+                           .select("input_path", "features", "n", luck.alias("luck")), models, draws)
+                     .withColumn("place", F.row_number().over(order)).filter("place <= draws"))
             for r in drawn.select("model_id", "features").collect():
                 held[r.model_id].append(tuple(r.features))
     starts = {}
     held = {m: sorted(v) for m, v in held.items()}
     held = {m: v for m, v in held.items() if len(v) >= ks[m]}
     for part in model_groups({m: _centres(v) for m, v in held.items()}) if held else []:
-        near = label_by_folder(vectors, folder_model_table(spark, part, folders))
         weights = {m: np.zeros(len(held[m])) for m in part}
-        for r in near.groupBy("model_id", "cluster_id").agg(F.sum("n").alias("n")).collect():
-            weights[r.model_id][r.cluster_id - 1] = r.n
+        for (m, c), sums in cluster_totals(vectors, models_by_folder(part, folders), weight="n").items():
+            weights[m][c - 1] = sums[0]
         for m in part:
             found = choose_spread(np.array(held[m]), weights[m], ks[m], salts[m])
             starts[m] = _centres([held[m][i] for i in found])
