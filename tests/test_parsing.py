@@ -70,3 +70,12 @@ def test_java_double_text_round_trips():
     for _ in range(2000):
         x = rnd.uniform(-1, 1) * 10 ** rnd.randint(-12, 12)
         assert float(java_double_text(x).replace("E", "e")) == x
+
+
+def test_lines_are_split_once(spark):
+    """Filtering parsed lines must not split and trim them again."""
+    from centrum.sources.point_text import with_parsed_points
+    lines = spark.createDataFrame([("1, 2",), ("1,x",), (None,)], "line string")
+    good = with_parsed_points(lines).filter("reason is null and features is not null").select("features")
+    assert good._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [r.features for r in good.collect()] == [[1.0, 2.0]]
